@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwise import constants as C
+from barwise.schemas import BAR_COLUMNS
 from barwise.functions import clock
 from barwise.functions.codes import clean_symbol
 from barwise.operators.ticks import with_session
@@ -190,8 +191,8 @@ def load_quote_history(quotes: DataFrame, session_end: dict[int, int] | None = N
 def merge_daily(history: DataFrame, from_ticks: DataFrame) -> DataFrame:
     """One daily series per (symbol, session): tick-derived bars win over history on a key."""
     keys = ["symbol", "session", "ts"]
-    kept = history.join(from_ticks.select(*keys), keys, "left_anti")
-    return kept.unionByName(from_ticks.select(*history.columns))
+    kept = history.join(from_ticks.select(*keys), keys, "left_anti").select(*BAR_COLUMNS)
+    return kept.unionByName(from_ticks.select(*BAR_COLUMNS))
 
 
 def scan(store: DataFrame, symbols, start, end, interval: int, session: int | None) -> DataFrame:
@@ -204,4 +205,4 @@ def scan(store: DataFrame, symbols, start, end, interval: int, session: int | No
     cond = cond & (day >= F.lit(start).cast("date")) & (day <= F.lit(end).cast("date"))
     if session is not None:
         cond = cond & (F.col("session") == F.lit(session))
-    return store.where(cond)
+    return store.where(cond).select(*BAR_COLUMNS)

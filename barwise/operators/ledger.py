@@ -117,7 +117,7 @@ def new_orders(candidates: DataFrame, ledger: DataFrame) -> DataFrame:
     rest = [c for c in schemas.ORDER_COLUMNS if c not in schemas.ORDER_KEY]
     one = candidates.groupBy(*schemas.ORDER_KEY).agg(F.min(F.struct(*rest)).alias("r"))
     one = one.select(*[F.col(c) if c in schemas.ORDER_KEY else F.col(f"r.{c}").alias(c) for c in schemas.ORDER_COLUMNS])
-    return one.join(ledger.select(*schemas.ORDER_KEY), schemas.ORDER_KEY, "left_anti")
+    return one.join(ledger.select(*schemas.ORDER_KEY), schemas.ORDER_KEY, "left_anti").select(*schemas.ORDER_COLUMNS)
 
 
 def append_orders(spark: SparkSession, candidates: DataFrame, ledger_path: str, run_ts: dt.datetime, staging_path: str) -> DataFrame:
