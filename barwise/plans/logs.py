@@ -43,7 +43,7 @@ def run_log(spark: SparkSession, base_dir: str, now: dt.datetime = dt.datetime(2
 
 
 def _two(col: str) -> Column:
-    return F.coalesce(F.format_string("%.2f", F.round(F.col(col), 2)), F.lit("null"))
+    return F.when(F.col(col).isNull(), F.lit("null")).otherwise(F.format_string("%.2f", F.round(F.col(col), 2)))
 
 
 def trace_lines(features: DataFrame) -> DataFrame:
