@@ -154,3 +154,15 @@ def net_cross(spark: SparkSession, base_dir: str, lookback: int = 80, fast: int
     crosses = crossover(spark, base_dir, fast, slow)
     summed = indicators.trailing_sum(crosses, ["symbol"], "cross", lookback, "net_cross")
     return summed.select("symbol", "ts", F.col("net_cross").cast("int").alias("net_cross"))
+
+
+def session_vwap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Volume-weighted average price, volume and print count per contract, trading date
+    and session, from valid ticks inside a session (combined map-side)."""
+    ticks = T.with_session(inputs.valid_ticks(spark, base_dir), None).where(F.col("session").isNotNull())
+    ticks = ticks.withColumn("trading_date", clock.trading_date(clock.whole_second("ts")))
+    return ticks.groupBy("symbol", "trading_date", "session").agg(
+        (F.sum(F.col("price") * F.col("volume")) / F.sum("volume")).alias("vwap"),
+        F.sum("volume").cast("long").alias("volume"),
+        F.count(F.lit(1)).alias("n_prints"),
+    )

@@ -104,3 +104,19 @@ def notification_dispatch(spark: SparkSession, base_dir: str, now: dt.datetime =
     """Apply receipts to the queue (new snapshot), then list orders still to notify."""
     snapshot = ack_notifications(spark, base_dir, now, out_dir or run_dir(spark, "notification_dispatch"))
     return N.pending(tables.order_ledger(spark, base_dir), snapshot)
+
+
+def max_drawdown(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Deepest fall of cumulative profit below its running peak (starting at 0) per
+    strategy and symbol, over the closed recorded trades in close order."""
+    from pyspark.sql import Window
+
+    running = L.running_pnl(trade_pnl(spark, base_dir))
+    w = Window.partitionBy("strategy", "symbol").orderBy("close_ts", "open_ts").rowsBetween(Window.unboundedPreceding, 0)
+    peaks = running.withColumn("peak", F.greatest(F.lit(0.0), F.max("cum_pnl").over(w)))
+    return peaks.groupBy("strategy", "symbol").agg(
+        F.count(F.lit(1)).alias("n_trades"),
+        F.max_by("cum_pnl", F.struct("close_ts", "open_ts")).alias("final_pnl"),
+        F.max("peak").alias("peak_pnl"),
+        F.max(F.col("peak") - F.col("cum_pnl")).alias("max_drawdown"),
+    )

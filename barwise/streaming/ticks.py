@@ -8,8 +8,9 @@ A replayed batch finds its ids written and appends nothing.
 Bars use event time: the watermark is on each print's bucket end with a delay of
 ``delay + m`` minutes, so a print is dropped only when its bucket ended at or
 before (largest earlier ts − delay). A bucket is emitted once, when the
-watermark passes its end; an end-of-input marker print (invalid, far-future
-``ts``) flushes the open buckets of a bounded replay.
+watermark passes its end. A bounded replay closes its last buckets with two
+end-of-input marker prints (invalid, far-future ``ts``) in separate batches: the
+first advances the watermark, the batch of the second emits under it.
 """
 
 from __future__ import annotations
@@ -64,27 +65,36 @@ def start_tick_ingest(spark: SparkSession, source: str, clean_path: str, quarant
 
 
 def minute_bar_stream(ticks: DataFrame, minutes: int = 5, session: int | None = C.MORNING, delay_minutes: int = 10) -> DataFrame:
-    """Streaming ``minutes`` bars of valid, de-duplicated prints, emitted once per bucket."""
+    """Streaming ``minutes`` bars of valid, de-duplicated prints, emitted once per bucket.
+
+    Every print reaches the watermark; validity and the session only decide which
+    prints the aggregates count, and buckets without a counted print are dropped
+    after the aggregation. A filter before it would be pushed below the watermark
+    and hide prints from it.
+    """
     B.check_interval(minutes)
     start = B.bucket_start("ts", minutes, session)
     marked = ticks.withColumn(
         "_end", clock.event_time(F.timestamp_add("MINUTE", F.lit(minutes), start))
     ).withWatermark("_end", f"{delay_minutes + minutes} minutes")
-    clean = marked.select(
-        "tick_id", clean_symbol("symbol").alias("symbol"), "ts", "price", "volume", "_end",
-    ).where(T.invalid_reason().isNull())
+    counted = T.invalid_reason().isNull()
     if session is not None:
-        clean = clean.where(clock.session_of(clock.whole_second("ts")) == session)
-    unique = clean.dropDuplicatesWithinWatermark(["tick_id"])
-    order = F.struct("ts", "tick_id")
+        counted = counted & (clock.session_of(clock.whole_second("ts")) == session)
+    rows = marked.select(
+        "tick_id", clean_symbol("symbol").alias("symbol"), "ts", "price", "volume", "_end", counted.alias("_counted"),
+    )
+    unique = rows.dropDuplicatesWithinWatermark(["tick_id"])
+    price = F.when(F.col("_counted"), F.col("price"))
+    order = F.when(F.col("_counted"), F.struct("ts", "tick_id"))
     bars = unique.groupBy("symbol", "_end").agg(
-        F.min_by("price", order).alias("open"),
-        F.max("price").alias("high"),
-        F.min("price").alias("low"),
-        F.max_by("price", order).alias("close"),
-        F.sum("volume").cast("long").alias("volume"),
+        F.min_by(price, order).alias("open"),
+        F.max(price).alias("high"),
+        F.min(price).alias("low"),
+        F.max_by(price, order).alias("close"),
+        F.sum(F.when(F.col("_counted"), F.col("volume"))).cast("long").alias("volume"),
+        F.count_if("_counted").alias("_n"),
     )
-    return bars.select(
+    return bars.where(F.col("_n") > 0).select(
         "symbol",
         F.lit(session).cast("int").alias("session"),
         F.lit(minutes).cast("int").alias("interval_min"),
