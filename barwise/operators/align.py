@@ -30,15 +30,18 @@ def daily_by_date(bars: DataFrame, daily: DataFrame, fields: list[str]) -> DataF
     return grid.withColumn("prev", F.last("same", ignorenulls=True).over(w))
 
 
-def attach_daily(bars: DataFrame, daily: DataFrame, fields: list[str], mode: str = COMPLETED, out: str = "daily") -> DataFrame:
+def attach_daily(bars: DataFrame, daily: DataFrame, fields: list[str], mode: str = COMPLETED, out: str = "daily",
+                 days_from: DataFrame | None = None) -> DataFrame:
     """Each bar gets ``out`` = the latest daily bar visible at its ``ts`` and ``same_day``.
 
     Completed mode shows a date's bar from 13:45:00 of that date; stamped mode
     from 00:00:00. ``same_day`` is whether the bar's calendar date has a daily bar.
+    ``days_from`` (any frame with symbol and ts covering the bars) lists the dates;
+    passing the scanned bars keeps the per-date table off a long plan above them.
     """
     if mode not in (COMPLETED, STAMPED):
         raise ValueError(f"mode must be {COMPLETED!r} or {STAMPED!r}")
-    table = daily_by_date(bars, daily, fields)
+    table = daily_by_date(days_from if days_from is not None else bars, daily, fields)
     joined = bars.withColumn("_date", F.to_date("ts")).join(
         table.withColumnRenamed("date", "_date"), ["symbol", "_date"], "left"
     )

@@ -196,12 +196,14 @@ def merge_daily(history: DataFrame, from_ticks: DataFrame) -> DataFrame:
 
 
 def scan(store: DataFrame, symbols, start, end, interval: int, session: int | None) -> DataFrame:
-    """Bars of chosen contracts, inclusive date range, one interval and optionally one session."""
+    """Bars of chosen contracts (``None``: every contract in ``store``), inclusive date
+    range, one interval and optionally one session."""
     if interval != C.DAILY_INTERVAL:
         check_interval(interval)
-    wanted = [s.strip().upper() for s in symbols]
     day = F.to_date("ts")
-    cond = (F.col("interval_min") == F.lit(interval)) & F.col("symbol").isin(wanted)
+    cond = F.col("interval_min") == F.lit(interval)
+    if symbols is not None:
+        cond = cond & F.col("symbol").isin([s.strip().upper() for s in symbols])
     cond = cond & (day >= F.lit(start).cast("date")) & (day <= F.lit(end).cast("date"))
     if session is not None:
         cond = cond & (F.col("session") == F.lit(session))

@@ -13,9 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest exponent of the per-block rescaling factor: d**-pos stays below e**230.
-_BLOCK_EXPONENT = 230.0
-_MAX_BLOCK = 4096
+# Decay exponent of one full block: d ** block <= e ** -50, about 2e-22, far below
+# double precision, while the in-block rescaling d ** -pos stays below e ** 50.
+_BLOCK_DECAY = 50.0
 
 
 def _lit(x) -> Column:
@@ -40,73 +40,41 @@ def ema(df: DataFrame, keys: list[str], value: str, period, out: str, order: str
     Null for the first n-1 rows, the mean of the first n at row n, then
     ``alpha * x + (1 - alpha) * previous`` with ``alpha = 2 / (n + 1)``.
 
-    The recurrence is evaluated as a blocked scan: rows after the seed are cut
-    into blocks short enough that ``d ** -pos`` cannot overflow; inside a block a
-    running sum gives the value started from zero, the short list of block
-    summaries is folded with ``aggregate`` into each block's incoming value, and
-    that carry is joined back. The result does not depend on partitioning or on
-    series length.
+    The recurrence is evaluated as a blocked scan in window functions only. Rows
+    from the seed on are cut into blocks of ``ceil(50 / ln(1 / d))`` rows, with
+    ``d = 1 - alpha``: inside a block a running sum of ``c * d ** -pos`` gives the
+    value started from zero, and the value entering a block is the end value of
+    the block before, because anything older is scaled by at most ``d ** block <=
+    e ** -50``, below double precision. The result does not depend on
+    partitioning or on series length, and the series is never collected.
     """
     p = f"_{out}_"
     w = series_window(keys, order)
     n = _lit(period).cast("double")
-    alpha = F.lit(2.0) / (n + F.lit(1.0))
-    d = F.lit(1.0) - alpha
     rows = df
     rn_col = rn
     if rn_col is None:
         rn_col = p + "rn"
         rows = rows.withColumn(rn_col, F.row_number().over(w))
-    rows = rows.withColumn(p + "cs", F.sum(value).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    rows = rows.withColumn(p + "n", n).withColumn(p + "d", d).withColumn(p + "a", alpha)
-    j = F.col(rn_col) - F.col(p + "n")
-    block = F.when(
-        F.col(p + "n") <= 1, F.lit(1.0)
-    ).otherwise(
-        F.greatest(
-            F.lit(1.0),
-            F.least(
-                F.lit(float(_MAX_BLOCK)),
-                F.floor(F.lit(_BLOCK_EXPONENT) / F.log(F.try_divide(F.col(p + "n") + 1, F.col(p + "n") - 1))),
-            ),
-        )
+    alpha = F.lit(2.0) / (n + F.lit(1.0))
+    d = F.lit(1.0) - alpha
+    block = F.when(n <= 1, F.lit(1.0)).otherwise(
+        F.ceil(F.lit(_BLOCK_DECAY) / F.log(F.try_divide(n + 1, n - 1))).cast("double")
     )
-    rows = rows.withColumn(p + "j", F.when(j >= 0, j.cast("long")))
+    j = (F.col(rn_col) - n).cast("long")
+    rows = rows.withColumn(p + "cs", F.sum(value).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    rows = rows.withColumn(p + "j", F.when(j >= 0, j))
     rows = rows.withColumn(p + "blk", F.floor(F.col(p + "j") / block).cast("long"))
     rows = rows.withColumn(p + "pos", (F.col(p + "j") - F.col(p + "blk") * block).cast("long"))
-    c = F.when(F.col(p + "j") == 0, F.col(p + "cs") / F.col(p + "n")).otherwise(F.col(p + "a") * F.col(value))
-    wb = Window.partitionBy(*keys, p + "blk").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    rows = rows.withColumn(
-        p + "S", F.sum(F.when(F.col(p + "j").isNotNull(), c * F.pow(F.col(p + "d"), -F.col(p + "pos")))).over(wb)
-    )
-    rows = rows.withColumn(p + "L", F.pow(F.col(p + "d"), F.col(p + "pos")) * F.col(p + "S"))
-    blocks = (
-        rows.where(F.col(p + "j").isNotNull())
-        .groupBy(*keys, p + "blk")
-        .agg(
-            F.max_by(p + "L", p + "pos").alias("E"),
-            (F.max(p + "pos") + 1).alias("m"),
-            F.first(p + "d").alias("d"),
-        )
-    )
-    folded = blocks.groupBy(*keys).agg(
-        F.sort_array(F.collect_list(F.struct(F.col(p + "blk").alias("blk"), "E", "m"))).alias("bl"),
-        F.first("d").alias("d"),
-    )
-    ends = F.aggregate(
-        F.col("bl"),
-        F.array().cast("array<double>"),
-        lambda acc, b: F.concat(
-            acc, F.array(F.coalesce(F.try_element_at(acc, F.lit(-1)), F.lit(0.0)) * F.pow(F.col("d"), b["m"]) + b["E"])
-        ),
-    )
-    carries = folded.select(
-        *keys, F.explode(F.transform(ends, lambda y, i: F.struct((i + 1).cast("long").alias("blk"), y.alias("carry")))).alias("c")
-    ).select(*keys, F.col("c.blk").alias(p + "blk"), F.col("c.carry").alias(p + "carry"))
-    rows = rows.join(carries, [*keys, p + "blk"], "left")
+    c = F.when(F.col(p + "j") == 0, F.col(p + "cs") / n).otherwise(alpha * F.col(value))
+    within = Window.partitionBy(*keys, p + "blk").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    scaled = F.sum(F.when(F.col(p + "j").isNotNull(), c * F.pow(d, -F.col(p + "pos")))).over(within)
+    rows = rows.withColumn(p + "L", F.pow(d, F.col(p + "pos")) * scaled)
+    block_end = F.col(p + "pos") == (block - 1)
+    carry = F.last(F.when(block_end, F.col(p + "L")), ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
     value_expr = F.when(
         F.col(p + "j").isNotNull(),
-        F.pow(F.col(p + "d"), F.col(p + "pos") + 1) * F.coalesce(F.col(p + "carry"), F.lit(0.0)) + F.col(p + "L"),
+        F.pow(d, F.col(p + "pos") + 1) * F.coalesce(carry, F.lit(0.0)) + F.col(p + "L"),
     )
     rows = rows.withColumn(out, value_expr)
     return rows.drop(*[c for c in rows.columns if c.startswith(p)])
@@ -131,16 +99,24 @@ def crossover(df: DataFrame, keys: list[str], fast: str, slow: str, out: str = "
     return df.withColumn(out, cross.cast("int"))
 
 
-def trailing_sum(df: DataFrame, keys: list[str], value: str, length, out: str, order: str = "ts", rn: str | None = None) -> DataFrame:
+def trailing_sum(df: DataFrame, keys: list[str], value: str, length, out: str, order: str = "ts",
+                 rn: str | None = None, choices: list[int] | None = None) -> DataFrame:
     """Sum of ``value`` over the current row and the ``length - 1`` before it.
 
-    An int length is a sliding frame; a Column length (a parameter grid) is the
-    difference of running sums, the earlier one found by an equi-join on the
-    row number ``rn - length``.
+    An int length is a sliding frame. Window frames must be literals, so a Column
+    length (a parameter grid) needs ``choices``, the lengths the grid holds: one
+    frame per choice, picked per row. Without ``choices`` it is the difference of
+    running sums, the earlier one found by an equi-join on ``rn - length``.
     """
     w = series_window(keys, order)
     if not isinstance(length, (Column, str)):
         return df.withColumn(out, F.sum(value).over(w.rowsBetween(-(int(length) - 1), 0)).cast("long"))
+    if choices:
+        picked = None
+        for n in sorted(set(int(c) for c in choices)):
+            frame = F.sum(value).over(w.rowsBetween(-(n - 1), 0))
+            picked = F.when(_lit(length) == n, frame) if picked is None else picked.when(_lit(length) == n, frame)
+        return df.withColumn(out, picked.cast("long"))
     p = f"_{out}_"
     rows = df
     rn_col = rn or p + "rn"

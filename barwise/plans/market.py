@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from barwise import constants as C
 from barwise import schemas
 from barwise.functions import clock
+from barwise.functions.codes import clean_symbol
 from barwise.operators import align, bars as B, calendar, indicators, ticks as T
 from barwise.plans import inputs
 from barwise.session import run_dir
@@ -94,7 +95,8 @@ def scan_bars(spark: SparkSession, base_dir: str, symbols=None, start="2026-01-0
         tick_bars.where(F.col("interval_min") != 0)
     )
     if symbols is None:
-        symbols = [r.symbol for r in tables.instruments(spark, base_dir).select("symbol").distinct().collect()]
+        master = tables.instruments(spark, base_dir).select(clean_symbol("symbol").alias("symbol")).distinct()
+        store = store.join(master, "symbol", "left_semi")
     return B.scan(store, symbols, start, end, interval, session)
 
 

@@ -49,24 +49,28 @@ def daily_lookup(daily: DataFrame) -> DataFrame:
 
 
 def features(bars: DataFrame, daily: DataFrame, settlement: DataFrame, profile: C.Profile | None = C.DEFAULT_PROFILE,
-             keys: list[str] | None = None) -> DataFrame:
+             keys: list[str] | None = None, lookbacks: list[int] | None = None, days_from: DataFrame | None = None) -> DataFrame:
     """Per intraday bar, every input the rules read (see FEATURE_COLUMNS).
 
     ``daily`` is the morning daily series (symbol, ts, close); ``settlement`` the
     calendar. In grid mode ``bars`` carries the parameter columns and ``keys``
-    is ``["param_id", "symbol"]``.
+    is ``["param_id", "symbol"]``; ``lookbacks`` lists the grid's lookback values
+    and ``days_from`` the scanned bars that name the dates.
     """
     keys = keys or ["symbol"]
     rows = indicators.with_row_number(bars, keys, "_rn")
     rows = indicators.ema(rows, keys, "close", param(profile, "fast_period"), "ema_fast", rn="_rn")
     rows = indicators.ema(rows, keys, "close", param(profile, "slow_period"), "ema_slow", rn="_rn")
     rows = indicators.crossover(rows, keys, "ema_fast", "ema_slow", "cross")
-    rows = indicators.trailing_sum(rows, keys, "cross", param(profile, "lookback"), "net_cross", rn="_rn")
+    rows = indicators.trailing_sum(rows, keys, "cross", param(profile, "lookback"), "net_cross", rn="_rn",
+                                   choices=lookbacks)
     rows = rows.withColumn("net_cross", F.col("net_cross").cast("int")).drop("_rn")
     t = clock.whole_second("ts")
     rows = rows.withColumn("trading_date", clock.trading_date(t)).withColumn("tod", clock.time_of_day(t))
     look = daily_lookup(daily)
-    rows = align.attach_daily(rows, look, ["close", "rn", "cum"], align.COMPLETED, out="_daily")
+    source = days_from if days_from is not None else bars
+    rows = align.attach_daily(rows, look, ["close", "rn", "cum"], align.COMPLETED, out="_daily",
+                              days_from=source.select("symbol", "ts"))
     rows = _with_daily_sma(rows, look, profile)
     rows = calendar.flag_settlement(rows, settlement, "trading_date", "is_settlement")
     return rows
@@ -140,10 +144,10 @@ def position_changes(rows: DataFrame, profile: C.Profile | None, direction: int,
 
 def run(bars: DataFrame, daily: DataFrame, settlement: DataFrame, profile: C.Profile | None, direction: int = C.SHORT,
         keys: list[str] | None = None, gate: Gate | None = None, instruments: DataFrame | None = None,
-        date_from=None, date_to=None) -> DataFrame:
+        date_from=None, date_to=None, lookbacks: list[int] | None = None, days_from: DataFrame | None = None) -> DataFrame:
     """Bars to position changes; the gate, when given, acts before the position changes."""
     keys = keys or ["symbol"]
-    feats = features(bars, daily, settlement, profile, keys)
+    feats = features(bars, daily, settlement, profile, keys, lookbacks, days_from)
     rows = candidates(feats, profile, direction, date_from, date_to)
     if gate is not None and gate.mode != C.ANALYSIS_MODE:
         rows = gated(rows, instruments, direction, gate)

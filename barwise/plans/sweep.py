@@ -57,12 +57,15 @@ def sweep_results(spark: SparkSession, base_dir: str, date_from=None, date_to=No
     daily = sinks.write_and_read(inputs.morning_daily(inputs.daily_series(spark, base_dir, valid)), f"{out}/daily")
     cal = sinks.write_and_read(calendar.calendar_for(spark, tables.holidays(spark, base_dir), bars), f"{out}/calendar")
     grid = tables.param_sets(spark, base_dir).withColumn("_mode", F.coalesce(F.col("session"), F.lit(ALL_HOURS)))
-    grid = broadcast_if_small(grid)
+    grid = broadcast_if_small(grid.select("param_id", "_mode", *[p for p in strategy.GRID_PARAMS if p not in ("long_size", "session")]))
+    # Window frames must be literals: the grid's lookback values become one frame each.
+    lookbacks = [r.lookback for r in grid.select("lookback").distinct().collect()]
     series = bars.join(grid, "_mode").drop("_mode")
     days = series.select(clock.trading_date("ts").alias("d"))
     lo = F.lit(date_from).cast("date") if date_from is not None else days.agg(F.min("d")).scalar()
     hi = F.lit(date_to).cast("date") if date_to is not None else days.agg(F.max("d")).scalar()
-    changes = strategy.run(series, daily, cal, None, C.SHORT, keys=KEYS, date_from=lo, date_to=hi)
+    changes = strategy.run(series, daily, cal, None, C.SHORT, keys=KEYS, date_from=lo, date_to=hi,
+                           lookbacks=lookbacks, days_from=bars)
     changes = sinks.write_and_read(changes.select(*KEYS, "ts", "close", "action", "code", "size", "position"), f"{out}/changes")
     trades = strategy.trades(changes, C.SHORT, KEYS)
     in_range = series.where(clock.trading_date("ts").between(lo, hi)).select(*KEYS)

@@ -15,11 +15,16 @@ from pyspark.sql import SparkSession
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
-def build_session(app: str = "barwise", master: str | None = None, shuffle_partitions: int = 8) -> SparkSession:
-    """A session configured for the library: UTC clock, adaptive execution, no web UI."""
+def build_session(app: str = "barwise", master: str | None = None, shuffle_partitions: int = 8,
+                  driver_memory: str = "8g") -> SparkSession:
+    """A session configured for the library: UTC clock, adaptive execution, no web UI.
+
+    ``driver_memory`` only takes effect when this call starts the JVM (local mode).
+    """
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)
+    builder = builder.config("spark.driver.memory", driver_memory)
     return (
         builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.session.timeZone", "UTC")
