@@ -68,16 +68,6 @@ def _ohlcv_from_ticks():
     ]
 
 
-def _ohlcv_from_bars():
-    return [
-        F.min_by("open", F.col("ts")).alias("open"),
-        F.max("high").alias("high"),
-        F.min("low").alias("low"),
-        F.max_by("close", F.col("ts")).alias("close"),
-        F.sum("volume").cast("long").alias("volume"),
-    ]
-
-
 def minute_bars(valid: DataFrame, minutes: int, session: int | None = C.MORNING) -> DataFrame:
     """Bars of ``minutes`` from valid ticks; ``session=None`` keeps every tick, anchored at midnight."""
     check_interval(minutes)
@@ -104,40 +94,69 @@ def stamp(day, session, session_end: dict[int, int] | None = None):
     return clock.at_time_of_day(day, secs)
 
 
-def all_bars(valid: DataFrame) -> DataFrame:
-    """Every minute interval for both sessions, plus daily bars, from one pass over ticks.
+def labelled_minutes(valid: DataFrame) -> DataFrame:
+    """1-minute bars of valid ticks per (symbol, session label, minute).
 
-    Ticks are aggregated once into 1-minute bars per session; coarser buckets nest
-    inside them (all anchors are whole minutes), so 5- to 60-minute and daily bars
-    are rolled up from the 1-minute bars instead of re-reading the ticks.
+    The label is the tick's session (null outside both), so a minute that straddles
+    a session edge (05:00) yields one row per label. ``first_key``/``last_key`` keep
+    the (ts, tick_id) of the opening and closing ticks, so bars rolled up from these
+    break ties exactly as bars built from ticks.
     """
-    sessions = with_session(valid, None).where(F.col("session").isNotNull())
-    one = (
-        sessions.withColumn(
-            "bucket",
-            F.when(F.col("session") == C.MORNING, bucket_start("ts", 1, C.MORNING)).otherwise(
-                bucket_start("ts", 1, C.NIGHT)
-            ),
-        )
-        .groupBy("symbol", "session", F.col("bucket").alias("ts"))
-        .agg(*_ohlcv_from_ticks())
+    ticks = with_session(valid, None).withColumn("_bucket", bucket_start("ts", 1, None))
+    order = F.struct("ts", "tick_id")
+    return ticks.groupBy("symbol", "session", F.col("_bucket").alias("ts")).agg(
+        F.min_by("price", order).alias("open"),
+        F.max("price").alias("high"),
+        F.min("price").alias("low"),
+        F.max_by("price", order).alias("close"),
+        F.sum("volume").cast("long").alias("volume"),
+        F.min(order).alias("first_key"),
+        F.max(order).alias("last_key"),
     )
-    out = [one.select(*_bar_columns("session", 1))]
-    for minutes in C.MINUTE_INTERVALS[1:]:
-        coarse = F.when(F.col("session") == C.MORNING, bucket_start("ts", minutes, C.MORNING)).otherwise(
-            bucket_start("ts", minutes, C.NIGHT)
-        )
-        rolled = one.groupBy("symbol", "session", coarse.alias("bucket")).agg(*_ohlcv_from_bars())
-        out.append(rolled.withColumnRenamed("bucket", "ts").select(*_bar_columns("session", minutes)))
-    daily = (
-        one.withColumn("trading_date", clock.trading_date("ts"))
+
+
+def _ohlcv_from_minutes():
+    return [
+        F.min_by("open", F.col("first_key")).alias("open"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        F.max_by("close", F.col("last_key")).alias("close"),
+        F.sum("volume").cast("long").alias("volume"),
+    ]
+
+
+def roll_up(minutes_table: DataFrame, minutes: int, session: int | None) -> DataFrame:
+    """``minutes`` bars of one session (or all hours) from :func:`labelled_minutes`."""
+    check_interval(minutes)
+    src = minutes_table if session is None else minutes_table.where(F.col("session") == F.lit(session))
+    rolled = src.groupBy("symbol", bucket_start("ts", minutes, session).alias("bucket")).agg(*_ohlcv_from_minutes())
+    return rolled.withColumnRenamed("bucket", "ts").select(*_bar_columns(session, minutes))
+
+
+def daily_from_minutes(minutes_table: DataFrame) -> DataFrame:
+    """Daily bars per (symbol, session, trading date) from :func:`labelled_minutes`."""
+    days = (
+        minutes_table.where(F.col("session").isNotNull())
+        .withColumn("trading_date", clock.trading_date("ts"))
         .groupBy("symbol", "session", "trading_date")
-        .agg(*_ohlcv_from_bars())
+        .agg(*_ohlcv_from_minutes())
         .withColumn("ts", stamp(F.col("trading_date"), F.col("session")))
     )
-    out.append(daily.select(*_bar_columns("session", C.DAILY_INTERVAL)))
-    result = out[0]
-    for part in out[1:]:
+    return days.select(*_bar_columns("session", C.DAILY_INTERVAL))
+
+
+def all_bars(valid: DataFrame) -> DataFrame:
+    """Every minute interval for both sessions, plus daily bars, from one pass over ticks.
+
+    Ticks are aggregated once into labelled 1-minute bars; every coarser bucket nests
+    inside them (all anchors are whole minutes), so 5- to 60-minute and daily bars
+    are rolled up from the 1-minute bars instead of re-reading the ticks.
+    """
+    one = labelled_minutes(valid)
+    parts = [roll_up(one, m, s) for m in C.MINUTE_INTERVALS for s in (C.MORNING, C.NIGHT)]
+    parts.append(daily_from_minutes(one))
+    result = parts[0]
+    for part in parts[1:]:
         result = result.unionByName(part)
     return result
 

@@ -36,9 +36,13 @@ def morning_daily(series: DataFrame) -> DataFrame:
 
 def strategy_inputs(spark: SparkSession, base_dir: str, out_dir: str, profile: C.Profile) -> dict[str, DataFrame]:
     """Bars, morning daily series and settlement calendar for one profile, written once
-    under ``out_dir`` so the strategy plan re-reads them instead of re-aggregating ticks."""
-    valid = valid_ticks(spark, base_dir)
-    bars = sinks.write_and_read(B.minute_bars(valid, profile.interval_min, profile.session), f"{out_dir}/bars")
-    daily = sinks.write_and_read(morning_daily(daily_series(spark, base_dir, valid)), f"{out_dir}/daily")
+    under ``out_dir`` so the strategy plan re-reads them instead of re-aggregating ticks.
+
+    Ticks are aggregated once, into labelled 1-minute bars; the profile's bars and the
+    daily bars are rolled up from those."""
+    minutes = sinks.write_and_read(B.labelled_minutes(valid_ticks(spark, base_dir)), f"{out_dir}/minutes")
+    bars = sinks.write_and_read(B.roll_up(minutes, profile.interval_min, profile.session), f"{out_dir}/bars")
+    history = B.load_quote_history(tables.daily_quotes(spark, base_dir))
+    daily = sinks.write_and_read(morning_daily(B.merge_daily(history, B.daily_from_minutes(minutes))), f"{out_dir}/daily")
     cal = sinks.write_and_read(calendar.calendar_for(spark, tables.holidays(spark, base_dir), bars), f"{out_dir}/calendar")
     return {"bars": bars, "daily": daily, "calendar": cal, "instruments": tables.instruments(spark, base_dir)}

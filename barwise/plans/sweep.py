@@ -1,7 +1,7 @@
 """Parameter sweeps: the short strategy for every parameter set on every contract.
 
-Bars are built once per session mode present in the grid (morning, night, all
-hours) from one aggregation of the valid ticks, then joined to the grid on that
+Ticks are aggregated once into labelled 1-minute bars; 5-minute bars for each
+session mode of the grid (morning, night, all hours) are rolled up from those, then joined to the grid on that
 mode, so every parameter set is evaluated as a separate series key
 ``(param_id, symbol)``. The grid is broadcast only after its size is checked.
 """
@@ -17,7 +17,6 @@ from barwise.functions.hints import broadcast_if_small
 from barwise.operators import bars as B
 from barwise.operators import calendar
 from barwise.operators import performance as perf
-from barwise.operators.ticks import with_session
 from barwise.plans import inputs, strategy
 from barwise.session import run_dir
 from barwise.sources import sinks, tables
@@ -27,34 +26,23 @@ KEYS = ["param_id", "symbol"]
 SWEEP_COLUMNS = ["param_id", "symbol", "date_from", "date_to", *perf.METRICS]
 
 
-def bars_by_session_mode(valid: DataFrame, minutes: int = 5) -> DataFrame:
-    """``minutes`` bars for the morning, the night and all hours, tagged with ``_mode``.
-
-    Ticks are aggregated once into 1-minute bars labelled with their session; the
-    three series are rolled up from those.
-    """
-    labelled = with_session(valid, None).withColumn("_bucket", B.bucket_start("ts", 1, None))
-    ohlcv = [
-        F.min_by("price", F.struct("ts", "tick_id")).alias("open"),
-        F.max_by("price", F.struct("ts", "tick_id")).alias("close"),
+def bars_by_session_mode(minutes_table: DataFrame, minutes: int = 5) -> DataFrame:
+    """``minutes`` bars for the morning, the night and all hours, tagged with ``_mode``,
+    rolled up from labelled 1-minute bars."""
+    parts = [
+        B.roll_up(minutes_table, minutes, session).select("symbol", "ts", "close").withColumn("_mode", F.lit(mode))
+        for mode, session in ((C.MORNING, C.MORNING), (C.NIGHT, C.NIGHT), (ALL_HOURS, None))
     ]
-    one = labelled.groupBy("symbol", "session", F.col("_bucket").alias("ts")).agg(*ohlcv)
-    parts = []
-    for mode, session in ((C.MORNING, C.MORNING), (C.NIGHT, C.NIGHT), (ALL_HOURS, None)):
-        src = one if session is None else one.where(F.col("session") == session)
-        rolled = src.groupBy("symbol", B.bucket_start("ts", minutes, session).alias("ts")).agg(
-            F.max_by("close", F.col("ts")).alias("close")
-        )
-        parts.append(rolled.withColumn("_mode", F.lit(mode)))
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 def sweep_results(spark: SparkSession, base_dir: str, date_from=None, date_to=None, out_dir: str | None = None) -> DataFrame:
     """Performance per (param_id, symbol having bars in range); written to the sweep table."""
     out = out_dir or run_dir(spark, "parameter_sweep")
-    valid = inputs.valid_ticks(spark, base_dir)
-    bars = sinks.write_and_read(bars_by_session_mode(valid), f"{out}/bars")
-    daily = sinks.write_and_read(inputs.morning_daily(inputs.daily_series(spark, base_dir, valid)), f"{out}/daily")
+    one = sinks.write_and_read(B.labelled_minutes(inputs.valid_ticks(spark, base_dir)), f"{out}/minutes")
+    bars = sinks.write_and_read(bars_by_session_mode(one), f"{out}/bars")
+    history = B.load_quote_history(tables.daily_quotes(spark, base_dir))
+    daily = sinks.write_and_read(inputs.morning_daily(B.merge_daily(history, B.daily_from_minutes(one))), f"{out}/daily")
     cal = sinks.write_and_read(calendar.calendar_for(spark, tables.holidays(spark, base_dir), bars), f"{out}/calendar")
     grid = tables.param_sets(spark, base_dir).withColumn("_mode", F.coalesce(F.col("session"), F.lit(ALL_HOURS)))
     grid = broadcast_if_small(grid.select("param_id", "_mode", *[p for p in strategy.GRID_PARAMS if p not in ("long_size", "session")]))
