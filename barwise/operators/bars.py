@@ -219,11 +219,12 @@ def scan(store: DataFrame, symbols, start, end, interval: int, session: int | No
     range, one interval and optionally one session."""
     if interval != C.DAILY_INTERVAL:
         check_interval(interval)
-    day = F.to_date("ts")
+    lo = F.lit(start).cast("date").cast("timestamp_ntz")
+    hi = F.date_add(F.lit(end).cast("date"), 1).cast("timestamp_ntz")
     cond = F.col("interval_min") == F.lit(interval)
     if symbols is not None:
         cond = cond & F.col("symbol").isin([s.strip().upper() for s in symbols])
-    cond = cond & (day >= F.lit(start).cast("date")) & (day <= F.lit(end).cast("date"))
+    cond = cond & (F.col("ts") >= lo) & (F.col("ts") < hi)
     if session is not None:
         cond = cond & (F.col("session") == F.lit(session))
     return store.where(cond).select(*BAR_COLUMNS)

@@ -137,4 +137,4 @@ def append_orders(spark: SparkSession, candidates: DataFrame, ledger_path: str,
     )
     staged = sinks.write_and_read(staged, staging_path)
     sinks.append(staged, ledger_path)
-    return spark.read.schema(schemas.ORDER_LEDGER).parquet(staging_path)
+    return staged

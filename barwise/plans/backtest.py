@@ -205,7 +205,7 @@ def live_order_recording(spark: SparkSession, base_dir: str, now: dt.datetime =
     bt = Backtest(spark, base_dir, "live_order_recording", profile, C.SHORT, strategy_name, out_dir)
     path = ledger_path or _ledger_copy(spark, base_dir, bt.out)
     logs.log_event(spark, f"{bt.out}/run_log", strategy_name, "start", now)
-    current = spark.read.schema(schemas.ORDER_LEDGER).parquet(path)
+    current = sinks.read(spark, path, schemas.ORDER_LEDGER)
     changes = bt.changes(strategy.Gate(current, mode, now))
     candidates = sinks.write_and_read(bt.orders(changes), f"{bt.out}/candidates")
     appended = L.append_orders(spark, candidates, path, run_ts, f"{bt.out}/appended")
@@ -234,4 +234,4 @@ def bar_trace(spark: SparkSession, base_dir: str, profile: C.Profile = C.DEFAULT
     bt = Backtest(spark, base_dir, "bar_trace", profile)
     lines = logs.trace_lines(bt.features())
     sinks.append(lines, f"{bt.out}/trace")
-    return spark.read.schema(schemas.TRACE).parquet(f"{bt.out}/trace")
+    return sinks.read(spark, f"{bt.out}/trace", schemas.TRACE)

@@ -11,6 +11,7 @@ from barwise import constants as C
 from barwise.operators import bars as B
 from barwise.operators import calendar
 from barwise.operators import ticks as T
+from barwise.functions.clock import session_of, whole_second
 from barwise.sources import sinks, tables
 
 # Fixed clock for jobs that compare with "now"; runs never read the real clock.
@@ -19,8 +20,16 @@ DEFAULT_NOW = dt.datetime(2026, 3, 27, 14, 0, 0)
 DEFAULT_STRATEGY = "EmaFadeShort"
 
 
-def valid_ticks(spark: SparkSession, base_dir: str) -> DataFrame:
-    return T.valid_ticks(tables.ticks(spark, base_dir))
+def valid_ticks(spark: SparkSession, base_dir: str, sessions: list[int] | None = None) -> DataFrame:
+    """Valid ticks; with ``sessions``, only prints of those sessions.
+
+    The session test runs on the raw prints, before de-duplication: copies of a
+    print share its ts, so this keeps exactly the same prints and shuffles fewer.
+    """
+    raw = tables.ticks(spark, base_dir)
+    if sessions is not None:
+        raw = raw.where(session_of(whole_second("ts")).isin(list(sessions)))
+    return T.valid_ticks(raw)
 
 
 def daily_series(spark: SparkSession, base_dir: str, valid: DataFrame | None = None) -> DataFrame:
@@ -40,7 +49,9 @@ def strategy_inputs(spark: SparkSession, base_dir: str, out_dir: str, profile: C
 
     Ticks are aggregated once, into labelled 1-minute bars; the profile's bars and the
     daily bars are rolled up from those."""
-    minutes = sinks.write_and_read(B.labelled_minutes(valid_ticks(spark, base_dir)), f"{out_dir}/minutes")
+    # The profile's session, plus the morning session that the daily series reads.
+    sessions = None if profile.session is None else sorted({profile.session, C.MORNING})
+    minutes = sinks.write_and_read(B.labelled_minutes(valid_ticks(spark, base_dir, sessions)), f"{out_dir}/minutes")
     bars = sinks.write_and_read(B.roll_up(minutes, profile.interval_min, profile.session), f"{out_dir}/bars")
     history = B.load_quote_history(tables.daily_quotes(spark, base_dir))
     daily = sinks.write_and_read(morning_daily(B.merge_daily(history, B.daily_from_minutes(minutes))), f"{out_dir}/daily")

@@ -39,7 +39,7 @@ def run_log(spark: SparkSession, base_dir: str, now: dt.datetime = dt.datetime(2
     out = run_dir(spark, "run_log")
     names = tables.param_sets(spark, base_dir).select("strategy").distinct()
     sinks.append(log_rows(names, now, service), f"{out}/run_log")
-    return spark.read.schema(schemas.RUN_LOG).parquet(f"{out}/run_log")
+    return sinks.read(spark, f"{out}/run_log", schemas.RUN_LOG)
 
 
 def _two(col: str) -> Column:
@@ -71,7 +71,7 @@ def reset_tables(spark: SparkSession, root: str, names: list[str]) -> DataFrame:
     for name in names:
         sinks.truncate(spark, f"{root}/{name}", RESETTABLE[name])
     counts = [
-        spark.read.schema(RESETTABLE[n]).parquet(f"{root}/{n}").agg(F.count(F.lit(1)).alias("rows_after"))
+        sinks.read(spark, f"{root}/{n}", RESETTABLE[n]).agg(F.count(F.lit(1)).alias("rows_after"))
         .select(F.lit(n).alias("table_name"), "rows_after")
         for n in names
     ]

@@ -25,7 +25,7 @@ def tick_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None)
 
 
 def tick_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.schema(schemas.QUARANTINE).parquet(f"{out_dir}/quarantine")
+    return sinks.read(spark, f"{out_dir}/quarantine", schemas.QUARANTINE)
 
 
 def tick_quality_report(spark: SparkSession, base_dir: str, late_seconds: int = 60) -> DataFrame:
@@ -33,7 +33,8 @@ def tick_quality_report(spark: SparkSession, base_dir: str, late_seconds: int =
 
 
 def in_session(spark: SparkSession, base_dir: str, session: int | None = C.MORNING) -> DataFrame:
-    labelled = T.with_session(inputs.valid_ticks(spark, base_dir), session)
+    sessions = None if session is None else [session]
+    labelled = T.with_session(inputs.valid_ticks(spark, base_dir, sessions), session)
     return labelled.select("tick_id", "symbol", "ts", "price", "volume", "session")
 
 
@@ -46,7 +47,8 @@ def time_since_open(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def minute_bars(spark: SparkSession, base_dir: str, minutes: int = 5, session: int | None = C.MORNING) -> DataFrame:
-    return B.minute_bars(inputs.valid_ticks(spark, base_dir), minutes, session)
+    sessions = None if session is None else [session]
+    return B.minute_bars(inputs.valid_ticks(spark, base_dir, sessions), minutes, session)
 
 
 def daily_bars(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -62,7 +64,7 @@ def tick_bar_build(spark: SparkSession, base_dir: str, out_dir: str | None = Non
 
 
 def read_bar_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(schemas.BARS).parquet(path).select(*schemas.BAR_COLUMNS)
+    return sinks.read(spark, path, schemas.BARS)
 
 
 def quote_history_load(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -89,15 +91,24 @@ def scan_bars(spark: SparkSession, base_dir: str, symbols=None, start="2026-01-0
     Without ``symbols`` every contract of the instrument master is chosen.
     """
     out = run_dir(spark, "scan_bars")
-    tick_bars = tick_bar_build(spark, base_dir, f"{out}/build")
-    history = B.load_quote_history(tables.daily_quotes(spark, base_dir))
-    store = B.merge_daily(history, tick_bars.where(F.col("interval_min") == 0)).unionByName(
-        tick_bars.where(F.col("interval_min") != 0)
-    )
+    tick_bar_build(spark, base_dir, f"{out}/build")
+    quote_history_load(spark, base_dir, f"{out}/history")
+    bars = scan_store(spark, f"{out}/build/bars", f"{out}/history/daily_history", symbols, start, end, interval, session)
     if symbols is None:
         master = tables.instruments(spark, base_dir).select(clean_symbol("symbol").alias("symbol")).distinct()
-        store = store.join(master, "symbol", "left_semi")
-    return B.scan(store, symbols, start, end, interval, session)
+        bars = bars.join(F.broadcast(master), "symbol", "left_semi")
+    return bars
+
+
+def scan_store(spark: SparkSession, bars_path: str, history_path: str, symbols, start, end, interval: int,
+               session: int | None) -> DataFrame:
+    """Scan the written bar table and daily history: the interval prunes partitions, and
+    symbol, session and the ts range are pushed to the parquet reader."""
+    tick_bars = B.scan(read_bar_table(spark, bars_path), symbols, start, end, interval, session)
+    if interval != C.DAILY_INTERVAL:
+        return tick_bars
+    history = B.scan(sinks.read(spark, history_path, schemas.BARS), symbols, start, end, interval, session)
+    return B.merge_daily(history, tick_bars)
 
 
 def settlement_calendar(spark: SparkSession, base_dir: str, first_month="2025-01", last_month="2026-03",

@@ -76,7 +76,7 @@ def write_trades(spark: SparkSession, base_dir: str, out_dir: str | None = None)
     """Closed recorded trades appended to the trade history table."""
     out = out_dir or run_dir(spark, "write_trades")
     sinks.append(L.closed_trades(_pairs(spark, base_dir)), f"{out}/trades")
-    return spark.read.schema(schemas.TRADES).parquet(f"{out}/trades")
+    return sinks.read(spark, f"{out}/trades", schemas.TRADES)
 
 
 def open_positions(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -92,7 +92,7 @@ def write_sweep(spark: SparkSession, base_dir: str, date_from=None, date_to=None
     results = sweep_results(spark, base_dir, date_from, date_to, out)
     rows = optimise_log_rows(results, tables.param_sets(spark, base_dir))
     sinks.append(rows, f"{out}/optimise_log")
-    return spark.read.schema(rows.schema).parquet(f"{out}/optimise_log")
+    return sinks.read(spark, f"{out}/optimise_log", rows.schema)
 
 
 def best_params(spark: SparkSession, base_dir: str, date_from=None, date_to=None) -> DataFrame:

@@ -13,7 +13,7 @@ SQL_DIR = Path(__file__).resolve().parent.parent / "barwise" / "plans" / "sql"
 TABLES = ["ticks", "daily_quotes", "instruments", "holidays", "order_ledger", "notifications", "receipts", "param_sets"]
 
 
-def reference_sql(name: str) -> str:
+def query_sql(name: str) -> str:
     return (SQL_DIR / f"{name}.sql").read_text()
 
 

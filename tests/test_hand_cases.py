@@ -170,7 +170,9 @@ def test_append_orders_is_idempotent(spark, scratch):
     assert first.count() == 1
     again = ledger.append_orders(spark, batch, path, at(15, 0), f"{scratch}/s2")
     assert again.count() == 0
-    assert spark.read.schema(schemas.ORDER_LEDGER).parquet(path).count() == 1
+    from barwise.sources import sinks
+
+    assert sinks.read(spark, path, schemas.ORDER_LEDGER).count() == 1
 
 
 def test_code_classes(spark):

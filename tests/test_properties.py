@@ -83,3 +83,43 @@ def test_analysis_mode_records_every_backtest_order(spark, sf0001, scratch):
     key = ["strategy", "symbol", "signal_ts", "side", "code"]
     assert appended.select(key).exceptAll(fresh.select(key)).count() == 0
     assert fresh.select(key).exceptAll(appended.select(key)).count() == 0
+
+
+def test_bar_build_rerun_replaces(spark, sf0001, scratch):
+    from barwise.plans import market
+
+    first = market.tick_bar_build(spark, sf0001, f"{scratch}/build").count()
+    again = market.tick_bar_build(spark, sf0001, f"{scratch}/build")
+    assert again.count() == first
+    assert again.select("symbol", "session", "interval_min", "ts").distinct().count() == first
+
+
+def test_reset_empties_only_named_tables(spark, sf0001, scratch):
+    import pytest
+
+    from barwise import schemas
+    from barwise.plans import logs
+    from barwise.sources import sinks
+
+    sinks.replace(tables.order_ledger(spark, sf0001), f"{scratch}/orders")
+    sinks.append(spark.createDataFrame([("a line",)], schemas.TRACE), f"{scratch}/trace")
+    out = {r.table_name: r.rows_after for r in logs.reset_tables(spark, scratch, ["orders"]).collect()}
+    assert out == {"orders": 0}
+    assert sinks.read(spark, f"{scratch}/trace", schemas.TRACE).count() == 1
+    assert sinks.read(spark, f"{scratch}/orders", schemas.ORDER_LEDGER).columns == schemas.ORDER_LEDGER.fieldNames()
+    with pytest.raises(ValueError):
+        logs.reset_tables(spark, scratch, ["trace", "nope"])
+    assert sinks.read(spark, f"{scratch}/trace", schemas.TRACE).count() == 1
+
+
+def test_sweep_rows_equal_single_profile_backtests(spark, sf0001):
+    """Grid mode (parameters as columns) and profile mode (literals) give the same results."""
+    from barwise.plans import sweep
+
+    results = sweep.parameter_sweep(spark, sf0001)
+    cols = ["symbol", "n_trades", "sum_profit", "wins", "losses"]
+    for param_id, profile in ((1, C.DEFAULT_PROFILE), (2, C.TEST_PROFILE)):
+        grid_rows = sorted(tuple(r) for r in results.where(F.col("param_id") == param_id).select(cols).collect())
+        single = sorted(tuple(r) for r in backtest.short_crossover_backtest(spark, sf0001, profile).select(cols).collect())
+        assert [(s, n, round(p, 6), w, lo) for s, n, p, w, lo in grid_rows] == [
+            (s, n, round(p, 6), w, lo) for s, n, p, w, lo in single]

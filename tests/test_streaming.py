@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from barwise import constants as C
 from barwise import schemas
 from barwise.operators import bars, ticks
+from barwise.sources import sinks
 from barwise.streaming import ticks as ST
 
 
@@ -26,7 +27,7 @@ def made_up_files(spark, folder):
     paths = []
     for i, rows in enumerate(files):
         path = f"{folder}/f{i}"
-        spark.createDataFrame(rows, schemas.TICKS).coalesce(1).write.mode("overwrite").parquet(path)
+        spark.createDataFrame(rows, schemas.TICKS).coalesce(1).write.parquet(path)
         paths.append(path)
     return paths, [r for rows in files for r in rows]
 
@@ -47,10 +48,10 @@ def test_stream_ingest_equals_batch_across_restart(spark, scratch):
     feed(paths, source, 2, 3)
     ST.start_tick_ingest(spark, source, clean, quarantine, f"{scratch}/ckpt", 1).awaitTermination()
     ST.start_tick_ingest(spark, source, clean, quarantine, f"{scratch}/ckpt", 1).awaitTermination()
-    got = spark.read.schema(schemas.CLEAN_TICKS).parquet(clean)
+    got = sinks.read(spark, clean, schemas.CLEAN_TICKS)
     want, want_q = ticks.ingest(spark.createDataFrame(rows, schemas.TICKS))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-    got_q = spark.read.schema(schemas.QUARANTINE).parquet(quarantine)
+    got_q = sinks.read(spark, quarantine, schemas.QUARANTINE)
     assert sorted(r.tick_id for r in got_q.collect()) == sorted(r.tick_id for r in want_q.collect()) == [3]
     assert got.where(F.col("tick_id") == 2).first().recv_ts == at(9, 1, 1)
 
@@ -61,7 +62,7 @@ def test_stream_bars_count_every_print_not_late(spark, scratch):
     # watermark; the batch of the second runs under it and closes the open buckets.
     for i in (1, 2):
         marker = [(-i, "END", dt.datetime(2100, 1, 1), None, None, dt.datetime(2100, 1, 1))]
-        spark.createDataFrame(marker, schemas.TICKS).coalesce(1).write.mode("overwrite").parquet(f"{scratch}/files/marker{i}")
+        spark.createDataFrame(marker, schemas.TICKS).coalesce(1).write.parquet(f"{scratch}/files/marker{i}")
         paths.append(f"{scratch}/files/marker{i}")
     source, sink = f"{scratch}/source", f"{scratch}/bars"
     feed(paths, source, 0, 2)
