@@ -235,3 +235,34 @@ def bar_trace(spark: SparkSession, base_dir: str, profile: C.Profile = C.DEFAULT
     lines = logs.trace_lines(bt.features())
     sinks.append(lines, f"{bt.out}/trace")
     return sinks.read(spark, f"{bt.out}/trace", schemas.TRACE)
+
+
+def trade_excursions(spark: SparkSession, base_dir: str, profile: C.Profile = C.DEFAULT_PROFILE,
+                     strategy_name: str = inputs.DEFAULT_STRATEGY) -> DataFrame:
+    """Per closed short trade, the worst and best price move against the entry while it was
+    open, in points times size: adverse from the highest high, favorable from the lowest low
+    of the bars after the entry bar up to and including the exit bar.
+
+    Each bar is tagged with the trade it falls in by a running window over the position
+    changes (trades of one contract never overlap), so no range join is needed.
+    """
+    from pyspark.sql import Window
+
+    bt = Backtest(spark, base_dir, "trade_excursions", profile, C.SHORT, strategy_name)
+    changes = bt.changes()
+    trades = bt.trades(changes).where(F.col("close_ts").isNotNull())
+    marks = changes.select("symbol", "ts", "action")
+    bars = bt.data["bars"].select("symbol", "ts", "high", "low").join(marks, ["symbol", "ts"], "left")
+    before = Window.partitionBy("symbol").orderBy("ts").rowsBetween(Window.unboundedPreceding, -1)
+    tagged = bars.withColumn("_last", F.last("action", ignorenulls=True).over(before)).withColumn(
+        "_open_ts", F.last(F.when(F.col("action") == "entry", F.col("ts")), ignorenulls=True).over(before)
+    )
+    held = tagged.where(F.col("_last") == "entry").groupBy("symbol", F.col("_open_ts").alias("open_ts")).agg(
+        F.max("high").alias("_high"), F.min("low").alias("_low"), F.count(F.lit(1)).alias("bars_held")
+    )
+    joined = trades.join(held, ["symbol", "open_ts"], "left")
+    return joined.select(
+        "symbol", "open_ts", "close_ts", "open_price", "close_price", "size", "pnl", "bars_held",
+        ((F.col("_high") - F.col("open_price")) * F.col("size")).alias("max_adverse"),
+        ((F.col("open_price") - F.col("_low")) * F.col("size")).alias("max_favorable"),
+    )
