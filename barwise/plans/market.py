@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from barwise import constants as C
 from barwise import schemas
@@ -16,16 +17,30 @@ from barwise.sources import sinks, tables
 
 
 def tick_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Clean tick table and quarantine under ``out_dir``; a rerun rewrites the same rows."""
+    """Clean tick table and quarantine under ``out_dir``, written in one pass.
+
+    First prints are written once, partitioned by status (clean or quarantine);
+    each output is one partition of that table, so readers prune to it. A rerun
+    writes a new version with the same rows.
+    """
     out = out_dir or run_dir(spark, "tick_ingest")
-    prints = sinks.write_and_read(T.first_prints(tables.ticks(spark, base_dir)), f"{out}/_prints")
-    valid, quarantine = T.split_valid(prints)
-    sinks.replace(quarantine, f"{out}/quarantine")
-    return sinks.write_and_read(valid, f"{out}/ticks_clean")
+    prints = T.first_prints(tables.ticks(spark, base_dir))
+    status = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
+    sinks.replace(prints.withColumn("status", status), f"{out}/ticks", partition_by=["status"])
+    return clean_ticks(spark, out)
+
+
+def _ingested(spark: SparkSession, out_dir: str):
+    schema = StructType([*schemas.QUARANTINE.fields, StructField("status", StringType(), True)])
+    return sinks.read(spark, f"{out_dir}/ticks", schema)
+
+
+def clean_ticks(spark: SparkSession, out_dir: str) -> DataFrame:
+    return _ingested(spark, out_dir).where(F.col("status") == "clean").select(*schemas.CLEAN_TICKS.fieldNames())
 
 
 def tick_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
-    return sinks.read(spark, f"{out_dir}/quarantine", schemas.QUARANTINE)
+    return _ingested(spark, out_dir).where(F.col("status") == "quarantine").select(*schemas.QUARANTINE.fieldNames())
 
 
 def tick_quality_report(spark: SparkSession, base_dir: str, late_seconds: int = 60) -> DataFrame:

@@ -123,3 +123,15 @@ def test_sweep_rows_equal_single_profile_backtests(spark, sf0001):
         single = sorted(tuple(r) for r in backtest.short_crossover_backtest(spark, sf0001, profile).select(cols).collect())
         assert [(s, n, round(p, 6), w, lo) for s, n, p, w, lo in grid_rows] == [
             (s, n, round(p, 6), w, lo) for s, n, p, w, lo in single]
+
+
+def test_ingest_job_writes_clean_and_quarantine_once(spark, sf0001, scratch):
+    from barwise.plans import market
+
+    clean = market.tick_ingest(spark, sf0001, f"{scratch}/ingest")
+    quarantine = market.tick_quarantine(spark, f"{scratch}/ingest")
+    ids = tables.ticks(spark, sf0001).select("tick_id").distinct().count()
+    assert clean.count() + quarantine.count() == ids
+    assert set(r.reason for r in quarantine.select("reason").distinct().collect()) <= {"null_price", "bad_price", "bad_volume"}
+    again = market.tick_ingest(spark, sf0001, f"{scratch}/ingest")
+    assert again.count() == clean.count()
