@@ -17,6 +17,11 @@ from barwise import constants as C
 EPOCH = dt.datetime(1970, 1, 1)
 
 
+def ntz(value: dt.datetime) -> Column:
+    """A ``timestamp_ntz`` literal of a wall-clock datetime, whatever the session zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
@@ -62,7 +67,7 @@ def at_time_of_day(day: Column | str, seconds: Column | int) -> Column:
 
 def micros_since_epoch(ts: Column | str) -> Column:
     """Wall-clock microseconds since 1970-01-01 00:00:00, independent of the session zone."""
-    return F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), _c(ts))
+    return F.timestamp_diff("MICROSECOND", ntz(EPOCH), _c(ts))
 
 
 def event_time(ts: Column | str) -> Column:
@@ -72,4 +77,4 @@ def event_time(ts: Column | str) -> Column:
 
 def wall_clock(event: Column | str) -> Column:
     """Back from :func:`event_time` to a wall-clock ``timestamp_ntz``."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(_c(event)), F.lit(EPOCH).cast("timestamp_ntz"))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_c(event)), ntz(EPOCH))

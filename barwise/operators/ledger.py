@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from barwise import constants as C
 from barwise import schemas
+from barwise.functions import clock
 from barwise.functions.codes import direction_of_code, is_entry_code
 from barwise.sources import sinks
 
@@ -104,7 +105,7 @@ def gate(candidates: DataFrame, ledger: DataFrame, mode: int, now: dt.datetime,
     ts_c = F.col(ts) if isinstance(ts, str) else ts
     if mode == C.ANALYSIS_MODE:
         return candidates.withColumn(out, F.lit(True))
-    cutoff = F.lit(now - dt.timedelta(minutes=grace_minutes)).cast("timestamp_ntz")
+    cutoff = clock.ntz(now - dt.timedelta(minutes=grace_minutes))
     keys = ledger_keys(ledger)
     cond = (sym_c == keys["_g_symbol"]) & (ts_c == keys["_g_ts"]) & (side_c == keys["_g_side"])
     joined = candidates.join(keys, cond, "left")
@@ -133,7 +134,7 @@ def append_orders(spark: SparkSession, candidates: DataFrame, ledger_path: str,
     staged = fresh.select(
         (top + F.lit(1) + F.monotonically_increasing_id()).cast("long").alias("order_id"),
         *schemas.ORDER_COLUMNS,
-        F.lit(run_ts).cast("timestamp_ntz").alias("inserted_at"),
+        clock.ntz(run_ts).alias("inserted_at"),
     )
     staged = sinks.write_and_read(staged, staging_path)
     sinks.append(staged, ledger_path)

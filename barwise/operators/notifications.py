@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barwise.functions import clock
+
 
 def pending(ledger: DataFrame, queue: DataFrame) -> DataFrame:
     """Ledger orders with no queue row of result 0, with attempts and the latest attempt time."""
@@ -37,7 +39,7 @@ def acknowledge(queue: DataFrame, receipts: DataFrame, now: dt.datetime) -> Data
         "notify_id",
         "order_id",
         F.when(acked, F.lit(0)).otherwise(F.col("result")).cast("int").alias("result"),
-        F.when(acked, F.lit(now).cast("timestamp_ntz")).otherwise(F.col("notify_ts")).alias("notify_ts"),
+        F.when(acked, clock.ntz(now)).otherwise(F.col("notify_ts")).alias("notify_ts"),
         "message",
         "created_ts",
     )

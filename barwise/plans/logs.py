@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from barwise import constants as C
 from barwise import schemas
+from barwise.functions import clock
 from barwise.operators import ledger as L
 from barwise.sources import sinks, tables
 from barwise.session import run_dir
@@ -20,7 +21,7 @@ def log_rows(names: DataFrame, now: dt.datetime, service: str = C.RUN_LOG_SERVIC
     """Start and finish rows for each strategy name in ``names.strategy``."""
     messages = F.array(*[F.format_string(EVENT_MESSAGES[e].replace("{}", "%s"), F.col("strategy")) for e in events])
     return names.select(
-        F.lit(now).cast("timestamp_ntz").alias("exec_ts"),
+        clock.ntz(now).alias("exec_ts"),
         F.lit(service).alias("service"),
         F.lit("INFO").alias("msg_type"),
         F.explode(messages).alias("message"),
