@@ -97,7 +97,11 @@ def write_sweep(spark: SparkSession, base_dir: str, date_from=None, date_to=None
 
 def best_params(spark: SparkSession, base_dir: str, date_from=None, date_to=None) -> DataFrame:
     """Per contract the parameter set with the largest profit; ties go to the smallest id."""
-    results = sweep_results(spark, base_dir, date_from, date_to)
+    return best_per_symbol(sweep_results(spark, base_dir, date_from, date_to))
+
+
+def best_per_symbol(results: DataFrame) -> DataFrame:
+    """Largest sum_profit per symbol, ties to the smallest param_id (one map-side aggregate)."""
     best = results.groupBy("symbol").agg(
         F.min_by(F.struct("param_id", "sum_profit", "n_trades"), F.struct(-F.col("sum_profit"), F.col("param_id"))).alias("b")
     )
