@@ -152,7 +152,11 @@ def all_bars(valid: DataFrame) -> DataFrame:
     inside them (all anchors are whole minutes), so 5- to 60-minute and daily bars
     are rolled up from the 1-minute bars instead of re-reading the ticks.
     """
-    one = labelled_minutes(valid)
+    return bars_from_minutes(labelled_minutes(valid))
+
+
+def bars_from_minutes(one: DataFrame) -> DataFrame:
+    """Every minute interval for both sessions, plus daily bars, from labelled 1-minute bars."""
     parts = [roll_up(one, m, s) for m in C.MINUTE_INTERVALS for s in (C.MORNING, C.NIGHT)]
     parts.append(daily_from_minutes(one))
     result = parts[0]

@@ -74,7 +74,8 @@ def tick_bar_build(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     """Raw ticks to the bar table, partitioned by interval; a rerun replaces the table."""
     out = out_dir or run_dir(spark, "tick_bar_build")
     clean = tick_ingest(spark, base_dir, f"{out}/ingest")
-    sinks.replace(B.all_bars(clean), f"{out}/bars", partition_by=["interval_min"])
+    minutes = sinks.write_and_read(B.labelled_minutes(clean), f"{out}/minutes")
+    sinks.replace(B.bars_from_minutes(minutes), f"{out}/bars", partition_by=["interval_min"])
     return read_bar_table(spark, f"{out}/bars")
 
 
