@@ -195,3 +195,26 @@ def session_vwap(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sum("volume").cast("long").alias("volume"),
         F.count(F.lit(1)).alias("n_prints"),
     )
+
+
+def tick_latency_report(spark: SparkSession, base_dir: str, accuracy: int = 10_000, late_seconds: int = 60) -> DataFrame:
+    """Feed delay of first arrivals (recv_ts - ts, milliseconds) per contract and trading
+    date: median, 95th and 99th percentile, maximum, and prints later than ``late_seconds``.
+
+    Quantiles come from ``percentile_approx``, a mergeable sketch with bounded memory per
+    group (rank error at most 1 / ``accuracy``), so a busy contract is combined map-side.
+    """
+    prints = T.first_prints(tables.ticks(spark, base_dir))
+    delay = (F.timestamp_diff("MICROSECOND", F.col("ts"), F.col("recv_ts")) / 1000.0).alias("delay_ms")
+    rows = prints.select("symbol", clock.trading_date(clock.whole_second("ts")).alias("trading_date"), delay)
+    q = F.percentile_approx("delay_ms", [0.5, 0.95, 0.99], accuracy)
+    return rows.groupBy("symbol", "trading_date").agg(
+        F.count(F.lit(1)).alias("n_prints"),
+        q.alias("_q"),
+        F.max("delay_ms").alias("max_ms"),
+        F.count_if(F.col("delay_ms") > late_seconds * 1000.0).alias("n_late"),
+    ).select(
+        "symbol", "trading_date", "n_prints",
+        F.col("_q")[0].alias("p50_ms"), F.col("_q")[1].alias("p95_ms"), F.col("_q")[2].alias("p99_ms"),
+        "max_ms", "n_late",
+    )

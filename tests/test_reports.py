@@ -46,3 +46,25 @@ def test_pandas_indicator_matches_window_indicator(spark):
     )
     assert by_pandas.exceptAll(by_window.select(by_pandas.columns)).count() == 0
     assert by_window.select(by_pandas.columns).exceptAll(by_pandas).count() == 0
+
+
+def test_latency_quantiles_equal_exact_ranks(spark, sf0001):
+    import numpy as np
+
+    from barwise.operators import ticks as T
+    from barwise.plans import market
+
+    report = {(r.symbol, r.trading_date): r for r in market.tick_latency_report(spark, sf0001).collect()}
+    prints = T.first_prints(tables.ticks(spark, sf0001)).toPandas()
+    prints["delay_ms"] = (prints["recv_ts"] - prints["ts"]).dt.total_seconds() * 1000.0
+    tod = prints["ts"].dt.hour * 3600 + prints["ts"].dt.minute * 60 + prints["ts"].dt.second
+    day = prints["ts"].dt.normalize()
+    prints["trading_date"] = (day - pd.to_timedelta((tod <= 18000).astype(int), unit="D")).dt.date
+    groups = prints.groupby(["symbol", "trading_date"])["delay_ms"]
+    assert len(report) == groups.ngroups
+    for key, values in groups:
+        r = report[key]
+        exact = np.percentile(values.to_numpy(), [50, 95, 99], method="inverted_cdf")
+        assert r.n_prints == len(values)
+        assert all(abs(a - float(b)) < 1e-6 for a, b in zip([r.p50_ms, r.p95_ms, r.p99_ms], exact))
+        assert abs(r.max_ms - values.max()) < 1e-6 and r.n_late == int((values > 60_000).sum())
