@@ -70,6 +70,21 @@ def micros_since_epoch(ts: Column | str) -> Column:
     return F.timestamp_diff("MICROSECOND", ntz(EPOCH), _c(ts))
 
 
+_KEY_STEP = "20000000000000000000"  # more than the span of a long, so ids never overlap
+_ID_OFFSET = "9223372036854775808"  # 2**63: shifts every long id to zero or above
+
+
+def order_key(ts: Column | str = "ts", tick_id: Column | str = "tick_id") -> Column:
+    """(ts, tick_id) as one ``decimal(38,0)`` that sorts the same way.
+
+    ``min_by``/``max_by`` over it keep fixed-width buffers, so bar aggregates stay in
+    hash aggregation with map-side combine instead of falling back to a sort.
+    """
+    dec = "decimal(38,0)"
+    micros = micros_since_epoch(ts).cast(dec)
+    return (micros * F.lit(_KEY_STEP).cast(dec) + (_c(tick_id).cast(dec) + F.lit(_ID_OFFSET).cast(dec))).cast(dec)
+
+
 def event_time(ts: Column | str) -> Column:
     """A ``timestamp`` whose UTC instant equals the wall-clock value, for watermarks."""
     return F.timestamp_micros(micros_since_epoch(ts))

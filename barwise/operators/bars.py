@@ -58,7 +58,7 @@ def _bar_columns(session, minutes: int):
 
 
 def _ohlcv_from_ticks():
-    order = F.struct("ts", "tick_id")
+    order = clock.order_key()
     return [
         F.min_by("price", order).alias("open"),
         F.max("price").alias("high"),
@@ -99,11 +99,11 @@ def labelled_minutes(valid: DataFrame) -> DataFrame:
 
     The label is the tick's session (null outside both), so a minute that straddles
     a session edge (05:00) yields one row per label. ``first_key``/``last_key`` keep
-    the (ts, tick_id) of the opening and closing ticks, so bars rolled up from these
-    break ties exactly as bars built from ticks.
+    the order key (ts, tick_id) of the opening and closing ticks, so bars rolled up
+    from these break ties exactly as bars built from ticks.
     """
     ticks = with_session(valid, None).withColumn("_bucket", bucket_start("ts", 1, None))
-    order = F.struct("ts", "tick_id")
+    order = clock.order_key()
     return ticks.groupBy("symbol", "session", F.col("_bucket").alias("ts")).agg(
         F.min_by("price", order).alias("open"),
         F.max("price").alias("high"),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from barwise.functions import clock
 from barwise.functions.codes import clean_symbol
+from barwise.functions.hints import broadcast_if_small
 
 TICK_COLUMNS = ["tick_id", "symbol", "ts", "price", "volume", "recv_ts"]
 
@@ -27,19 +28,45 @@ def invalid_reason(price: str = "price", volume: str = "volume"):
     )
 
 
+def symbol_codes(ticks: DataFrame) -> DataFrame:
+    """Distinct normalised symbols with their 64-bit hash codes (one row per contract)."""
+    return ticks.select(clean_symbol("symbol").alias("symbol")).distinct().withColumn("_sym", F.xxhash64("symbol"))
+
+
+def _first_copy(ticks: DataFrame, *extra) -> tuple[DataFrame, DataFrame | None]:
+    """Per tick_id, the fields of the copy received first, and the symbol dictionary.
+
+    Every buffer is fixed-width (the symbol travels as its hash code), so this is a
+    hash aggregation combined map-side; the symbol comes back from the dictionary,
+    broadcast when small. If two symbols shared a code the exact struct aggregate is
+    used instead, and no dictionary is returned.
+    """
+    codes = symbol_codes(ticks)
+    if codes.select("_sym").distinct().count() != codes.count():
+        first = ticks.groupBy("tick_id").agg(
+            F.min_by(F.struct(clean_symbol("symbol").alias("symbol"), "ts", "price", "volume"), F.col("recv_ts")).alias("r"),
+            F.min("recv_ts").alias("recv_ts"), *extra,
+        )
+        return first.select("tick_id", "r.symbol", "r.ts", "r.price", "r.volume", "recv_ts", *[e for e in first.columns if e not in ("tick_id", "r", "recv_ts")]), None
+    coded = ticks.withColumn("_sym", F.xxhash64(clean_symbol("symbol")))
+    arrival = F.col("recv_ts")
+    first = coded.groupBy("tick_id").agg(
+        F.min_by("_sym", arrival).alias("_sym"),
+        F.min_by("ts", arrival).alias("ts"),
+        F.min_by("price", arrival).alias("price"),
+        F.min_by("volume", arrival).alias("volume"),
+        F.min("recv_ts").alias("recv_ts"),
+        *extra,
+    )
+    return first, broadcast_if_small(codes)
+
+
 def first_prints(ticks: DataFrame) -> DataFrame:
     """One row per tick_id: the copy received first, symbol normalised, with its reason."""
-    first = ticks.groupBy("tick_id").agg(
-        F.min_by(F.struct("symbol", "ts", "price", "volume", "recv_ts"), F.col("recv_ts")).alias("r")
-    )
-    return first.select(
-        "tick_id",
-        clean_symbol("r.symbol").alias("symbol"),
-        F.col("r.ts").alias("ts"),
-        F.col("r.price").alias("price"),
-        F.col("r.volume").alias("volume"),
-        F.col("r.recv_ts").alias("recv_ts"),
-    ).withColumn("reason", invalid_reason())
+    first, codes = _first_copy(ticks)
+    if codes is not None:
+        first = first.join(codes, "_sym")
+    return first.select(*TICK_COLUMNS).withColumn("reason", invalid_reason())
 
 
 def split_valid(prints: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -81,20 +108,19 @@ def quality_report(ticks: DataFrame, late_seconds: int = 60) -> DataFrame:
     Two aggregation passes, both combined map-side: the first collapses copies
     per tick id, the second counts per (symbol, trading_date).
     """
-    per_tick = ticks.groupBy("tick_id").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.min_by(F.struct("symbol", "ts", "price", "volume"), F.col("recv_ts")).alias("r"),
-        F.min("recv_ts").alias("first_recv"),
-    )
-    t = clock.whole_second("r.ts")
+    per_tick, codes = _first_copy(ticks, F.count(F.lit(1)).alias("copies"))
+    if codes is not None:
+        per_tick = per_tick.join(codes, "_sym")
+    per_tick = per_tick.withColumnRenamed("recv_ts", "first_recv")
+    t = clock.whole_second("ts")
     flagged = per_tick.select(
-        clean_symbol("r.symbol").alias("symbol"),
+        "symbol",
         clock.trading_date(t).alias("trading_date"),
         F.col("copies"),
-        F.col("r.price").isNull().alias("null_price"),
-        (F.col("r.price").isNotNull() & (F.col("r.price") <= 0)).alias("bad_price"),
-        (F.col("r.volume").isNull() | (F.col("r.volume") < 1)).alias("bad_volume"),
-        (F.timestamp_diff("MICROSECOND", F.col("r.ts"), F.col("first_recv")) > F.lit(late_seconds * 1_000_000)).alias(
+        F.col("price").isNull().alias("null_price"),
+        (F.col("price").isNotNull() & (F.col("price") <= 0)).alias("bad_price"),
+        (F.col("volume").isNull() | (F.col("volume") < 1)).alias("bad_volume"),
+        (F.timestamp_diff("MICROSECOND", F.col("ts"), F.col("first_recv")) > F.lit(late_seconds * 1_000_000)).alias(
             "late"
         ),
         clock.session_of(t).isNull().alias("outside"),

@@ -85,7 +85,7 @@ def minute_bar_stream(ticks: DataFrame, minutes: int = 5, session: int | None =
     )
     unique = rows.dropDuplicatesWithinWatermark(["tick_id"])
     price = F.when(F.col("_counted"), F.col("price"))
-    order = F.when(F.col("_counted"), F.struct("ts", "tick_id"))
+    order = F.when(F.col("_counted"), clock.order_key())
     bars = unique.groupBy("symbol", "_end").agg(
         F.min_by(price, order).alias("open"),
         F.max(price).alias("high"),
