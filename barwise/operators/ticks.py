@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from barwise.functions import clock
 from barwise.functions.codes import clean_symbol
-from barwise.functions.hints import broadcast_if_small
+from barwise.functions.hints import MAX_BROADCAST_ROWS
 
 TICK_COLUMNS = ["tick_id", "symbol", "ts", "price", "volume", "recv_ts"]
 
@@ -42,7 +42,8 @@ def _first_copy(ticks: DataFrame, *extra) -> tuple[DataFrame, DataFrame | None]:
     used instead, and no dictionary is returned.
     """
     codes = symbol_codes(ticks)
-    if codes.select("_sym").distinct().count() != codes.count():
+    stats = codes.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("_sym").alias("k")).first()
+    if stats["k"] != stats["n"]:
         first = ticks.groupBy("tick_id").agg(
             F.min_by(F.struct(clean_symbol("symbol").alias("symbol"), "ts", "price", "volume"), F.col("recv_ts")).alias("r"),
             F.min("recv_ts").alias("recv_ts"), *extra,
@@ -58,7 +59,7 @@ def _first_copy(ticks: DataFrame, *extra) -> tuple[DataFrame, DataFrame | None]:
         F.min("recv_ts").alias("recv_ts"),
         *extra,
     )
-    return first, broadcast_if_small(codes)
+    return first, (F.broadcast(codes) if stats["n"] <= MAX_BROADCAST_ROWS else codes)
 
 
 def first_prints(ticks: DataFrame) -> DataFrame:
