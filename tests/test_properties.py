@@ -146,3 +146,18 @@ def test_symbol_code_collision_falls_back_to_exact_aggregate(spark, sf0001, monk
     report_exact = ticks.quality_report(tables.ticks(spark, sf0001))
     assert fast.exceptAll(exact).count() == 0 and exact.exceptAll(fast).count() == 0
     assert report_fast.exceptAll(report_exact).count() == 0 and report_exact.exceptAll(report_fast).count() == 0
+
+
+def test_bar_store_scan_prunes_and_pushes_down(spark, sf0001, scratch):
+    import pytest
+
+    from barwise.plans import market
+
+    market.tick_bar_build(spark, sf0001, f"{scratch}/build")
+    scanned = market.scan_store(spark, f"{scratch}/build/bars", f"{scratch}/none", ["qx00 "], "2026-01-01", "2026-01-31", 5, 0)
+    plan = scanned._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(interval_min" in plan and "EqualTo(symbol,QX00)" in plan
+    assert "IsNotNull(ts)" in plan
+    assert scanned.where((F.col("interval_min") != 5) | (F.col("symbol") != "QX00")).count() == 0
+    with pytest.raises(ValueError):
+        market.scan_store(spark, f"{scratch}/build/bars", f"{scratch}/none", ["QX00"], "2026-01-01", "2026-01-31", 7, 0)
