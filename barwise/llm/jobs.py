@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwise.llm import archives, boosting, copies, html, mixing, pieces, rules, urls
+from barwise.llm import archives, boosting, copies, html, mixing, near, pieces, rules, urls
 from barwise.session import run_dir
 from barwise.sources import sinks
 
@@ -81,3 +81,8 @@ def piece_ids(spark: SparkSession, base_dir: str, model_path: str | None = None)
     coded = pieces.decode(pieces.encode(table(spark, base_dir, "documents").select("doc_id", "text"), model), model)
     return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.col("ids").alias("token_ids"),
                         (F.xxhash64("text") == F.col("text_hash")).alias("round_trip"))
+
+
+def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Shingle count and near-copy group of every document."""
+    return near.near_groups(table(spark, base_dir, "documents"))
