@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwise.llm import archives, boosting, copies, html, mixing, near, pieces, rules, urls
+from barwise.llm import archives, boosting, copies, html, licenses, mixing, near, pieces, rules, urls
 from barwise.session import run_dir
 from barwise.sources import sinks
 
@@ -86,3 +86,8 @@ def piece_ids(spark: SparkSession, base_dir: str, model_path: str | None = None)
 def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Shingle count and near-copy group of every document."""
     return near.near_groups(table(spark, base_dir, "documents"))
+
+
+def license_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """License notices found in the documents, one row per document and license."""
+    return licenses.report(table(spark, base_dir, "documents").select("doc_id", "text"))
