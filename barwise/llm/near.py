@@ -37,6 +37,8 @@ WANTED_BITS = 24
 SLICE = 1 << 14
 POPULAR = 24
 BLOCK_SHINGLES = 400_000
+CROWDED = 0.6
+LAST = np.uint64(62)
 
 
 def linked(common: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -112,40 +114,61 @@ def _ranked(found: np.ndarray, popular: np.ndarray, order: int) -> np.ndarray:
     """Place of each shingle in a global order: popular ones last, else by a hash."""
     slot = found >> np.uint64(64 - SKETCH_BITS)
     last = (popular[slot >> np.uint64(3)] >> (7 - (slot & np.uint64(7)).astype(np.uint8))) & 1
-    return (mix(found + np.uint64((order + 1) * 0x9E3779B97F4A7C15 % 2**64)) >> np.uint64(2)) | (last.astype(np.uint64) << np.uint64(62))
+    return (mix(found + np.uint64((order + 1) * 0x9E3779B97F4A7C15 % 2**64)) >> np.uint64(2)) | (last.astype(np.uint64) << LAST)
 
 
 def describe(docs: DataFrame, popular: np.ndarray) -> DataFrame:
-    """doc_id, node, n, first shingle under each order, and the first fifth under two of them."""
-    longs = T.ArrayType(T.LongType())
-    kind = T.StructType([T.StructField("node", T.LongType()), T.StructField("n", T.LongType()), T.StructField("firsts", longs),
-                         T.StructField("prefix", longs), T.StructField("second", longs)])
-    marks = docs.sparkSession.sparkContext.broadcast(popular)
+    """doc_id, node, n, and the first shingle under each order (``firsts``, empty without shingles).
 
-    def lists(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
-        return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32()), pa.array(values.astype(np.int64)))
+    A text that is popular shingles for the most part has many near copies. What sets it apart from
+    them would come first, so for such a text popular shingles go before the others.
+    """
+    kind = T.StructType([T.StructField("node", T.LongType()), T.StructField("n", T.LongType()), T.StructField("firsts", T.ArrayType(T.LongType()))])
+    marks = docs.sparkSession.sparkContext.broadcast(popular)
 
     def compute(texts: pa.Array) -> pa.Array:
-        parts = []
-        for rows, found, offsets in _sets(texts):
-            n = np.diff(offsets)
-            full, take = np.flatnonzero(n), prefix_length(n)
-            firsts, prefixes = np.zeros((len(full), ORDERS), np.uint64), []
-            for order in range(ORDERS):
-                ranked = _ranked(found, marks.value, order)
-                if len(full):
-                    firsts[:, order] = np.minimum.reduceat(ranked, offsets[full])
-                if order < 2:
-                    tops = [np.sort(ranked[offsets[k] : offsets[k + 1]])[: take[k]] for k in full]
-                    prefixes.append(lists(np.concatenate([np.zeros(0, np.uint64), *tops]), take))
-            parts.append(pa.StructArray.from_arrays(
-                [pa.array(_nodes(found, offsets)), pa.array(n), lists(firsts.ravel(), np.where(n > 0, ORDERS, 0)), *prefixes],
-                names=kind.fieldNames()))
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.struct([(f, pa.int64() if f in ("node", "n") else pa.list_(pa.int64())) for f in kind.fieldNames()]))
+        nodes, sizes, firsts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros((0, ORDERS), np.uint64)]
+        for _, found, offsets in _sets(texts):
+            nodes.append(_nodes(found, offsets))
+            sizes.append(np.diff(offsets))
+            full = np.flatnonzero(sizes[-1])
+            if len(full):
+                ranked, n = _ranked(found, marks.value, 0), sizes[-1][full]
+                crowded = np.add.reduceat(ranked >> LAST, offsets[full]) >= CROWDED * n
+                turned = np.repeat(crowded, n).astype(np.uint64) << LAST
+                firsts.append(np.stack([np.minimum.reduceat(_ranked(found, marks.value, k) ^ turned, offsets[full]) for k in range(ORDERS)], axis=1))
+        n, values = np.concatenate(sizes), np.concatenate(firsts).ravel().astype(np.int64)
+        ends = np.cumsum(np.where(n > 0, ORDERS, 0))
+        lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(values))
+        return pa.StructArray.from_arrays([pa.array(np.concatenate(nodes)), pa.array(n), lists], names=kind.fieldNames())
 
     return append_column(docs.select("doc_id", "text"), ["text"], "s", kind, compute).select("doc_id", "s.*")
 
 
+def _prefix(found: np.ndarray, popular: np.ndarray, order: int) -> np.ndarray:
+    """The first fifth of one set under an order."""
+    size = int(prefix_length(np.array(len(found))))
+    return np.sort(_ranked(found, popular, order))[:size]
+
+
+def first_fifths(docs: DataFrame, popular: np.ndarray) -> DataFrame:
+    """(node, token) for the first fifth of each set under the first order; copies may repeat rows."""
+    marks = docs.sparkSession.sparkContext.broadcast(popular)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        for batch in batches:
+            for _, found, offsets in _sets(batch.column(0)):
+                nodes = _nodes(found, offsets)
+                rows = [k for k in np.flatnonzero(np.diff(offsets)) if not (nodes[k] in seen or seen.add(nodes[k]))]
+                tops = [_prefix(found[offsets[k] : offsets[k + 1]], marks.value, 0) for k in rows]
+                owner = np.repeat(nodes[rows], [len(t) for t in tops])
+                tokens = np.concatenate([np.zeros(0, np.uint64), *tops]).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(owner, pa.int64()), pa.array(tokens)], names=["node", "token"])
+
+    return docs.select("text").mapInArrow(run, "node long, token long")
+
+
 def fetch_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     """(node, hashes) of the sets of ``nodes`` and of a few others, from the texts.
 
@@ -173,10 +196,10 @@ def fetch_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     return sinks.write_and_read(found.dropDuplicates(["node"]), run_dir(docs.sparkSession, "shingle-sets"))
 
 
-def compare_block(group: pd.DataFrame) -> pd.DataFrame:
+def compare_block(nodes: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int]]:
     """Links between the sets of one block, as many as connect what is linked there."""
-    nodes, size = group["node"].to_numpy(), group["hashes"].str.len().to_numpy()
-    _, ids = np.unique(np.concatenate(group["hashes"].to_list()), return_inverse=True)
+    size = np.array([len(s) for s in sets])
+    ids = np.unique(np.concatenate(sets), return_inverse=True)[1]
     starts = np.concatenate([[0], np.cumsum(size)])
     root, links, member = np.arange(len(nodes)), [], np.zeros(ids.max() + 1, np.int64)
     for i in range(len(nodes) - 1):
@@ -190,55 +213,87 @@ def compare_block(group: pd.DataFrame) -> pd.DataFrame:
             if root[i] != root[j]:
                 root[root == root[j]] = root[i]
                 links.append((nodes[i], nodes[j]))
-    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+    return links
+
+
+def compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links (a, b) of the blocks in sorted rows (block, node, hashes), holding one block at a time."""
+    at, nodes, sets = None, [], []
+
+    def finish() -> pa.RecordBatch:
+        links = np.array(compare_block(np.array(nodes), sets), np.int64).reshape(-1, 2)
+        return pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], names=["a", "b"])
+
+    for batch in batches:
+        block, node, hashes = (batch.column(k) for k in range(3))
+        offsets, values = hashes.offsets.to_numpy(), hashes.values.to_numpy()
+        for k, name in enumerate(block.to_pylist()):
+            if name != at:
+                if len(nodes) > 1:
+                    yield finish()
+                at, nodes, sets = name, [], []
+            nodes.append(node[k].as_py())
+            sets.append(values[offsets[k] : offsets[k + 1]])
+    if len(nodes) > 1:
+        yield finish()
 
 
 def meet(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     """Links (a, b) between nodes that have the same first shingle under some order.
 
-    A crowd of more shingles than fit a block is dealt into several, and each pair of them meets.
+    Crowds of the same nodes meet once. A crowd of more shingles than fit a block is dealt into
+    several blocks, and each pair of them meets.
     """
     each = nodes.select("node", "n", F.posexplode("firsts").alias("way", "first"))
-    crowds = each.groupBy("way", "first").agg(F.count("*").alias("m"), F.sum("n").alias("total")).where("m > 1")
+    crowds = each.groupBy("way", "first").agg(F.count("*").alias("m"), F.sum("n").alias("total"), F.bit_xor(F.xxhash64("node")).alias("who"))
+    crowds = crowds.where("m > 1").dropDuplicates(["m", "total", "who"]).drop("who")
     each = each.join(crowds, ["way", "first"]).withColumn("blocks", F.ceil(F.col("total") / BLOCK_SHINGLES).cast("int"))
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     each = each.withColumn("own", own).select("node", "way", "first", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    each = each.select("node", "way", "first", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-    each = sinks.write_and_read(each, run_dir(docs.sparkSession, "meetings"))
+    block = F.concat_ws(" ", "way", "first", F.least("own", "other"), F.greatest("own", "other"))
+    each = sinks.write_and_read(each.select("node", block.alias("block")), run_dir(docs.sparkSession, "meetings"))
     sets = fetch_sets(docs, each.select("node").distinct())
-    return each.join(sets, "node").groupBy("way", "first", "i", "j").applyInPandas(compare_block, "a long, b long")
+    dealt = each.join(sets, "node").select("block", "node", "hashes").repartition("block").sortWithinPartitions("block")
+    return dealt.mapInArrow(compare_blocks, "a long, b long")
 
 
-def remaining_pairs(nodes: DataFrame, parts: DataFrame) -> DataFrame:
-    """Pairs (a, b) that may link, have met under no order, and are not connected in ``parts``.
+def remaining_pairs(tokens: DataFrame, nodes: DataFrame, parts: DataFrame) -> DataFrame:
+    """Pairs (a, b) that share enough of ``tokens``, have met under no order, and are not connected in ``parts``.
 
-    They share a shingle of the first fifth under both orders for which nodes list them.
+    The set whose first fifth ends sooner has all its tokens there that the other set shares among
+    the common ones, so the rest of it must make up for what is missing to a link.
     """
-    tokens = nodes.select("node", F.explode("prefix").alias("token"))
-    tokens = tokens.withColumn("m", F.count("*").over(Window.partitionBy("token"))).where("m > 1").drop("m")
-    tokens = sinks.write_and_read(tokens, run_dir(nodes.sparkSession, "shared-shingles"))
-    known = nodes.select("node", "n", "firsts").join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    tokens = tokens.join(known, "node")
-    a, b = (tokens.select("token", *(F.col(c).alias(f"{c}_{x}") for c in ["node", "n", "firsts", "component"])) for x in "ab")
+    same = Window.partitionBy("token")
+    shared = tokens.withColumns({"low": F.min("node").over(same), "high": F.max("node").over(same)}).where("low < high")
+    shared = sinks.write_and_read(shared.select("token", "node").distinct(), run_dir(nodes.sparkSession, "shared-shingles"))
+    known = nodes.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    shared = shared.join(known, "node")
+    a, b = (shared.select("token", *(F.col(c).alias(f"{c}_{x}") for c in ["node", "n", "firsts", "component"])) for x in "ab")
     met = F.lit(False)
     for way in range(ORDERS):
         met = met | (F.col("firsts_a")[way] == F.col("firsts_b")[way])
-    similar = (100 * F.least("n_a", "n_b") >= PERCENT * F.greatest("n_a", "n_b"))
+    similar = 100 * F.least("n_a", "n_b") >= PERCENT * F.greatest("n_a", "n_b")
     pairs = a.join(b, "token").where((F.col("node_a") < F.col("node_b")) & (F.col("component_a") != F.col("component_b")) & similar & ~met)
-    pairs = pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
-    second = nodes.select("node", "second")
-    pairs = pairs.join(second.toDF("a", "second_a"), "a").join(second.toDF("b", "second_b"), "b")
-    return pairs.where(F.arrays_overlap("second_a", "second_b")).select("a", "b")
+    pairs = pairs.groupBy(F.col("node_a").alias("a"), F.col("node_b").alias("b"), "n_a", "n_b").agg(F.count("*").alias("common"))
+    need = F.ceil(PERCENT * (F.col("n_a") + F.col("n_b")) / (100 + PERCENT))
+    rest = F.greatest(*(F.ceil(PERCENT * F.col(c) / 100) - 1 for c in ("n_a", "n_b")))
+    return pairs.where(F.col("common") >= need - rest).select("a", "b")
 
 
-def verify(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The ``pairs`` (a, b) whose sets link."""
+def verify(docs: DataFrame, pairs: DataFrame, popular: np.ndarray) -> DataFrame:
+    """The ``pairs`` (a, b) whose sets link; those whose first fifths differ under another order are out at once."""
     pairs = sinks.write_and_read(pairs, run_dir(docs.sparkSession, "pairs"))
     sets = fetch_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
+    marks = docs.sparkSession.sparkContext.broadcast(popular)
+
+    def link(x: np.ndarray, y: np.ndarray) -> bool:
+        fifths = (_prefix(s.view(np.uint64), marks.value, 1) for s in (x, y))
+        if not len(np.intersect1d(*fifths, assume_unique=True)):
+            return False
+        return bool(linked(len(np.intersect1d(x, y, assume_unique=True)), len(x), len(y)))
 
     def test(a: pa.Array, b: pa.Array) -> pa.Array:
-        rows = ((x.values.to_numpy(), y.values.to_numpy()) for x, y in zip(a, b))
-        return pa.array([bool(linked(len(np.intersect1d(x, y, assume_unique=True)), len(x), len(y))) for x, y in rows], pa.bool_())
+        return pa.array([link(x.values.to_numpy(), y.values.to_numpy()) for x, y in zip(a, b)], pa.bool_())
 
     both = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
     return append_column(both, ["set_a", "set_b"], "linked", T.BooleanType(), test).where("linked").select("a", "b")
@@ -254,11 +309,12 @@ def near_groups(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", "text")
     spark = docs.sparkSession
-    described = sinks.write_and_read(describe(docs, popular_slots(docs)), run_dir(spark, "shingle-orders"))
-    nodes = described.where("n > 0").dropDuplicates(["node"]).drop("doc_id")
-    nodes = sinks.write_and_read(nodes, run_dir(spark, "shingle-orders"))
+    popular = popular_slots(docs)
+    described = sinks.write_and_read(describe(docs, popular), run_dir(spark, "shingle-orders"))
+    nodes = described.where("n > 0").select("node", "n", "firsts").dropDuplicates(["node"])
     links = sinks.write_and_read(meet(docs, nodes), run_dir(spark, "links"))
-    more = verify(docs, remaining_pairs(nodes, components.connected(links)))
+    more = verify(docs, remaining_pairs(first_fifths(docs, popular), nodes, components.connected(links)), popular)
+    more = sinks.write_and_read(more, run_dir(spark, "links"))
     parts = components.connected(links.union(more))
     rows = described.select("doc_id", "n", "node").join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
     names = rows.where("n > 0").groupBy("component").agg(F.min("doc_id").alias("smallest"))
