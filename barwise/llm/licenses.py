@@ -63,6 +63,17 @@ def _minima(found: np.ndarray, cuts: np.ndarray) -> np.ndarray:
     return np.stack([np.minimum.reduceat(mix(found ^ np.uint64((k + 1) * 0x9E3779B97F4A7C15 % 2**64)), cuts) for k in range(BANDS)])
 
 
+def _merged(matches: list[tuple]) -> list[tuple]:
+    """Matches in text order; of those of one template that overlap, as neighbouring windows do, the best."""
+    best: list[tuple] = []
+    for match in sorted(matches, key=lambda m: (m[0], m[2], -m[1])):
+        if best and best[-1][0] == match[0] and match[2] < best[-1][3]:
+            best[-1] = max(best[-1], match, key=lambda m: m[1])
+        else:
+            best.append(match)
+    return sorted(best, key=lambda m: (m[2], m[0]))
+
+
 class Templates:
     """Shingles, tier and MinHash values of each template."""
 
@@ -95,7 +106,7 @@ class Templates:
                 for at in np.flatnonzero((minima == self.minima[k][:, None]).any(axis=0)):
                     low, high = stops[at], stops[at + 1 + same[at]]
                     self._verify(k, found, first, low, high, out[owner[at]], starts, ends, offsets[owner[at]])
-        return [sorted(set(row), key=lambda m: (m[2], m[0])) for row in out]
+        return [_merged(row) for row in out]
 
     def _verify(self, k: int, found: np.ndarray, first: np.ndarray, low: int, high: int, matches: list, starts: np.ndarray,
                 ends: np.ndarray, row_start: int) -> None:
