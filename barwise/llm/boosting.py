@@ -94,4 +94,4 @@ def quality_scores(docs: DataFrame, labels: DataFrame, allowed: Column | None =
         parts = [model.score(x[k : k + 2000]) for k in range(0, len(x), 2000)]
         return pa.array(np.concatenate(parts) if parts else np.zeros(0))
 
-    return words.append_column(docs.select("doc_id", "text"), ["text"], "score", T.DoubleType(), score).drop("text")
+    return words.append_column(docs.select("doc_id", "text"), ["text"], "score", T.DoubleType(), score, keep=False)

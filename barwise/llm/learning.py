@@ -25,7 +25,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, allowed: Col
     chosen = chosen.groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
     found = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "label", "text")
-    found = words.append_column(found, ["text"], "stats", statistics.SCHEMA, statistics.compute)
+    found = words.append_column(found, ["text"], "stats", statistics.SCHEMA, statistics.compute, keep=False)
     rows = found.select("doc_id", "label", *(f"stats.{c}" for c in statistics.FEATURES)).toPandas().sort_values("doc_id")
     return rows[statistics.FEATURES].to_numpy(np.float64), rows["label"].to_numpy(np.int64)
 

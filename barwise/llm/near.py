@@ -142,7 +142,7 @@ def describe(docs: DataFrame, popular: np.ndarray) -> DataFrame:
         lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(values))
         return pa.StructArray.from_arrays([pa.array(np.concatenate(nodes)), pa.array(n), lists], names=kind.fieldNames())
 
-    return append_column(docs.select("doc_id", "text"), ["text"], "s", kind, compute).select("doc_id", "s.*")
+    return append_column(docs.select("doc_id", "text"), ["text"], "s", kind, compute, keep=False).select("doc_id", "s.*")
 
 
 def _prefix(found: np.ndarray, popular: np.ndarray, order: int) -> np.ndarray:
@@ -296,7 +296,7 @@ def verify(docs: DataFrame, pairs: DataFrame, popular: np.ndarray) -> DataFrame:
         return pa.array([link(x.values.to_numpy(), y.values.to_numpy()) for x, y in zip(a, b)], pa.bool_())
 
     both = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
-    return append_column(both, ["set_a", "set_b"], "linked", T.BooleanType(), test).where("linked").select("a", "b")
+    return append_column(both, ["set_a", "set_b"], "linked", T.BooleanType(), test, keep=False).where("linked").select("a", "b")
 
 
 def near_groups(docs: DataFrame) -> DataFrame:

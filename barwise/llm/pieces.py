@@ -158,13 +158,13 @@ def _encode_giants(giants: DataFrame, model: bytes, chunk: int) -> DataFrame:
     id_type = giants.schema["doc_id"].dataType.simpleString()
     kind = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string()}[id_type]
     chunks = giants.mapInArrow(cut, f"doc_id {id_type}, text_hash long, k long, size long, last boolean, part string")
-    moves = append_column(chunks, ["part", "size", "last"], "matrix", T.BinaryType(), matrix).drop("part", "size", "last")
+    moves = append_column(chunks, ["part", "size", "last"], "matrix", T.BinaryType(), matrix, keep=False)
     states = moves.groupBy(KEY).applyInPandas(scan, f"doc_id {id_type}, text_hash long, k long, entry long, leave long")
     known = chunks.join(states.where("entry >= 0"), [*KEY, "k"])
-    coded = append_column(known, ["part", "size", "entry", "leave"], "ids", IDS, encode)
+    coded = append_column(known, ["part", "size", "entry", "leave"], "ids", IDS, encode, keep=False)
     joined = coded.groupBy(KEY).agg(F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("k", "ids"))), lambda x: x.ids)).alias("ids"))
     uncut = giants.join(states.where("entry < 0 AND k = 0"), KEY, "left_semi")
-    return joined.unionByName(append_column(uncut, ["text"], "ids", IDS, lambda t: _encode_whole(model, t)).drop("text"))
+    return joined.unionByName(append_column(uncut, ["text"], "ids", IDS, lambda t: _encode_whole(model, t), keep=False))
 
 
 def encode(docs: DataFrame, model: bytes, chunk: int = CHUNK) -> DataFrame:
@@ -175,7 +175,7 @@ def encode(docs: DataFrame, model: bytes, chunk: int = CHUNK) -> DataFrame:
     """
     texts = docs.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"), F.coalesce("text", F.lit("")).alias("text"))
     short = texts.where(F.length("text") <= chunk)
-    short = append_column(short, ["text"], "ids", IDS, lambda t: _encode_whole(model, t)).drop("text")
+    short = append_column(short, ["text"], "ids", IDS, lambda t: _encode_whole(model, t), keep=False)
     giants = texts.where(F.length("text") > chunk).dropDuplicates(KEY)
     return short.unionByName(_encode_giants(giants, model, chunk))
 

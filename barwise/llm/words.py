@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 BLOCK = 1 << 20
+PART = 8 << 20
 
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -158,15 +159,21 @@ def fresh_name(taken: list[str], name: str) -> str:
     return name
 
 
-def append_column(df: DataFrame, inputs: list[str], name: str, kind: T.DataType,
-                  compute: Callable[..., pa.Array]) -> DataFrame:
-    """``df`` with one more column, computed batch by batch from the Arrow arrays of ``inputs``."""
+def append_column(df: DataFrame, inputs: list[str], name: str, kind: T.DataType, compute: Callable[..., pa.Array],
+                  keep: bool = True) -> DataFrame:
+    """``df`` with one more column, computed from the Arrow arrays of ``inputs``, at most a few MB at a time.
+
+    Without ``keep`` the input columns do not come back.
+    """
     at = [df.columns.index(c) for c in inputs]
-    schema = T.StructType([*df.schema.fields, T.StructField(name, kind)])
+    stay = [i for i in range(len(df.columns)) if keep or i not in at]
+    schema = T.StructType([*(df.schema.fields[i] for i in stay), T.StructField(name, kind)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = [*batch.columns, compute(*(batch.column(i) for i in at))]
-            yield pa.RecordBatch.from_arrays(columns, names=schema.fieldNames())
+            step = max(1, len(batch) * PART // max(batch.nbytes, 1))
+            for part in (batch.slice(k, step) for k in range(0, len(batch), step)):
+                columns = [*(part.column(i) for i in stay), compute(*(part.column(i) for i in at))]
+                yield pa.RecordBatch.from_arrays(columns, names=schema.fieldNames())
 
     return df.mapInArrow(run, schema)
