@@ -27,7 +27,10 @@ def _c(col: Column | str) -> Column:
 
 
 def whole_second(ts: Column | str) -> Column:
-    return F.date_trunc("second", _c(ts))
+    """``ts`` without its fraction of a second, as ``timestamp_ntz`` at every step."""
+    t = _c(ts).cast("timestamp_ntz")
+    fraction = F.extract(F.lit("SECOND"), t) % 1
+    return t - F.make_dt_interval(secs=fraction)
 
 
 def time_of_day(ts: Column | str) -> Column:
@@ -62,12 +65,15 @@ def seconds_since_open(ts: Column | str) -> Column:
 def at_time_of_day(day: Column | str, seconds: Column | int) -> Column:
     """The ``timestamp_ntz`` at ``seconds`` after midnight of date ``day``."""
     secs = F.lit(seconds) if isinstance(seconds, int) else seconds
-    return F.timestamp_add("SECOND", secs, _c(day).cast("timestamp_ntz"))
+    return _c(day).cast("timestamp_ntz") + F.make_dt_interval(secs=secs)
 
 
 def micros_since_epoch(ts: Column | str) -> Column:
     """Wall-clock microseconds since 1970-01-01 00:00:00, independent of the session zone."""
-    return F.timestamp_diff("MICROSECOND", ntz(EPOCH), _c(ts))
+    since = _c(ts).cast("timestamp_ntz") - ntz(EPOCH)
+    part = lambda unit: F.extract(F.lit(unit), since).cast("long")
+    seconds = (part("DAY") * 24 + part("HOUR")) * 3600 + part("MINUTE") * 60
+    return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), since) * 1_000_000).cast("long")
 
 
 _KEY_STEP = "20000000000000000000"  # more than the span of a long, so ids never overlap
@@ -92,4 +98,5 @@ def event_time(ts: Column | str) -> Column:
 
 def wall_clock(event: Column | str) -> Column:
     """Back from :func:`event_time` to a wall-clock ``timestamp_ntz``."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(_c(event)), ntz(EPOCH))
+    micros = F.unix_micros(_c(event))
+    return ntz(EPOCH) + F.make_dt_interval(secs=(micros.cast("decimal(24,6)") / 1_000_000).cast("decimal(18,6)"))

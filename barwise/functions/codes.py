@@ -32,4 +32,10 @@ def direction_of_code(code: Column | str) -> Column:
 def clean_symbol(symbol: Column | str) -> Column:
     """Contract code trimmed of surrounding white space and upper-cased."""
     s = F.col(symbol) if isinstance(symbol, str) else symbol
-    return F.upper(F.trim(s))
+    return F.upper(trimmed(s))
+
+
+def trimmed(text: Column | str) -> Column:
+    """``text`` without spaces, tabs and line breaks around it."""
+    t = F.col(text) if isinstance(text, str) else text
+    return F.trim(t, F.lit(" \t\n\r\v\f"))

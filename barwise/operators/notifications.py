@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwise.functions import clock
+from barwise.functions.codes import trimmed
 
 
 def pending(ledger: DataFrame, queue: DataFrame) -> DataFrame:
@@ -27,7 +28,7 @@ def pending(ledger: DataFrame, queue: DataFrame) -> DataFrame:
 
 def confirmed_orders(receipts: DataFrame) -> DataFrame:
     """Order ids with at least one receipt whose status, trimmed and upper-cased, is OK."""
-    return receipts.where(F.upper(F.trim(F.col("status"))) == "OK").select("order_id").distinct()
+    return receipts.where(F.upper(trimmed("status")) == "OK").select("order_id").distinct()
 
 
 def acknowledge(queue: DataFrame, receipts: DataFrame, now: dt.datetime) -> DataFrame:

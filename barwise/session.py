@@ -15,19 +15,21 @@ from pyspark.sql import SparkSession
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
-def build_session(app: str = "barwise", master: str | None = None, shuffle_partitions: int = 8,
+def build_session(app: str = "barwise", master: str | None = None, shuffle_partitions: int | None = None,
                   driver_memory: str = "8g") -> SparkSession:
     """A session configured for the library: UTC clock, adaptive execution, no web UI.
 
     ``driver_memory`` only takes effect when this call starts the JVM (local mode).
+    Without ``shuffle_partitions`` the cluster's own setting stays.
     """
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)
     builder = builder.config("spark.driver.memory", driver_memory)
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return (
-        builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-        .config("spark.sql.session.timeZone", "UTC")
+        builder.config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
