@@ -219,16 +219,17 @@ def merge_daily(history: DataFrame, from_ticks: DataFrame) -> DataFrame:
 
 
 def scan(store: DataFrame, symbols, start, end, interval: int, session: int | None) -> DataFrame:
-    """Bars of chosen contracts (``None``: every contract in ``store``), inclusive date
-    range, one interval and optionally one session."""
+    """Bars of chosen contracts (``None``: every contract in ``store``), an inclusive date
+    range (``None``: no bound), one interval and optionally one session."""
     if interval != C.DAILY_INTERVAL:
         check_interval(interval)
-    lo = F.lit(start).cast("date").cast("timestamp_ntz")
-    hi = F.date_add(F.lit(end).cast("date"), 1).cast("timestamp_ntz")
     cond = F.col("interval_min") == F.lit(interval)
     if symbols is not None:
         cond = cond & F.col("symbol").isin([s.strip().upper() for s in symbols])
-    cond = cond & (F.col("ts") >= lo) & (F.col("ts") < hi)
+    if start is not None:
+        cond = cond & (F.col("ts") >= F.lit(start).cast("date").cast("timestamp_ntz"))
+    if end is not None:
+        cond = cond & (F.col("ts") < F.date_add(F.lit(end).cast("date"), 1).cast("timestamp_ntz"))
     if session is not None:
         cond = cond & (F.col("session") == F.lit(session))
     return store.where(cond).select(*BAR_COLUMNS)

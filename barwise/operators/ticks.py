@@ -1,8 +1,8 @@
 """Tick validation, de-duplication and quality counts.
 
-Copies of a print share a ``tick_id``. De-duplication is a ``groupBy(tick_id)``
-with ``min_by``, which Spark combines map-side, so even a tick id with a huge
-number of copies never lands whole in one task.
+Copies of a print share tick id, symbol and time. De-duplication is one ``groupBy`` with
+``min_by``, which Spark combines map-side, so even a print with a huge number of copies never
+lands whole in one task.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from barwise.functions import clock
 from barwise.functions.codes import clean_symbol
-from barwise.functions.hints import MAX_BROADCAST_ROWS
 
 TICK_COLUMNS = ["tick_id", "symbol", "ts", "price", "volume", "recv_ts"]
 
@@ -28,46 +27,24 @@ def invalid_reason(price: str = "price", volume: str = "volume"):
     )
 
 
-def symbol_codes(ticks: DataFrame) -> DataFrame:
-    """Distinct normalised symbols with their 64-bit hash codes (one row per contract)."""
-    return ticks.select(clean_symbol("symbol").alias("symbol")).distinct().withColumn("_sym", F.xxhash64("symbol"))
+def _first_copy(ticks: DataFrame, *extra) -> DataFrame:
+    """Per tick_id and normalised symbol and time, the price and volume of the copy received first.
 
-
-def _first_copy(ticks: DataFrame, *extra) -> tuple[DataFrame, DataFrame | None]:
-    """Per tick_id, the fields of the copy received first, and the symbol dictionary.
-
-    Every buffer is fixed-width (the symbol travels as its hash code), so this is a
-    hash aggregation combined map-side; the symbol comes back from the dictionary,
-    broadcast when small. If two symbols shared a code the exact struct aggregate is
-    used instead, and no dictionary is returned.
+    Copies of a print agree on symbol and time, so those are keys and every buffer stays
+    fixed-width: one hash aggregation, combined map-side.
     """
-    codes = symbol_codes(ticks)
-    stats = codes.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("_sym").alias("k")).first()
-    if stats["k"] != stats["n"]:
-        first = ticks.groupBy("tick_id").agg(
-            F.min_by(F.struct(clean_symbol("symbol").alias("symbol"), "ts", "price", "volume"), F.col("recv_ts")).alias("r"),
-            F.min("recv_ts").alias("recv_ts"), *extra,
-        )
-        return first.select("tick_id", "r.symbol", "r.ts", "r.price", "r.volume", "recv_ts", *[e for e in first.columns if e not in ("tick_id", "r", "recv_ts")]), None
-    coded = ticks.withColumn("_sym", F.xxhash64(clean_symbol("symbol")))
     arrival = F.col("recv_ts")
-    first = coded.groupBy("tick_id").agg(
-        F.min_by("_sym", arrival).alias("_sym"),
-        F.min_by("ts", arrival).alias("ts"),
+    return ticks.groupBy("tick_id", clean_symbol("symbol").alias("symbol"), "ts").agg(
         F.min_by("price", arrival).alias("price"),
         F.min_by("volume", arrival).alias("volume"),
         F.min("recv_ts").alias("recv_ts"),
         *extra,
     )
-    return first, (F.broadcast(codes) if stats["n"] <= MAX_BROADCAST_ROWS else codes)
 
 
 def first_prints(ticks: DataFrame) -> DataFrame:
-    """One row per tick_id: the copy received first, symbol normalised, with its reason."""
-    first, codes = _first_copy(ticks)
-    if codes is not None:
-        first = first.join(codes, "_sym")
-    return first.select(*TICK_COLUMNS).withColumn("reason", invalid_reason())
+    """One row per print: the copy received first, symbol normalised, with its reason."""
+    return _first_copy(ticks).select(*TICK_COLUMNS).withColumn("reason", invalid_reason())
 
 
 def split_valid(prints: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -109,9 +86,7 @@ def quality_report(ticks: DataFrame, late_seconds: int = 60) -> DataFrame:
     Two aggregation passes, both combined map-side: the first collapses copies
     per tick id, the second counts per (symbol, trading_date).
     """
-    per_tick, codes = _first_copy(ticks, F.count(F.lit(1)).alias("copies"))
-    if codes is not None:
-        per_tick = per_tick.join(codes, "_sym")
+    per_tick = _first_copy(ticks, F.count(F.lit(1)).alias("copies"))
     per_tick = per_tick.withColumnRenamed("recv_ts", "first_recv")
     t = clock.whole_second("ts")
     flagged = per_tick.select(
@@ -121,7 +96,7 @@ def quality_report(ticks: DataFrame, late_seconds: int = 60) -> DataFrame:
         F.col("price").isNull().alias("null_price"),
         (F.col("price").isNotNull() & (F.col("price") <= 0)).alias("bad_price"),
         (F.col("volume").isNull() | (F.col("volume") < 1)).alias("bad_volume"),
-        (F.timestamp_diff("MICROSECOND", F.col("ts"), F.col("first_recv")) > F.lit(late_seconds * 1_000_000)).alias(
+        (clock.micros_since_epoch("first_recv") - clock.micros_since_epoch("ts") > F.lit(late_seconds * 1_000_000)).alias(
             "late"
         ),
         clock.session_of(t).isNull().alias("outside"),

@@ -137,17 +137,6 @@ def test_ingest_job_writes_clean_and_quarantine_once(spark, sf0001, scratch):
     assert again.count() == clean.count()
 
 
-def test_symbol_code_collision_falls_back_to_exact_aggregate(spark, sf0001, monkeypatch):
-    fast = ticks.first_prints(tables.ticks(spark, sf0001))
-    report_fast = ticks.quality_report(tables.ticks(spark, sf0001))
-    original = ticks.symbol_codes
-    monkeypatch.setattr(ticks, "symbol_codes", lambda df: original(df).withColumn("_sym", F.lit(7).cast("long")))
-    exact = ticks.first_prints(tables.ticks(spark, sf0001))
-    report_exact = ticks.quality_report(tables.ticks(spark, sf0001))
-    assert fast.exceptAll(exact).count() == 0 and exact.exceptAll(fast).count() == 0
-    assert report_fast.exceptAll(report_exact).count() == 0 and report_exact.exceptAll(report_fast).count() == 0
-
-
 def test_bar_store_scan_prunes_and_pushes_down(spark, sf0001, scratch):
     import pytest
 
