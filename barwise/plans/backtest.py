@@ -188,11 +188,16 @@ def _ledger_copy(spark: SparkSession, base_dir: str, out: str) -> str:
 
 
 def append_orders(spark: SparkSession, base_dir: str, run_ts: dt.datetime = inputs.DEFAULT_NOW,
-                  profile: C.Profile = C.DEFAULT_PROFILE, strategy_name: str = inputs.DEFAULT_STRATEGY) -> DataFrame:
-    """Record the backtest's new orders in the ledger once; returns the appended rows."""
+                  profile: C.Profile = C.DEFAULT_PROFILE, strategy_name: str = inputs.DEFAULT_STRATEGY,
+                  ledger_path: str | None = None) -> DataFrame:
+    """Record the backtest's new orders in the ledger once; returns the appended rows.
+
+    ``ledger_path`` names a lasting ledger table, on which a rerun appends nothing; without it
+    the job works on a copy of the recorded ledger.
+    """
     bt = Backtest(spark, base_dir, "append_orders", profile, C.SHORT, strategy_name)
     candidates = sinks.write_and_read(bt.orders(bt.changes()), f"{bt.out}/candidates")
-    path = _ledger_copy(spark, base_dir, bt.out)
+    path = ledger_path or _ledger_copy(spark, base_dir, bt.out)
     return L.append_orders(spark, candidates, path, run_ts, f"{bt.out}/appended")
 
 
@@ -229,12 +234,14 @@ def order_reconciliation(spark: SparkSession, base_dir: str, profile: C.Profile
     return both.select(*key, status.alias("status"), "ledger_order_id", "ledger_price", "backtest_price")
 
 
-def bar_trace(spark: SparkSession, base_dir: str, profile: C.Profile = C.DEFAULT_PROFILE) -> DataFrame:
-    """One readable line per bar, appended to the trace table."""
+def bar_trace(spark: SparkSession, base_dir: str, profile: C.Profile = C.DEFAULT_PROFILE,
+              trace_path: str | None = None) -> DataFrame:
+    """One readable line per bar, appended to the trace table (``trace_path``: a lasting one)."""
     bt = Backtest(spark, base_dir, "bar_trace", profile)
     lines = logs.trace_lines(bt.features())
-    sinks.append(lines, f"{bt.out}/trace")
-    return sinks.read(spark, f"{bt.out}/trace", schemas.TRACE)
+    path = trace_path or f"{bt.out}/trace"
+    sinks.append(lines, path)
+    return sinks.read(spark, path, schemas.TRACE)
 
 
 def trade_excursions(spark: SparkSession, base_dir: str, profile: C.Profile = C.DEFAULT_PROFILE,

@@ -55,7 +55,13 @@ def first_code(rules: Sequence[tuple[Column, int]]) -> Column:
 
 def apply_rule_set(features: DataFrame, entry_rules: Sequence[tuple[Column, int]], exit_rules: Sequence[tuple[Column, int]],
                    direction: int, size, keys: Sequence[str] = ("symbol",)) -> DataFrame:
-    """Position changes driven by user rules; earlier exit rules take priority."""
+    """Position changes driven by user rules; earlier exit rules take priority.
+
+    Entry codes must be those of ``direction``: 10000 to 10009 long, 10010 and above short.
+    """
+    for _, code in entry_rules:
+        if code < C.LONG_OPEN_CODE or (C.SHORT if code >= C.SHORT_OPEN_CODE else C.LONG) != direction:
+            raise ValueError(f"code {code} does not open a position of direction {direction}")
     rows = features.withColumn("_entry_code", first_code(entry_rules)).withColumn("_exit_code", first_code(exit_rules))
     rows = rows.withColumn("entry", F.col("_entry_code").isNotNull()).withColumn("exit", F.col("_exit_code").isNotNull())
     tracked = signals.track_position(rows, list(keys), "entry", "exit")

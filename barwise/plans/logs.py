@@ -36,12 +36,15 @@ def log_event(spark: SparkSession, path: str, strategy_name: str, event: str, no
 
 
 def run_log(spark: SparkSession, base_dir: str, now: dt.datetime = dt.datetime(2026, 3, 27, 14, 0, 0),
-            service: str = C.RUN_LOG_SERVICE) -> DataFrame:
-    """Start and finish rows for every strategy of the parameter grid, appended to the log."""
-    out = run_dir(spark, "run_log")
+            service: str = C.RUN_LOG_SERVICE, log_path: str | None = None) -> DataFrame:
+    """Start and finish rows for every strategy of the parameter grid, appended to the log.
+
+    ``log_path`` names a lasting log table; without it the log is the run's own.
+    """
+    path = log_path or f"{run_dir(spark, 'run_log')}/run_log"
     names = tables.param_sets(spark, base_dir).select("strategy").distinct()
-    sinks.append(log_rows(names, now, service), f"{out}/run_log")
-    return sinks.read(spark, f"{out}/run_log", schemas.RUN_LOG)
+    sinks.append(log_rows(names, now, service), path)
+    return sinks.read(spark, path, schemas.RUN_LOG)
 
 
 def _two(col: str) -> Column:

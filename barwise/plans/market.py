@@ -9,7 +9,6 @@ from pyspark.sql.types import StringType, StructField, StructType
 from barwise import constants as C
 from barwise import schemas
 from barwise.functions import clock
-from barwise.functions.codes import clean_symbol
 from barwise.operators import align, bars as B, calendar, indicators, ticks as T
 from barwise.plans import inputs
 from barwise.session import run_dir
@@ -100,20 +99,23 @@ def daily_series_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     return inputs.daily_series(spark, base_dir)
 
 
-def scan_bars(spark: SparkSession, base_dir: str, symbols=None, start="2026-01-01", end="2026-03-31",
-              interval: int = 5, session: int | None = C.MORNING) -> DataFrame:
+def scan_bars(spark: SparkSession, base_dir: str, symbols=None, start=None, end=None,
+              interval: int = 5, session: int | None = C.MORNING, store: str | None = None) -> DataFrame:
     """Bars of chosen contracts from the bar store (tick bars plus downloaded history).
 
-    Without ``symbols`` every contract of the instrument master is chosen.
+    Without ``symbols`` every contract is chosen, and without dates every day. ``store`` is a
+    folder that :func:`build_store` has filled; without it the store is built for this scan.
     """
-    out = run_dir(spark, "scan_bars")
-    tick_bar_build(spark, base_dir, f"{out}/build")
-    quote_history_load(spark, base_dir, f"{out}/history")
-    bars = scan_store(spark, f"{out}/build/bars", f"{out}/history/daily_history", symbols, start, end, interval, session)
-    if symbols is None:
-        master = tables.instruments(spark, base_dir).select(clean_symbol("symbol").alias("symbol")).distinct()
-        bars = bars.join(F.broadcast(master), "symbol", "left_semi")
-    return bars
+    if store is None:
+        store = run_dir(spark, "scan_bars")
+        build_store(spark, base_dir, store)
+    return scan_store(spark, f"{store}/build/bars", f"{store}/history/daily_history", symbols, start, end, interval, session)
+
+
+def build_store(spark: SparkSession, base_dir: str, store: str) -> None:
+    """Write the bar table and the downloaded history that scans read."""
+    tick_bar_build(spark, base_dir, f"{store}/build")
+    quote_history_load(spark, base_dir, f"{store}/history")
 
 
 def scan_store(spark: SparkSession, bars_path: str, history_path: str, symbols, start, end, interval: int,
@@ -134,18 +136,24 @@ def settlement_calendar(spark: SparkSession, base_dir: str, first_month="2025-01
     return sinks.write_and_read(cal, f"{out}/settlement_calendar")
 
 
+def _written_minutes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Labelled 1-minute bars, written once so that what follows does not read the ticks again."""
+    one = B.labelled_minutes(inputs.valid_ticks(spark, base_dir))
+    return sinks.write_and_read(one, f"{run_dir(spark, 'minutes')}/minutes")
+
+
 def with_settlement(spark: SparkSession, base_dir: str, minutes: int = 5, session: int | None = C.MORNING) -> DataFrame:
-    bars = minute_bars(spark, base_dir, minutes, session)
+    bars = B.roll_up(_written_minutes(spark, base_dir), minutes, session)
     cal = calendar.calendar_for(spark, tables.holidays(spark, base_dir), bars)
     flagged = calendar.flag_settlement(bars.withColumn("_td", clock.trading_date("ts")), cal, "_td")
     return flagged.select("symbol", "ts", "is_settlement")
 
 
 def _intraday_and_daily(spark: SparkSession, base_dir: str, minutes: int, session: int | None):
-    valid = inputs.valid_ticks(spark, base_dir)
-    bars = B.minute_bars(valid, minutes, session)
-    daily = inputs.morning_daily(inputs.daily_series(spark, base_dir, valid))
-    return bars, daily
+    one = _written_minutes(spark, base_dir)
+    history = B.load_quote_history(tables.daily_quotes(spark, base_dir))
+    daily = inputs.morning_daily(B.merge_daily(history, B.daily_from_minutes(one)))
+    return B.roll_up(one, minutes, session), daily
 
 
 def same_day(spark: SparkSession, base_dir: str, minutes: int = 5, session: int | None = C.MORNING) -> DataFrame:

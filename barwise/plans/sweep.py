@@ -49,14 +49,15 @@ def sweep_results(spark: SparkSession, base_dir: str, date_from=None, date_to=No
     # Window frames must be literals: the grid's lookback values become one frame each.
     lookbacks = [r.lookback for r in grid.select("lookback").distinct().collect()]
     series = bars.join(grid, "_mode").drop("_mode")
-    days = series.select(clock.trading_date("ts").alias("d"))
+    modes = grid.select("_mode").distinct()
+    days = bars.join(modes, "_mode", "left_semi").select(clock.trading_date("ts").alias("d"))
     lo = F.lit(date_from).cast("date") if date_from is not None else days.agg(F.min("d")).scalar()
     hi = F.lit(date_to).cast("date") if date_to is not None else days.agg(F.max("d")).scalar()
     changes = strategy.run(series, daily, cal, None, C.SHORT, keys=KEYS, date_from=lo, date_to=hi,
                            lookbacks=lookbacks, days_from=bars)
     changes = sinks.write_and_read(changes.select(*KEYS, "ts", "close", "action", "code", "size", "position"), f"{out}/changes")
     trades = strategy.trades(changes, C.SHORT, KEYS)
-    in_range = series.where(clock.trading_date("ts").between(lo, hi)).select(*KEYS)
+    in_range = bars.where(clock.trading_date("ts").between(lo, hi)).select("_mode", "symbol").distinct().join(grid, "_mode").select(*KEYS)
     summary = perf.summarize_over(in_range, trades, KEYS)
     result = summary.select("param_id", "symbol", lo.alias("date_from"), hi.alias("date_to"), *perf.METRICS)
     return sinks.write_and_read(result.select(*SWEEP_COLUMNS), f"{out}/sweep_results")
@@ -86,13 +87,14 @@ def optimise_log_rows(results: DataFrame, grid: DataFrame) -> DataFrame:
     )
 
 
-def write_sweep(spark: SparkSession, base_dir: str, date_from=None, date_to=None) -> DataFrame:
-    """The sweep exported per parameter set and appended to the optimisation log."""
+def write_sweep(spark: SparkSession, base_dir: str, date_from=None, date_to=None, log_path: str | None = None) -> DataFrame:
+    """The sweep exported per parameter set and appended to the optimisation log (``log_path``: a lasting one)."""
     out = run_dir(spark, "write_sweep")
     results = sweep_results(spark, base_dir, date_from, date_to, out)
     rows = optimise_log_rows(results, tables.param_sets(spark, base_dir))
-    sinks.append(rows, f"{out}/optimise_log")
-    return sinks.read(spark, f"{out}/optimise_log", rows.schema)
+    path = log_path or f"{out}/optimise_log"
+    sinks.append(rows, path)
+    return sinks.read(spark, path, rows.schema)
 
 
 def best_params(spark: SparkSession, base_dir: str, date_from=None, date_to=None) -> DataFrame:
