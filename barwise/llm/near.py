@@ -60,10 +60,10 @@ def popular_slots(texts: DataFrame) -> np.ndarray:
     slots = 1 << SKETCH_BITS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(slots, np.int64)
+        counts = np.zeros(slots, np.uint32)
         for batch in batches:
             for _, found, _ in _sets(batch.column(0)):
-                counts += np.bincount((found >> np.uint64(64 - SKETCH_BITS)).astype(np.int64), minlength=slots)
+                np.add.at(counts, (found >> np.uint64(64 - SKETCH_BITS)).astype(np.int64), np.uint32(1))
         parts = [c.astype(np.uint16).tobytes() for c in np.split(np.minimum(counts, 65535), slots // SLICE)] if counts.any() else []
         yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int32()), pa.array(parts, pa.binary())], names=["slice", "counts"])
 

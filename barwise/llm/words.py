@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 BLOCK = 1 << 20
-PART = 8 << 20
+PART = 4 << 20
 
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -62,7 +62,7 @@ def flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def slices(offsets: np.ndarray, most: int = 4 * BLOCK) -> Iterator[tuple[int, int]]:
+def slices(offsets: np.ndarray, most: int = BLOCK) -> Iterator[tuple[int, int]]:
     """Row ranges of at most ``most`` bytes each, or one longer row."""
     row, n = 0, len(offsets) - 1
     while row < n:
