@@ -82,9 +82,10 @@ def learn(x: np.ndarray, quality: np.ndarray, names: list[str], max_rules: int =
             rule = (*rule, condition)
             grow &= condition.holds(x, names)
 
-        def worth(candidate: Rule) -> float:
-            got = covers(candidate, x, names) & left & held
-            return (2 * (bad & got).sum() - got.sum()) / max(got.sum(), 1)
+        def worth(candidate: Rule) -> tuple[float, float]:
+            """On the rows kept for pruning, then on all, so that a tie keeps what spares good documents."""
+            rows = (covers(candidate, x, names) & left & part for part in (held, True))
+            return tuple((2 * (bad & got).sum() - got.sum()) / max(got.sum(), 1) for got in rows)
 
         while len(rule) > 1 and worth(rule[:-1]) >= worth(rule):
             rule = rule[:-1]
