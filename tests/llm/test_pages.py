@@ -19,9 +19,11 @@ words, and a <b>bold</b> one.<br>Next line.</p><script>var a = "<p>no</p>";</scr
 <form>Mail: <input></form><footer>(c) nobody</footer></body></html>"""
 
 
+ARTICLE = "\n".join(["Title & more", "First paragraph, with words, and a bold one. Next line.", "Short", "one", "two", "a b"])
+
+
 def test_article_without_its_surroundings():
-    assert html.main_text(PAGE).split("\n") == [
-        "Title & more", "First paragraph, with words, and a bold one. Next line.", "Short", "one", "two", "a b"]
+    assert html.main_text(PAGE) == ARTICLE
 
 
 @pytest.mark.parametrize("page,text", [
@@ -40,7 +42,8 @@ def test_extract_keeps_rows_and_clashing_columns(spark):
     pages = spark.createDataFrame([(1, PAGE, "own"), (1, PAGE, "own"), (2, None, None)], "page_id long, html string, text string")
     found, name = html.extract(pages)
     assert found.columns == ["page_id", "html", "text", name]
-    assert [(r.page_id, r.text, len(r[name])) for r in found.orderBy("page_id").collect()] == [(1, "own", 93), (1, "own", 93), (2, None, 0)]
+    assert [(r.page_id, r.text, r[name]) for r in found.orderBy("page_id").collect()] == [
+        (1, "own", ARTICLE), (1, "own", ARTICLE), (2, None, "")]
     assert html.extract(pages.limit(0))[0].count() == 0
 
 
