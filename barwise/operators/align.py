@@ -17,6 +17,24 @@ from barwise.functions import clock
 COMPLETED, STAMPED = "completed", "stamped"
 
 
+def attach_feeds(bars: DataFrame, feeds: dict[str, DataFrame]) -> DataFrame:
+    """``bars`` (symbol, ts, close) with, per feed, a struct column (label, close) of its latest completed bar.
+
+    Each feed has symbol, ``done`` (when its bar is complete), label and close. A bar sees what is
+    complete at or before its own ts, however old; null if nothing is. Bars and feeds are put
+    in one time order per contract, so any number of feeds costs one shuffle.
+    """
+    events = bars.select("symbol", F.col("ts").alias("done"), F.col("ts").alias("label"), "close", F.lit(None).cast("string").alias("_feed"))
+    for name, feed in feeds.items():
+        events = events.unionByName(feed.select("symbol", "done", "label", "close", F.lit(name).alias("_feed")))
+    w = Window.partitionBy("symbol").orderBy("done", F.col("_feed").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, 0)
+    latest = [
+        F.last(F.when(F.col("_feed") == name, F.struct("label", "close")), ignorenulls=True).over(w).alias(name) for name in feeds
+    ]
+    seen = events.select("symbol", F.col("label").alias("ts"), "close", "_feed", *latest)
+    return seen.where(F.col("_feed").isNull()).drop("_feed")
+
+
 def daily_by_date(bars: DataFrame, daily: DataFrame, fields: list[str]) -> DataFrame:
     """Per (symbol, date) of the intraday bars: ``same`` (that date's daily bar) and ``prev``."""
     days = bars.select("symbol", F.to_date("ts").alias("date")).distinct()

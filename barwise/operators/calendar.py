@@ -5,6 +5,8 @@ The calendar has one row per month, so it is always broadcast.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,12 +45,37 @@ def settlement_calendar(spark: SparkSession, holidays: DataFrame, first_month="2
     return open_days.groupBy("month").agg(F.min("day").alias("settlement_date"))
 
 
+def months_of(bars: DataFrame, ts: str = "ts") -> tuple[Column, Column]:
+    """First and last month of the bars' trading dates."""
+    span = bars.select(clock.trading_date(ts).alias("d"))
+    return F.trunc(span.agg(F.min("d")).scalar(), "month"), F.trunc(span.agg(F.max("d")).scalar(), "month")
+
+
 def calendar_for(spark: SparkSession, holidays: DataFrame, bars: DataFrame, ts: str = "ts") -> DataFrame:
     """Settlement calendar over the months the bars span."""
-    span = bars.select(clock.trading_date(ts).alias("d"))
-    first = span.agg(F.min("d")).scalar()
-    last = span.agg(F.max("d")).scalar()
-    return settlement_calendar(spark, holidays, F.trunc(first, "month"), F.trunc(last, "month"))
+    return settlement_calendar(spark, holidays, *months_of(bars, ts))
+
+
+def with_notices(calendar: DataFrame, notices: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
+    """The calendar with published dates in place of the rule's, and the ``source`` of each.
+
+    The latest notice for a month counts (of equal times the largest notice_id), among those
+    published by ``as_of`` if given. One without a date withdraws the earlier ones.
+    """
+    seen = notices if as_of is None else notices.where(F.col("published_at") <= clock.ntz(as_of))
+    latest = seen.groupBy(F.trunc("contract_month", "month").alias("month")).agg(
+        F.max_by("settlement_date", F.struct("published_at", "notice_id")).alias("_published")
+    )
+    source = F.when(F.col("_published").isNotNull(), F.lit("published")).otherwise(F.lit("rule"))
+    return calendar.join(latest, "month", "left").select(
+        "month", F.coalesce("_published", "settlement_date").alias("settlement_date"), source.alias("source")
+    )
+
+
+def on_settlement_dates(df: DataFrame, calendar: DataFrame, day: str = "trading_date", out: str = "is_settlement") -> DataFrame:
+    """``out`` is true when ``day`` is any month's settlement date, as a published one may lie outside its month."""
+    dates = F.broadcast(calendar.select(F.col("settlement_date").alias("_settle")).distinct())
+    return df.join(dates, F.col(day) == F.col("_settle"), "left").withColumn(out, F.col("_settle").isNotNull()).drop("_settle")
 
 
 def flag_settlement(df: DataFrame, calendar: DataFrame, day: str = "trading_date", out: str = "is_settlement") -> DataFrame:

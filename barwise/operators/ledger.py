@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from barwise import constants as C
 from barwise import schemas
 from barwise.functions import clock
-from barwise.functions.codes import direction_of_code, is_entry_code
+from barwise.functions.codes import clean_symbol, direction_of_code, is_entry_code
 from barwise.sources import sinks
 
 
@@ -79,6 +79,22 @@ def closed_trades(pairs: DataFrame) -> DataFrame:
     )
 
 
+def with_contract(rows: DataFrame, instruments: DataFrame) -> DataFrame:
+    """Adds ``contract``, the market symbol behind a ledger symbol, with its ``point_value`` and ``fee_per_trade``.
+
+    Of instruments that share an order symbol the smallest symbol counts. Without one the ledger
+    symbol is its own contract, with the default point value and fee.
+    """
+    known = instruments.groupBy(F.col("order_symbol").alias("_order_symbol")).agg(
+        F.min_by(F.struct("symbol", "point_value", "fee_per_trade"), "symbol").alias("_known"))
+    return rows.join(known, rows["symbol"] == known["_order_symbol"], "left").select(
+        *(rows[c] for c in rows.columns),
+        clean_symbol(F.coalesce("_known.symbol", rows["symbol"])).alias("contract"),
+        F.coalesce("_known.point_value", F.lit(C.DEFAULT_POINT_VALUE)).alias("point_value"),
+        F.coalesce("_known.fee_per_trade", F.lit(C.DEFAULT_FEE)).alias("fee_per_trade"),
+    )
+
+
 def open_positions(pairs: DataFrame) -> DataFrame:
     """The latest trade per (strategy, symbol) when it has no close."""
     last = pairs.groupBy("strategy", "symbol").agg(

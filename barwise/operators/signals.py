@@ -87,14 +87,12 @@ def order_symbols(changes: DataFrame, instruments: DataFrame) -> DataFrame:
     return joined.withColumn("order_symbol", F.coalesce("_order_symbol", "symbol")).drop("_ins_symbol", "_order_symbol")
 
 
-def order_side(direction: int, entering: Column) -> Column:
+def order_side(direction: int | Column, entering: Column) -> Column:
     """Sell to open a short and buy to close it; the reverse for a long."""
-    open_side = C.SELL if direction == C.SHORT else C.BUY
-    close_side = C.BUY if direction == C.SHORT else C.SELL
-    return F.when(entering, F.lit(open_side)).otherwise(F.lit(close_side)).cast("int")
+    return F.when(entering == (F.lit(direction) == C.LONG), F.lit(C.BUY)).otherwise(F.lit(C.SELL)).cast("int")
 
 
-def to_orders(changes: DataFrame, instruments: DataFrame, strategy, direction: int, extra: list[str] | None = None) -> DataFrame:
+def to_orders(changes: DataFrame, instruments: DataFrame, strategy, direction: int | Column, extra: list[str] | None = None) -> DataFrame:
     """One market IOC order per position change, priced at the bar close."""
     named = order_symbols(changes, instruments)
     return named.select(
@@ -112,7 +110,7 @@ def to_orders(changes: DataFrame, instruments: DataFrame, strategy, direction: i
     )
 
 
-def round_trips(changes: DataFrame, keys: list[str], direction: int) -> DataFrame:
+def round_trips(changes: DataFrame, keys: list[str], direction: int | Column) -> DataFrame:
     """Each entry with the exit that follows it; the close fields stay null while open.
 
     Position changes alternate entry, exit, entry, ..., so the exit is the next change.
@@ -120,7 +118,7 @@ def round_trips(changes: DataFrame, keys: list[str], direction: int) -> DataFram
     w = Window.partitionBy(*keys).orderBy("ts")
     nxt = F.lead(F.struct("ts", "close", "code"), 1).over(w)
     paired = changes.withColumn("_next", nxt).where(F.col("action") == "entry")
-    sign = -1.0 if direction == C.SHORT else 1.0
+    sign = F.when(F.lit(direction) == C.SHORT, F.lit(-1.0)).otherwise(F.lit(1.0))
     return paired.select(
         *keys,
         F.lit(direction).cast("int").alias("direction"),
@@ -131,5 +129,5 @@ def round_trips(changes: DataFrame, keys: list[str], direction: int) -> DataFram
         F.col("_next.ts").alias("close_ts"),
         F.col("_next.close").alias("close_price"),
         F.col("_next.code").alias("exit_code"),
-        (F.lit(sign) * (F.col("_next.close") - F.col("close")) * F.col("size")).alias("pnl"),
+        (sign * (F.col("_next.close") - F.col("close")) * F.col("size")).alias("pnl"),
     )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from barwise import constants as C
 from barwise import schemas
+from barwise.operators import bars, indicators
 from barwise.operators import ledger as L
 from barwise.operators import performance as perf
 from barwise.operators import signals
@@ -31,11 +32,12 @@ class Backtest:
     """One strategy run over one profile: inputs, features, position changes, orders, trades."""
 
     def __init__(self, spark: SparkSession, base_dir: str, job: str, profile: C.Profile = C.DEFAULT_PROFILE,
-                 direction: int = C.SHORT, strategy_name: str = inputs.DEFAULT_STRATEGY, out_dir: str | None = None):
+                 direction: int = C.SHORT, strategy_name: str = inputs.DEFAULT_STRATEGY, out_dir: str | None = None,
+                 bars_path: str | None = None):
         self.spark, self.base_dir, self.profile, self.direction = spark, base_dir, profile, direction
         self.strategy_name = strategy_name
         self.out = out_dir or run_dir(spark, job)
-        self.data = inputs.strategy_inputs(spark, base_dir, self.out, profile)
+        self.data = inputs.strategy_inputs(spark, base_dir, self.out, profile, bars_path)
 
     def features(self) -> DataFrame:
         d = self.data
@@ -59,18 +61,19 @@ class Backtest:
         return perf.instrument_costs(summary, self.data["instruments"], "symbol")
 
 
-def _full_run(spark, base_dir, job, profile, direction, strategy_name, now):
-    bt = Backtest(spark, base_dir, job, profile, direction, strategy_name)
-    logs.log_event(spark, f"{bt.out}/run_log", strategy_name, "start", now)
+def _full_run(spark, base_dir, job, profile, direction, strategy_name, now, bars_path=None):
+    out = run_dir(spark, job)
+    logs.log_event(spark, f"{out}/run_log", strategy_name, "start", now)
+    bt = Backtest(spark, base_dir, job, profile, direction, strategy_name, out, bars_path)
     changes = bt.changes()
     sinks.append(bt.orders(changes), f"{bt.out}/orders")
     trades = sinks.write_and_read(bt.trades(changes), f"{bt.out}/backtest_trades")
-    sinks.append(_history_rows(trades, strategy_name), f"{bt.out}/trades")
+    sinks.append(history_rows(trades, strategy_name), f"{bt.out}/trades")
     logs.log_event(spark, f"{bt.out}/run_log", strategy_name, "finish", now)
     return bt, trades
 
 
-def _history_rows(trades: DataFrame, strategy_name: str) -> DataFrame:
+def history_rows(trades: DataFrame, strategy_name: str) -> DataFrame:
     """Closed backtest trades in the trade-history layout."""
     closed = trades.where(F.col("close_ts").isNotNull())
     is_long = F.col("direction") == C.LONG
@@ -86,9 +89,13 @@ def _history_rows(trades: DataFrame, strategy_name: str) -> DataFrame:
 
 
 def short_crossover_backtest(spark: SparkSession, base_dir: str, profile: C.Profile = C.DEFAULT_PROFILE,
-                             strategy_name: str = inputs.DEFAULT_STRATEGY, now: dt.datetime = inputs.DEFAULT_NOW) -> DataFrame:
-    """Performance per contract of the short crossover strategy, in points and currency."""
-    bt, trades = _full_run(spark, base_dir, "short_crossover_backtest", profile, C.SHORT, strategy_name, now)
+                             strategy_name: str = inputs.DEFAULT_STRATEGY, now: dt.datetime = inputs.DEFAULT_NOW,
+                             bars_path: str | None = None) -> DataFrame:
+    """Performance per contract of the short crossover strategy, in points and currency.
+
+    ``bars_path`` names an existing bar table to run from instead of the ticks.
+    """
+    bt, trades = _full_run(spark, base_dir, "short_crossover_backtest", profile, C.SHORT, strategy_name, now, bars_path)
     return bt.performance(trades)
 
 
@@ -207,9 +214,10 @@ def live_order_recording(spark: SparkSession, base_dir: str, now: dt.datetime =
                          ledger_path: str | None = None, out_dir: str | None = None) -> DataFrame:
     """Execution-mode replay: gate every signal before the position moves, then record
     only orders whose key is new. Returns the appended rows; a rerun appends nothing."""
-    bt = Backtest(spark, base_dir, "live_order_recording", profile, C.SHORT, strategy_name, out_dir)
+    out = out_dir or run_dir(spark, "live_order_recording")
+    logs.log_event(spark, f"{out}/run_log", strategy_name, "start", now)
+    bt = Backtest(spark, base_dir, "live_order_recording", profile, C.SHORT, strategy_name, out)
     path = ledger_path or _ledger_copy(spark, base_dir, bt.out)
-    logs.log_event(spark, f"{bt.out}/run_log", strategy_name, "start", now)
     current = sinks.read(spark, path, schemas.ORDER_LEDGER)
     changes = bt.changes(strategy.Gate(current, mode, now))
     candidates = sinks.write_and_read(bt.orders(changes), f"{bt.out}/candidates")
@@ -257,9 +265,9 @@ def trade_excursions(spark: SparkSession, base_dir: str, profile: C.Profile = C.
     changes = bt.changes()
     trades = bt.trades(changes).where(F.col("close_ts").isNotNull())
     marks = changes.select("symbol", "ts", "action")
-    bars = bt.data["bars"].select("symbol", "ts", "high", "low").join(marks, ["symbol", "ts"], "left")
+    moves = bt.data["bars"].select("symbol", "ts", "high", "low").join(marks, ["symbol", "ts"], "left")
     before = Window.partitionBy("symbol").orderBy("ts").rowsBetween(Window.unboundedPreceding, -1)
-    tagged = bars.withColumn("_last", F.last("action", ignorenulls=True).over(before)).withColumn(
+    tagged = moves.withColumn("_last", F.last("action", ignorenulls=True).over(before)).withColumn(
         "_open_ts", F.last(F.when(F.col("action") == "entry", F.col("ts")), ignorenulls=True).over(before)
     )
     held = tagged.where(F.col("_last") == "entry").groupBy("symbol", F.col("_open_ts").alias("open_ts")).agg(
@@ -271,3 +279,53 @@ def trade_excursions(spark: SparkSession, base_dir: str, profile: C.Profile = C.
         ((F.col("_high") - F.col("open_price")) * F.col("size")).alias("max_adverse"),
         ((F.col("open_price") - F.col("_low")) * F.col("size")).alias("max_favorable"),
     )
+
+
+def daily_history_backtest(spark: SparkSession, base_dir: str, fast: int = 5, slow: int = 20, size: int = 1,
+                           strategy_name: str = "DailyCross", out_dir: str | None = None) -> DataFrame:
+    """Performance per contract of holding long after an up-cross and short after a down-cross,
+    on the downloaded morning bars alone. Each cross closes the trade before it; the last stays open."""
+    out = out_dir or run_dir(spark, "daily_history_backtest")
+    days = bars.load_quote_history(tables.daily_quotes(spark, base_dir)).where(F.col("session") == C.MORNING)
+    days = sinks.write_and_read(days.select("symbol", "ts", "close"), f"{out}/bars")
+    rows = indicators.with_row_number(days, ["symbol"], "_rn")
+    rows = indicators.ema(rows, ["symbol"], "close", fast, "fast", rn="_rn")
+    rows = indicators.ema(rows, ["symbol"], "close", slow, "slow", rn="_rn")
+    crosses = indicators.crossover(rows, ["symbol"], "fast", "slow", "cross").where("cross != 0")
+    up = F.col("cross") == 1
+    turns = crosses.select("symbol", "ts", "close", F.lit("entry").alias("action"), F.lit(size).alias("size"),
+                           F.when(up, F.lit(C.LONG)).otherwise(F.lit(C.SHORT)).alias("direction"),
+                           F.when(up, F.lit(C.LONG_OPEN_CODE)).otherwise(F.lit(C.SHORT_OPEN_CODE)).alias("code"))
+    trades = signals.round_trips(turns, ["symbol"], F.col("direction")).where(F.col("close_ts").isNotNull())
+    trades = sinks.write_and_read(trades.withColumn("exit_code", F.lit(C.DAY_CLOSE_EXIT)), f"{out}/backtest_trades")
+    sinks.append(history_rows(trades, strategy_name), f"{out}/trades")
+    return perf.instrument_costs(perf.summarize_over(days, trades, ["symbol"]), tables.instruments(spark, base_dir))
+
+
+def strategy_run_archive(spark: SparkSession, base_dir: str, log_path: str | None = None, trace_path: str | None = None,
+                         orders_path: str | None = None, trades_path: str | None = None,
+                         profile: C.Profile = C.DEFAULT_PROFILE, strategy_name: str = inputs.DEFAULT_STRATEGY,
+                         now: dt.datetime = inputs.DEFAULT_NOW) -> DataFrame:
+    """Run the short backtest once and add its log, trace, new orders and closed trades to lasting tables.
+
+    Returns the rows each table had and gained. Earlier rows stay as they are. A table without a
+    path is the run's own: orders then start from the recorded ledger, the others empty.
+    """
+    out = run_dir(spark, "strategy_run_archive")
+    targets = {
+        "run_log": (log_path or f"{out}/run_log", schemas.RUN_LOG),
+        "trace": (trace_path or f"{out}/trace", schemas.TRACE),
+        "orders": (orders_path or _ledger_copy(spark, base_dir, out), schemas.ORDER_LEDGER),
+        "trades": (trades_path or f"{out}/trades", schemas.TRADES),
+    }
+    before = {name: sinks.read(spark, path, schema).count() for name, (path, schema) in targets.items()}
+    logs.log_event(spark, targets["run_log"][0], strategy_name, "start", now)
+    bt = Backtest(spark, base_dir, "strategy_run_archive", profile, C.SHORT, strategy_name, f"{out}/run")
+    sinks.append(logs.trace_lines(bt.features()), targets["trace"][0])
+    changes = bt.changes()
+    candidates = sinks.write_and_read(bt.orders(changes), f"{out}/candidates")
+    L.append_orders(spark, candidates, targets["orders"][0], now, f"{out}/appended")
+    sinks.append(history_rows(bt.trades(changes), strategy_name), targets["trades"][0])
+    logs.log_event(spark, targets["run_log"][0], strategy_name, "finish", now)
+    added = [(name, before[name], sinks.read(spark, path, schema).count() - before[name]) for name, (path, schema) in targets.items()]
+    return spark.createDataFrame(added, "table_name string, rows_before long, rows_added long")

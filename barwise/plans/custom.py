@@ -8,6 +8,7 @@ their own codes, fed to the same position tracking as the built-in strategy.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -15,9 +16,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barwise import constants as C
-from barwise.operators import signals
+from barwise.operators import calendar, signals
+from barwise.operators import performance as perf
+from barwise.operators.rules import Rule, follow
 from barwise.plans import backtest as BT
-from barwise.plans import market, strategy
+from barwise.plans import inputs, logs, market, strategy
+from barwise.session import run_dir
+from barwise.sources import sinks, tables
+
+# Exit codes of the trend rules: a long closed by a down-cross, a short by an up-cross.
+LONG_REVERSED, SHORT_REVERSED = 91, 92
+# Short averages on 5-minute morning bars, which the trend rules are written for.
+TREND_PROFILE = C.Profile(fast_period=8, slow_period=20, lookback=8)
 
 
 def with_column_indicator(bars: DataFrame, name: str, build: Callable[[Window], Column], keys: Sequence[str] = ("symbol",),
@@ -86,3 +96,46 @@ def apply_rules(spark: SparkSession, base_dir: str, profile: C.Profile = C.DEFAU
         (same & (F.col("tod") >= C.hms("13:40:00")) & (F.col("net_cross") >= 0), C.DAY_CLOSE_EXIT),
     ]
     return apply_rule_set(feats, entry, exits, C.SHORT, profile.short_size)
+
+
+def trend_rules() -> list[Rule]:
+    """Trade with the net cross when the close lies on the same side of the daily average."""
+    close, average, net = F.round("close", 6), F.round("daily_sma", 6), F.col("net_cross")
+    return [
+        Rule(10001, (net == 1) & (close > average)),
+        Rule(10011, (net == -1) & (close < average)),
+        Rule(C.SETTLEMENT_EXIT, F.col("is_settlement") & (F.col("tod") >= C.hms("13:25:00"))),
+        Rule(LONG_REVERSED, net == -1, closes=C.LONG),
+        Rule(SHORT_REVERSED, net == 1, closes=C.SHORT),
+    ]
+
+
+def published_calendar(spark: SparkSession, base_dir: str, bars: DataFrame) -> DataFrame:
+    """Published settlement dates over the bars' months and one more on each side."""
+    first, last = calendar.months_of(bars)
+    rule = calendar.settlement_calendar(spark, tables.holidays(spark, base_dir), F.add_months(first, -1), F.add_months(last, 1))
+    return calendar.with_notices(rule, tables.settlement_notices(spark, base_dir))
+
+
+def rule_backtest(spark: SparkSession, base_dir: str, rules: list[Rule] | None = None, profile: C.Profile = TREND_PROFILE,
+                  bars_path: str | None = None, strategy_name: str = "TrendRules", now: dt.datetime = inputs.DEFAULT_NOW,
+                  out_dir: str | None = None) -> DataFrame:
+    """Performance of user rules per contract, opening code and exit code.
+
+    ``rules`` are read in order over the feature columns, on bars whose date has a daily bar.
+    Orders, closed trades and the run log are written under ``out_dir``. ``bars_path`` names an
+    existing bar table to run from instead of the ticks.
+    """
+    out = out_dir or run_dir(spark, "rule_backtest")
+    logs.log_event(spark, f"{out}/run_log", strategy_name, "start", now)
+    bt = BT.Backtest(spark, base_dir, "rule_backtest", profile, strategy_name=strategy_name, out_dir=out, bars_path=bars_path)
+    dates = sinks.write_and_read(published_calendar(spark, base_dir, bt.data["bars"]), f"{out}/published_calendar")
+    feats = calendar.on_settlement_dates(bt.features().drop("is_settlement"), dates)
+    changes = sinks.write_and_read(follow(feats.where("same_day"), rules or trend_rules()), f"{out}/changes")
+    side = F.col("direction")
+    sinks.append(signals.to_orders(changes, bt.data["instruments"], strategy_name, side), f"{out}/orders")
+    trades = signals.round_trips(changes, ["symbol"], side).where(F.col("close_ts").isNotNull())
+    trades = sinks.write_and_read(trades, f"{out}/backtest_trades")
+    sinks.append(BT.history_rows(trades, strategy_name), f"{out}/trades")
+    logs.log_event(spark, f"{out}/run_log", strategy_name, "finish", now)
+    return perf.instrument_costs(perf.summarize(trades, ["symbol", "open_code", "exit_code"]), bt.data["instruments"])

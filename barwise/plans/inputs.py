@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwise import constants as C
+from barwise import schemas
 from barwise.operators import bars as B
 from barwise.operators import calendar
 from barwise.operators import ticks as T
@@ -43,17 +44,27 @@ def morning_daily(series: DataFrame) -> DataFrame:
     return series.where(F.col("session") == C.MORNING).select("symbol", "ts", "close")
 
 
-def strategy_inputs(spark: SparkSession, base_dir: str, out_dir: str, profile: C.Profile) -> dict[str, DataFrame]:
+def strategy_inputs(spark: SparkSession, base_dir: str, out_dir: str, profile: C.Profile,
+                    bars_path: str | None = None) -> dict[str, DataFrame]:
     """Bars, morning daily series and settlement calendar for one profile, written once
     under ``out_dir`` so the strategy plan re-reads them instead of re-aggregating ticks.
 
     Ticks are aggregated once, into labelled 1-minute bars; the profile's bars and the
-    daily bars are rolled up from those."""
-    # The profile's session, plus the morning session that the daily series reads.
-    sessions = None if profile.session is None else sorted({profile.session, C.MORNING})
-    minutes = sinks.write_and_read(B.labelled_minutes(valid_ticks(spark, base_dir, sessions)), f"{out_dir}/minutes")
-    bars = sinks.write_and_read(B.roll_up(minutes, profile.interval_min, profile.session), f"{out_dir}/bars")
+    daily bars are rolled up from those. With ``bars_path``, a bar table that ``tick_bar_build``
+    wrote, both come from there and no ticks are read."""
+    if bars_path is None:
+        # The profile's session, plus the morning session that the daily series reads.
+        sessions = None if profile.session is None else sorted({profile.session, C.MORNING})
+        minutes = sinks.write_and_read(B.labelled_minutes(valid_ticks(spark, base_dir, sessions)), f"{out_dir}/minutes")
+        bars = sinks.write_and_read(B.roll_up(minutes, profile.interval_min, profile.session), f"{out_dir}/bars")
+        tick_days = B.daily_from_minutes(minutes)
+    elif profile.session is None:
+        raise ValueError("a bar table holds the bars of each session; the profile must name one")
+    else:
+        store = sinks.read(spark, bars_path, schemas.BARS)
+        bars = B.scan(store, None, None, None, profile.interval_min, profile.session)
+        tick_days = B.scan(store, None, None, None, C.DAILY_INTERVAL, None)
     history = B.load_quote_history(tables.daily_quotes(spark, base_dir))
-    daily = sinks.write_and_read(morning_daily(B.merge_daily(history, B.daily_from_minutes(minutes))), f"{out_dir}/daily")
+    daily = sinks.write_and_read(morning_daily(B.merge_daily(history, tick_days)), f"{out_dir}/daily")
     cal = sinks.write_and_read(calendar.calendar_for(spark, tables.holidays(spark, base_dir), bars), f"{out_dir}/calendar")
     return {"bars": bars, "daily": daily, "calendar": cal, "instruments": tables.instruments(spark, base_dir)}

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -136,6 +138,15 @@ def settlement_calendar(spark: SparkSession, base_dir: str, first_month="2025-01
     return sinks.write_and_read(cal, f"{out}/settlement_calendar")
 
 
+def published_settlement_calendar(spark: SparkSession, base_dir: str, first_month="2025-01", last_month="2026-03",
+                                  as_of: dt.datetime | None = None, out_dir: str | None = None) -> DataFrame:
+    """Settlement dates as the exchange published them by ``as_of``, else by the rule, written as a table."""
+    out = out_dir or run_dir(spark, "published_settlement_calendar")
+    rule = calendar.settlement_calendar(spark, tables.holidays(spark, base_dir), first_month, last_month)
+    cal = calendar.with_notices(rule, tables.settlement_notices(spark, base_dir), as_of)
+    return sinks.write_and_read(cal, f"{out}/settlement_calendar")
+
+
 def _written_minutes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Labelled 1-minute bars, written once so that what follows does not read the ticks again."""
     one = B.labelled_minutes(inputs.valid_ticks(spark, base_dir))
@@ -168,6 +179,21 @@ def align_timeframes(spark: SparkSession, base_dir: str, minutes: int = 5, sessi
     return joined.select("symbol", "ts", F.col("daily.daily_date").alias("daily_date"), F.col("daily.close").alias("daily_close"))
 
 
+def align_intraday_feeds(spark: SparkSession, base_dir: str, minutes: int = 5, coarser=(15, 30, 60)) -> DataFrame:
+    """Morning bars with the latest completed bar of each coarser feed and of the daily series."""
+    one = _written_minutes(spark, base_dir)
+    history = B.load_quote_history(tables.daily_quotes(spark, base_dir))
+    daily = inputs.morning_daily(B.merge_daily(history, B.daily_from_minutes(one)))
+    complete = clock.at_time_of_day(F.to_date("ts"), C.DAILY_COMPLETE_TOD)
+    feeds = {"daily": daily.select("symbol", complete.alias("done"), F.col("ts").alias("label"), "close")}
+    for m in coarser:
+        done = F.col("ts") + F.make_dt_interval(mins=F.lit(m))
+        feeds[f"m{m}"] = B.roll_up(one, m, C.MORNING).select("symbol", done.alias("done"), F.col("ts").alias("label"), "close")
+    seen = align.attach_feeds(B.roll_up(one, minutes, C.MORNING).select("symbol", "ts", "close"), feeds)
+    parts = [F.col(f"m{m}.{field}").alias(f"{name}_{m}") for m in coarser for field, name in (("label", "ts"), ("close", "close"))]
+    return seen.select("symbol", "ts", "close", *parts, F.to_date("daily.label").alias("daily_date"), F.col("daily.close").alias("daily_close"))
+
+
 def sma(spark: SparkSession, base_dir: str, period: int = 6) -> DataFrame:
     daily = inputs.morning_daily(inputs.daily_series(spark, base_dir))
     return indicators.sma(daily, ["symbol"], "close", period, "sma").select("symbol", "ts", "close", "sma")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from barwise import schemas
 from barwise.functions import clock
 from barwise.functions.codes import code_class
+from barwise.operators import fills, statement
 from barwise.operators import ledger as L
 from barwise.operators import notifications as N
 from barwise.operators import performance as perf
@@ -106,6 +107,20 @@ def notification_dispatch(spark: SparkSession, base_dir: str, now: dt.datetime =
     return N.pending(tables.order_ledger(spark, base_dir), snapshot)
 
 
+def order_slippage(spark: SparkSession, base_dir: str, window_minutes: int = 300) -> DataFrame:
+    """Per live order, the first print after it was written and what the order lost against its signal price."""
+    orders = L.with_contract(L.compact(tables.order_ledger(spark, base_dir)), tables.instruments(spark, base_dir))
+    prints = inputs.valid_ticks(spark, base_dir).select("symbol", "ts", "tick_id", "price")
+    prints = sinks.write_and_read(prints, f"{run_dir(spark, 'order_slippage')}/prints")
+    return fills.slippage(fills.first_fills(orders, prints, window_minutes))
+
+
+def daily_position_statement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Position, realised and open profit in points, and equity in currency, per strategy, contract and day."""
+    trades = L.with_contract(_pairs(spark, base_dir), tables.instruments(spark, base_dir))
+    return statement.daily_positions(trades, inputs.morning_daily(inputs.daily_series(spark, base_dir)))
+
+
 def max_drawdown(spark: SparkSession, base_dir: str) -> DataFrame:
     """Deepest fall of cumulative profit below its running peak (starting at 0) per
     strategy and symbol, over the closed recorded trades in close order."""

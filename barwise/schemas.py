@@ -33,6 +33,9 @@ NOTIFICATIONS = _struct(
     ("notify_id", _L), ("order_id", _L), ("result", _I), ("notify_ts", _TS), ("message", _S), ("created_ts", _TS),
 )
 RECEIPTS = _struct(("receipt_id", _L), ("order_id", _L), ("status", _S), ("received_ts", _TS))
+SETTLEMENT_NOTICES = _struct(
+    ("notice_id", _L), ("contract_month", _DATE), ("settlement_date", _DATE), ("published_at", _TS), ("note", _S),
+)
 PARAM_SETS = _struct(
     ("param_id", _L), ("strategy", _S), ("fast_period", _I), ("slow_period", _I), ("lookback", _I),
     ("sma_period", _I), ("short_size", _I), ("long_size", _I), ("settle_exit_tod", _I),
@@ -44,6 +47,7 @@ INPUTS: dict[str, T.StructType] = {
     "daily_quotes": DAILY_QUOTES,
     "instruments": INSTRUMENTS,
     "holidays": HOLIDAYS,
+    "settlement_notices": SETTLEMENT_NOTICES,
     "order_ledger": ORDER_LEDGER,
     "notifications": NOTIFICATIONS,
     "receipts": RECEIPTS,

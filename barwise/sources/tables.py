@@ -28,6 +28,10 @@ def holidays(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "holidays")
 
 
+def settlement_notices(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "settlement_notices")
+
+
 def order_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "order_ledger")
 
