@@ -8,6 +8,8 @@ mode, so every parameter set is evaluated as a separate series key
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,9 +38,17 @@ def bars_by_session_mode(minutes_table: DataFrame, minutes: int = 5) -> DataFram
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
-def sweep_results(spark: SparkSession, base_dir: str, date_from=None, date_to=None, out_dir: str | None = None) -> DataFrame:
-    """Performance per (param_id, symbol having bars in range); written to the sweep table."""
-    out = out_dir or run_dir(spark, "parameter_sweep")
+@dataclass(frozen=True)
+class Grid:
+    """Bars per session mode, the parameter grid, and the features of every (param_id, symbol)."""
+
+    bars: DataFrame
+    sets: DataFrame
+    features: DataFrame
+
+
+def grid_features(spark: SparkSession, base_dir: str, out: str) -> Grid:
+    """Aggregate the ticks once and compute every parameter set's features over the bars."""
     one = sinks.write_and_read(B.labelled_minutes(inputs.valid_ticks(spark, base_dir)), f"{out}/minutes")
     bars = sinks.write_and_read(bars_by_session_mode(one), f"{out}/bars")
     history = B.load_quote_history(tables.daily_quotes(spark, base_dir))
@@ -49,20 +59,59 @@ def sweep_results(spark: SparkSession, base_dir: str, date_from=None, date_to=No
     # Window frames must be literals: the grid's lookback values become one frame each.
     lookbacks = [r.lookback for r in grid.select("lookback").distinct().collect()]
     series = bars.join(grid, "_mode").drop("_mode")
-    modes = grid.select("_mode").distinct()
-    days = bars.join(modes, "_mode", "left_semi").select(clock.trading_date("ts").alias("d"))
+    return Grid(bars, grid, strategy.features(series, daily, cal, None, KEYS, lookbacks, days_from=bars))
+
+
+def sweep_results(spark: SparkSession, base_dir: str, date_from=None, date_to=None, out_dir: str | None = None) -> DataFrame:
+    """Performance per (param_id, symbol having bars in range); written to the sweep table."""
+    out = out_dir or run_dir(spark, "parameter_sweep")
+    grid = grid_features(spark, base_dir, out)
+    bars = grid.bars
+    days = bars.join(grid.sets.select("_mode").distinct(), "_mode", "left_semi").select(clock.trading_date("ts").alias("d"))
     lo = F.lit(date_from).cast("date") if date_from is not None else days.agg(F.min("d")).scalar()
     hi = F.lit(date_to).cast("date") if date_to is not None else days.agg(F.max("d")).scalar()
-    changes = strategy.run(series, daily, cal, None, C.SHORT, keys=KEYS, date_from=lo, date_to=hi,
-                           lookbacks=lookbacks, days_from=bars)
+    changes = strategy.position_changes(strategy.candidates(grid.features, None, C.SHORT, lo, hi), None, C.SHORT, KEYS)
     changes = sinks.write_and_read(changes.select(*KEYS, "ts", "close", "action", "code", "size", "position"), f"{out}/changes")
     trades = strategy.trades(changes, C.SHORT, KEYS)
-    in_range = bars.where(clock.trading_date("ts").between(lo, hi)).select("_mode", "symbol").distinct().join(grid, "_mode").select(*KEYS)
-    summary = perf.summarize_over(in_range, trades, KEYS)
+    in_range = bars.where(clock.trading_date("ts").between(lo, hi)).select("_mode", "symbol").distinct()
+    summary = perf.summarize_over(in_range.join(grid.sets, "_mode").select(*KEYS), trades, KEYS)
     result = summary.select("param_id", "symbol", lo.alias("date_from"), hi.alias("date_to"), *perf.METRICS)
     return sinks.write_and_read(result.select(*SWEEP_COLUMNS), f"{out}/sweep_results")
 
 
+def monthly_sweep(grid: Grid, out: str) -> DataFrame:
+    """Performance per (param_id, symbol, month having bars), each month starting flat.
+
+    The month joins the series key, so all months are evaluated in one pass over the features.
+    """
+    keys = [*KEYS, "month"]
+    rows = strategy.candidates(grid.features, None, C.SHORT).withColumn("month", F.trunc("trading_date", "month"))
+    changes = strategy.position_changes(rows, None, C.SHORT, keys)
+    changes = sinks.write_and_read(changes.select(*keys, "ts", "close", "action", "code", "size"), f"{out}/changes")
+    traded = grid.bars.select("_mode", "symbol", F.trunc(clock.trading_date("ts"), "month").alias("month")).distinct()
+    summary = perf.summarize_over(traded.join(grid.sets, "_mode").select(*keys), strategy.trades(changes, C.SHORT, keys), keys)
+    return sinks.write_and_read(summary, f"{out}/monthly_results")
+
+
+def walk_forward(spark: SparkSession, base_dir: str, log_path: str | None = None) -> DataFrame:
+    """Each contract's best parameter set of one month, measured on the next.
+
+    The results are added to the log at ``log_path`` (without it, the run's own) and returned.
+    """
+    out = run_dir(spark, "walk_forward")
+    grid = grid_features(spark, base_dir, out)
+    results = monthly_sweep(grid, out)
+    last = grid.bars.agg(F.trunc(F.max(clock.trading_date("ts")), "month")).scalar()
+    order = F.struct(-F.round("sum_profit", 6), F.col("param_id"))
+    best = results.groupBy("symbol", "month").agg(F.min_by(F.struct("param_id", "sum_profit"), order).alias("b"))
+    chosen = best.select("symbol", F.add_months("month", 1).alias("month"), "b.param_id", F.col("b.sum_profit").alias("train_profit"))
+    tested = chosen.where(F.col("month") <= last).join(results, ["symbol", "month", "param_id"], "left")
+    tested = tested.fillna(0, ["n_trades", "sum_profit", "wins", "losses"]).withColumnRenamed("month", "test_month")
+    tested = sinks.write_and_read(tested.select("symbol", "test_month", "param_id", "train_profit", *perf.METRICS), f"{out}/tested")
+    sinks.append(tested, log_path or f"{out}/walk_forward_log")
+    return tested
+
+
 def parameter_sweep(spark: SparkSession, base_dir: str, date_from=None, date_to=None) -> DataFrame:
     return sweep_results(spark, base_dir, date_from, date_to)
 

@@ -4,17 +4,12 @@ from __future__ import annotations
 
 import math
 from decimal import Decimal
-from pathlib import Path
 
 import duckdb
 import pandas as pd
 
-SQL_DIR = Path(__file__).resolve().parent.parent / "barwise" / "plans" / "sql"
-TABLES = ["ticks", "daily_quotes", "instruments", "holidays", "order_ledger", "notifications", "receipts", "param_sets"]
-
-
-def query_sql(name: str) -> str:
-    return (SQL_DIR / f"{name}.sql").read_text()
+TABLES = ["ticks", "daily_quotes", "instruments", "holidays", "order_ledger", "notifications", "receipts", "param_sets",
+          "settlement_notices"]
 
 
 def run_duckdb(sql: str, base_dir: str) -> pd.DataFrame:
