@@ -110,6 +110,11 @@ def ledger_keys(ledger: DataFrame) -> DataFrame:
     return ledger.select(F.col("symbol").alias("_g_symbol"), F.col("signal_ts").alias("_g_ts"), F.col("side").alias("_g_side")).distinct()
 
 
+def is_recent(ts: Column | str, now: dt.datetime, grace_minutes: int = C.GATE_GRACE_MINUTES) -> Column:
+    """Whether a signal is at most ``grace_minutes`` old at ``now``; future times are."""
+    return (F.col(ts) if isinstance(ts, str) else ts) >= clock.ntz(now - dt.timedelta(minutes=grace_minutes))
+
+
 def gate(candidates: DataFrame, ledger: DataFrame, mode: int, now: dt.datetime, side: Column | str = "side",
          symbol: Column | str = "symbol", ts: Column | str = "signal_ts", grace_minutes: int = C.GATE_GRACE_MINUTES,
          out: str = "passed") -> DataFrame:
@@ -121,11 +126,10 @@ def gate(candidates: DataFrame, ledger: DataFrame, mode: int, now: dt.datetime,
     ts_c = F.col(ts) if isinstance(ts, str) else ts
     if mode == C.ANALYSIS_MODE:
         return candidates.withColumn(out, F.lit(True))
-    cutoff = clock.ntz(now - dt.timedelta(minutes=grace_minutes))
     keys = ledger_keys(ledger)
     cond = (sym_c == keys["_g_symbol"]) & (ts_c == keys["_g_ts"]) & (side_c == keys["_g_side"])
     joined = candidates.join(keys, cond, "left")
-    passed = joined["_g_ts"].isNotNull() | (ts_c >= cutoff)
+    passed = joined["_g_ts"].isNotNull() | is_recent(ts_c, now, grace_minutes)
     return joined.withColumn(out, passed).drop("_g_symbol", "_g_ts", "_g_side")
 
 

@@ -123,16 +123,20 @@ def candidates(feats: DataFrame, profile: C.Profile | None, direction: int, date
 
 
 def gated(rows: DataFrame, instruments: DataFrame, direction: int, gate: Gate) -> DataFrame:
-    """Drops candidates the gate rejects, before the position sees them."""
-    rows = signals.order_symbols(rows, instruments)
-    open_side = C.SELL if direction == C.SHORT else C.BUY
-    close_side = C.BUY if direction == C.SHORT else C.SELL
-    rows = ledger.gate(rows, gate.ledger, gate.mode, gate.now, side=F.lit(open_side), symbol="order_symbol", ts="ts", out="_g_entry")
-    rows = ledger.gate(rows, gate.ledger, gate.mode, gate.now, side=F.lit(close_side), symbol="order_symbol", ts="ts", out="_g_exit")
-    rows = rows.withColumn("entry", F.col("entry") & F.col("_g_entry"))
-    rows = rows.withColumn("settle_exit", F.col("settle_exit") & F.col("_g_exit"))
-    rows = rows.withColumn("close_exit", F.col("close_exit") & F.col("_g_exit"))
-    return rows.withColumn("exit", F.col("settle_exit") | F.col("close_exit")).drop("_g_entry", "_g_exit", "order_symbol")
+    """Drops candidates the gate rejects, before the position sees them.
+
+    Bars without a candidate never move the position, so only the others meet the ledger, once,
+    with both sides of an order time in one row.
+    """
+    rows = signals.order_symbols(rows.where("entry OR exit"), instruments)
+    open_side, close_side = (C.SELL, C.BUY) if direction == C.SHORT else (C.BUY, C.SELL)
+    recorded = gate.ledger.groupBy(F.col("symbol").alias("order_symbol"), F.col("signal_ts").alias("ts")).agg(
+        F.bool_or(F.col("side") == open_side).alias("_opened"), F.bool_or(F.col("side") == close_side).alias("_closed"))
+    rows = rows.join(recorded, ["order_symbol", "ts"], "left")
+    recent = ledger.is_recent("ts", gate.now)
+    may_enter, may_exit = (recent | F.coalesce(side, F.lit(False)) for side in ("_opened", "_closed"))
+    flags = {"entry": F.col("entry") & may_enter, **{name: F.col(name) & may_exit for name in ("settle_exit", "close_exit", "exit")}}
+    return rows.withColumns(flags).drop("_opened", "_closed", "order_symbol")
 
 
 def position_changes(rows: DataFrame, profile: C.Profile | None, direction: int, keys: list[str]) -> DataFrame:
