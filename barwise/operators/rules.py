@@ -52,6 +52,7 @@ def follow(features: DataFrame, rules: list[Rule]) -> DataFrame:
     rows = rows.where(F.coalesce("entry", "exit_long", "exit_short").isNotNull())
     opening = [(r.opens, r.code, r.size) for r in entries]
     closing = {side: [r.code for r in found] for side, found in exits.items()}
+    long = C.LONG  # a plain number, so that workers can walk without this library
 
     def walk(bars: pd.DataFrame) -> pd.DataFrame:
         changes, held = [], None
@@ -61,7 +62,7 @@ def follow(features: DataFrame, rules: list[Rule]) -> DataFrame:
                     held = opening[int(bar.entry)]
                     changes.append((bar.symbol, bar.ts, bar.close, "entry", held[1], held[2], held[0]))
                 continue
-            found = bar.exit_long if held[0] == C.LONG else bar.exit_short
+            found = bar.exit_long if held[0] == long else bar.exit_short
             if pd.notna(found):
                 changes.append((bar.symbol, bar.ts, bar.close, "exit", closing[held[0]][int(found)], held[2], held[0]))
                 held = None
