@@ -3,13 +3,16 @@
 A page becomes blocks of text, each under its path of tags from the root. Blocks in elements
 that say what they are (menus, forms, adverts, comments and so on) go first. For each remaining
 path, text length and punctuation per block are summed, smoothed along the page and fused into
-one score. The content is everything else in the smallest element that holds nearly all text of
-the high-scoring paths, so short paragraphs and headings of an article stay with it.
+one score. The content is everything else in the smallest element that holds all text of the
+high-scoring paths and the page's title, or in the article or main element around it. Without such
+an element the content grows outwards until it meets a list of links. Short paragraphs and headings
+of an article so stay with it.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from html import unescape
 
 import numpy as np
@@ -25,6 +28,8 @@ footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p
 thead tr ul caption""".split())
 #: Elements that can hold a whole article; "" is the page.
 CONTAINERS = frozenset(["", "html", "body", "main", "article", "section", "div", "center", "td"])
+ARTICLES = frozenset(["article", "main"])
+HEADINGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6"])
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that never hold the text of an article.
 EXCLUDED = frozenset("""head nav footer aside form menu dialog button select datalist noscript template iframe object svg canvas
@@ -42,7 +47,6 @@ TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(?P<raw>script|style|textarea|title|xmp)
                  r"""|<(?P<end>/?)(?P<name>[a-z][^\s/>]*+)(?P<rest>(?:[^>"']++|"[^"]*+"|'[^']*+')*+)(?:>|\Z)|<[/!?a-z][^>]*+(?:>|\Z)""", re.I | re.S)
 ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden|style|aria-hidden)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
 PUNCTUATION = re.compile(r"[.,;:!?،。、，]")
-HOLDS = 0.9
 THRESHOLD = 0.3
 
 
@@ -71,7 +75,7 @@ class _Page:
     """Open elements and finished blocks while a page is read once from start to end."""
 
     def __init__(self) -> None:
-        self.parents, self.known, self.single = [-1], {}, [True]
+        self.parents, self.names, self.paths, self.known = [-1], [""], [0], {}
         self.stack: list[tuple[str, int, bool]] = [("", 0, False)]
         self.open: dict[str, int] = {}
         self.blocks: list[tuple[int, str, int]] = []
@@ -88,13 +92,10 @@ class _Page:
     def push(self, name: str, rest: str) -> None:
         label, out = _label(name, rest, bool(self.open.get("article") or self.open.get("main")))
         _, parent, hidden = self.stack[-1]
-        path = self.known.setdefault((parent, label), len(self.parents))
-        if path == len(self.parents):
-            self.parents.append(parent)
-            self.single.append(name in CONTAINERS)
-        else:
-            self.single[path] = False
-        self.stack.append((name, path, hidden or out))
+        self.stack.append((name, len(self.parents), hidden or out))
+        self.parents.append(parent)
+        self.names.append(name)
+        self.paths.append(self.known.setdefault((self.paths[parent], label), len(self.known) + 1))
         self.open[name] = self.open.get(name, 0) + 1
 
     def pop(self, names: set[str], within: set[str] = frozenset()) -> None:
@@ -118,9 +119,9 @@ class _Page:
                 self.links += len(text)
 
 
-def read_blocks(html: str) -> tuple[list[tuple[int, str, int]], list[int], list[bool]]:
-    """Blocks (path, text, characters in links) in page order; of each path its parent and whether
-    it is one element that can hold an article."""
+def read_blocks(html: str) -> _Page:
+    """The page with its blocks (element, text, characters in links) in page order, and the parent,
+    name and path of each element; elements are numbered as they open."""
     page, at = _Page(), 0
     for tag in TAG.finditer(html):
         page.add(html[at : tag.start()])
@@ -143,35 +144,54 @@ def read_blocks(html: str) -> tuple[list[tuple[int, str, int]], list[int], list[
                 page.push(name, tag["rest"])
     page.add(html[at:])
     page.flush()
-    return page.blocks, page.parents, page.single
+    return page
+
+
+def _content(page: _Page, chosen: list[int], menus: list[int]) -> tuple[int, int]:
+    """First and last element of the content around the ``chosen`` elements; ``menus`` are elements of link text, in order."""
+    parents, names = page.parents, page.names
+    top, other = min(chosen), max(chosen)
+    while top != other:
+        top, other = min(top, other), parents[max(top, other)]
+    while names[top] not in CONTAINERS:
+        top = parents[top]
+    last = list(range(len(parents)))
+    for k in range(len(parents) - 1, 0, -1):
+        last[parents[k]] = max(last[parents[k]], last[k])
+    around = [top]
+    while around[-1]:
+        around.append(parents[around[-1]])
+    articles = [k for k in around if names[k] in ARTICLES]
+    if articles:
+        top = articles[-1]
+    else:
+        links = lambda k: bisect_right(menus, last[k]) - bisect_left(menus, k)
+        top = min(k for k in around if links(k) == links(top))
+    return top, last[top]
 
 
 def main_text(html: str | None) -> str:
     """The article of a page, one line per block; empty for null, empty and text-free pages."""
-    blocks, parents, single = read_blocks(html or "")
-    blocks = [b for b in blocks if b[2] < 0.7 * len(b[1]) or PUNCTUATION.search(b[1])]
+    page = read_blocks(html or "")
+    linked = [b[2] >= 0.7 * len(b[1]) and not PUNCTUATION.search(b[1]) for b in page.blocks]
+    blocks = [b for b, out in zip(page.blocks, linked) if not out]
     if not blocks:
         return ""
-    paths = np.array([b[0] for b in blocks])
+    paths = np.array([page.paths[b[0]] for b in blocks])
     size = np.array([len(b[1]) - b[2] for b in blocks], float).clip(0)
     marks = np.array([len(PUNCTUATION.findall(b[1])) for b in blocks], float)
-    n = len(parents)
+    n = len(page.known) + 1
     count = np.maximum(np.bincount(paths, minlength=n), 1)
     ratio = np.log1p(np.bincount(paths, size, n) / count) * np.log1p(np.bincount(paths, marks, n) / count)
     along = np.pad(ratio[paths], 1, mode="edge")
     smooth = (along[:-2] + 2 * along[1:-1] + along[2:]) / 4
     score = np.bincount(paths, smooth, n) / count
-    chosen = score[paths] >= THRESHOLD * score[paths].max()
-
-    held = np.bincount(paths[chosen], size[chosen] + 1, n)
-    for path in range(n - 1, 0, -1):
-        held[parents[path]] += held[path]
-    top = max(path for path in range(n) if single[path] and held[path] >= HOLDS * held[0])
-    inside = np.zeros(n, bool)
-    inside[top] = True
-    for path in range(top + 1, n):
-        inside[path] = inside[parents[path]]
-    return "\n".join(b[1] for b in blocks if inside[b[0]])
+    high = score[paths] >= THRESHOLD * score[paths].max()
+
+    chosen = [b[0] for b, good in zip(blocks, high) if good or page.names[b[0]] == "h1"]
+    menus = sorted(b[0] for b, out in zip(page.blocks, linked) if out and page.names[b[0]] not in HEADINGS)
+    first, last = _content(page, chosen, menus)
+    return "\n".join(b[1] for b in blocks if first <= b[0] <= last)
 
 
 def extract(pages: DataFrame, name: str = "text") -> tuple[DataFrame, str]:

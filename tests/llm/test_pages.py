@@ -33,6 +33,16 @@ def test_small_pages(page, text):
     assert html.main_text(page) == text
 
 
+LONG = "A long paragraph, with many words, and so on. " * 200
+
+
+@pytest.mark.parametrize("outer", ["article", "main", "div"])
+def test_text_around_the_longest_part_stays(outer):
+    page = f"""<body><div><a href="a">One</a></div><{outer}><h1>Title</h1><p>Intro.</p><div class="entry-content"><p>{LONG}</p></div>
+<section id="b"><h2>Part</h2><p>Short one.</p></section><p>Closing.</p></{outer}></body>"""
+    assert html.main_text(page).split("\n") == ["Title", "Intro.", LONG.strip(), "Part", "Short one.", "Closing."]
+
+
 @pytest.mark.parametrize("part", ["<div>", "<a \"", "<!--", "</b>", "<li>x", "&amp"])
 def test_broken_markup_takes_linear_time(part):
     html.main_text(part * 30_000)
