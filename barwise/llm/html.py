@@ -1,8 +1,9 @@
 """Main text of web pages by tag-path ratios.
 
 A page becomes blocks of text, each under its path of tags from the root. Blocks in elements
-that say what they are (menus, forms, adverts, comments and so on) go first. For each remaining
-path, text length and punctuation per block are summed, smoothed along the page and fused into
+that say what they are (menus, forms, adverts, comments and so on) go first. Words in a class or
+id count for that only where they do not hide an article or most of the high-scoring text, as
+the names of layout wrappers do. For each remaining path, text length and punctuation per block are summed, smoothed along the page and fused into
 one score. The content is everything else in the smallest element that holds all text of the
 high-scoring paths and the page's title, or in the article or main element around it. Without such
 an element the content grows outwards until it meets a list of links. Short paragraphs and headings
@@ -38,6 +39,11 @@ audio video map search""".split())
 EXCLUDED_WORDS = frozenset("""ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments cookie
 cookies consent disqus footer masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo related
 share sharing sidebar signup social sponsor sponsored subscribe toolbar widget widgets""".split())
+#: Excluded words for what readers write, which can be longer than the article itself.
+DISCUSSION = frozenset(["comment", "comments", "disqus"])
+#: Words that turn a name such as "with-sidebar" or "comments-closed" into a remark on the layout.
+REMARKS_BEFORE = frozenset("with without no has have hide show".split())
+REMARKS_AFTER = frozenset("open closed enabled disabled".split())
 EXCLUDED_ROLES = frozenset("navigation banner contentinfo complementary dialog alertdialog alert search menu menubar toolbar form".split())
 #: An opening tag on the left ends the innermost open element on the right, if that is in no newer element of the third kind.
 CLOSES = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "tr": ({"tr"}, {"table"}),
@@ -48,34 +54,54 @@ TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(?P<raw>script|style|textarea|title|xmp)
 ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden|style|aria-hidden)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
 PUNCTUATION = re.compile(r"[.,;:!?،。、，]")
 THRESHOLD = 0.3
+#: Share of the high-scoring text that an element named by a class or id must hold to be a layout wrapper.
+MOST, NEARLY_ALL = 0.5, 0.9
+NONE: frozenset[str] = frozenset()
 
 
-def _label(name: str, rest: str, in_article: bool) -> tuple[str, bool]:
-    """Name of an element in paths, and whether its text is left out."""
+def _marks(value: str) -> frozenset[str]:
+    """The excluded words in a class or id that say what the element is."""
+    found = set()
+    for token in value.split():
+        words = re.split(r"[^a-z0-9]+", token)
+        for before, word, after in zip(["", *words], words, [*words[1:], ""]):
+            if word in EXCLUDED_WORDS and before not in REMARKS_BEFORE and after not in REMARKS_AFTER:
+                found.add(word)
+    return frozenset(found)
+
+
+def _label(name: str, rest: str, in_article: bool) -> tuple[str, bool, frozenset[str]]:
+    """Name of an element in paths, whether its text is left out, and excluded words in its class and id."""
     if name in EXCLUDED or (name == "header" and not in_article):
-        return name, True
+        return name, True, NONE
     if not rest.strip(" /"):
-        return name, False
-    label, out = name, False
+        return name, False, NONE
+    label, out, marks = name, False, NONE
     for key, *values in ATTRIBUTE.findall(rest):
         key, value = key.lower(), next((v for v in values if v), "").lower()
         if key in ("class", "id"):
             label += f".{value}"
-            out |= name not in ("html", "body", "article", "main") and not EXCLUDED_WORDS.isdisjoint(re.split(r"[^a-z0-9]+", value))
+            marks |= _marks(value)
         elif key == "role":
             out |= value in EXCLUDED_ROLES
         elif key == "style":
             out |= "display:none" in value.replace(" ", "")
         else:
             out |= key == "hidden" or value == "true"
-    return label, out
+    return label, out, marks
 
 
 class _Page:
-    """Open elements and finished blocks while a page is read once from start to end."""
+    """Open elements and finished blocks while a page is read once from start to end.
 
-    def __init__(self) -> None:
+    Text in the elements ``left_out`` is skipped. Without them, elements with excluded words in a class or
+    id are noted in ``marks`` and their text makes blocks of its own.
+    """
+
+    def __init__(self, left_out: set[int] | None = None) -> None:
+        self.left_out = left_out
         self.parents, self.names, self.paths, self.known = [-1], [""], [0], {}
+        self.marks: dict[int, frozenset[str]] = {}
         self.stack: list[tuple[str, int, bool]] = [("", 0, False)]
         self.open: dict[str, int] = {}
         self.blocks: list[tuple[int, str, int]] = []
@@ -85,13 +111,18 @@ class _Page:
     def flush(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            at = next(k for k in range(len(self.stack) - 1, -1, -1) if k == 0 or self.stack[k][0] in BLOCKS)
+            at = next(k for k in range(len(self.stack) - 1, -1, -1) if k == 0 or self.stack[k][0] in BLOCKS or self.stack[k][1] in self.marks)
             self.blocks.append((self.stack[at][1], text, self.links))
         self.text, self.links = [], 0
 
     def push(self, name: str, rest: str) -> None:
-        label, out = _label(name, rest, bool(self.open.get("article") or self.open.get("main")))
+        label, out, marks = _label(name, rest, bool(self.open.get("article") or self.open.get("main")))
         _, parent, hidden = self.stack[-1]
+        if self.left_out is not None:
+            out |= len(self.parents) in self.left_out
+        elif marks and not (hidden or out):
+            self.flush()
+            self.marks[len(self.parents)] = marks
         self.stack.append((name, len(self.parents), hidden or out))
         self.parents.append(parent)
         self.names.append(name)
@@ -104,6 +135,8 @@ class _Page:
             return
         for k in range(len(self.stack) - 1, 0, -1):
             if self.stack[k][0] in names:
+                if any(element in self.marks for _, element, _ in self.stack[k:]):
+                    self.flush()
                 for name, _, _ in self.stack[k:]:
                     self.open[name] -= 1
                 del self.stack[k:]
@@ -119,10 +152,10 @@ class _Page:
                 self.links += len(text)
 
 
-def read_blocks(html: str) -> _Page:
-    """The page with its blocks (element, text, characters in links) in page order, and the parent,
-    name and path of each element; elements are numbered as they open."""
-    page, at = _Page(), 0
+def read_blocks(html: str, left_out: set[int] | None = None) -> _Page:
+    """The page with its blocks (element, text, characters in links) in page order, and the parent, name,
+    path and excluded words of each element; elements are numbered as they open."""
+    page, at = _Page(left_out), 0
     for tag in TAG.finditer(html):
         page.add(html[at : tag.start()])
         at = tag.end()
@@ -147,17 +180,69 @@ def read_blocks(html: str) -> _Page:
     return page
 
 
+def _ends(parents: list[int]) -> list[int]:
+    """The last element inside each element."""
+    last = list(range(len(parents)))
+    for k in range(len(parents) - 1, 0, -1):
+        last[parents[k]] = max(last[parents[k]], last[k])
+    return last
+
+
+def _is_menu(block: tuple[int, str, int]) -> bool:
+    return block[2] >= 0.7 * len(block[1]) and not PUNCTUATION.search(block[1])
+
+
+def _high(page: _Page, blocks: list[tuple[int, str, int]]) -> np.ndarray:
+    """Whether each block is on a path with a high score."""
+    paths = np.array([page.paths[b[0]] for b in blocks])
+    size = np.array([len(b[1]) - b[2] for b in blocks], float).clip(0)
+    marks = np.array([len(PUNCTUATION.findall(b[1])) for b in blocks], float)
+    n = len(page.known) + 1
+    count = np.maximum(np.bincount(paths, minlength=n), 1)
+    ratio = np.log1p(np.bincount(paths, size, n) / count) * np.log1p(np.bincount(paths, marks, n) / count)
+    along = np.pad(ratio[paths], 1, mode="edge")
+    smooth = (along[:-2] + 2 * along[1:-1] + along[2:]) / 4
+    score = np.bincount(paths, smooth, n) / count
+    return score[paths] >= THRESHOLD * score[paths].max()
+
+
+def _named_out(page: _Page) -> set[int]:
+    """The elements to leave out for words in their class or id: all but layout wrappers."""
+    last, held = _ends(page.parents), np.zeros(len(page.parents) + 1)
+    texts = [b for b in page.blocks if not _is_menu(b)]
+    for block, high in zip(texts, _high(page, texts) if texts else []):
+        held[block[0] + 1] += high * (len(block[1]) - block[2])
+    held = np.cumsum(held)
+    share = lambda k: (held[last[k] + 1] - held[k]) / max(held[-1], 1)
+    articles = [k for k, name in enumerate(page.names) if name in ARTICLES and k not in page.marks]
+    named: dict[str, list[int]] = {}
+    for k, marks in page.marks.items():
+        replies = not DISCUSSION.isdisjoint(marks)
+        article = bisect_left(articles, k) < bisect_right(articles, last[k])
+        # replies can be article elements too, so one inside proves less there
+        wrapper = share(k) > (MOST if article else NEARLY_ALL) if replies else article or share(k) > MOST
+        if page.names[k] not in ("html", "body", *ARTICLES) and not wrapper:
+            named.setdefault("" if replies else min(marks), []).append(k)
+    out: set[int] = set()
+    for word, elements in named.items():
+        total, end = 0.0, -1
+        for k in elements:
+            if k > end:
+                total, end = total + share(k), last[k]
+        # a word on most of the text, in many small elements, names parts of the layout
+        if total <= (NEARLY_ALL if not word else MOST):
+            out.update(elements)
+    return out
+
+
 def _content(page: _Page, chosen: list[int], menus: list[int]) -> tuple[int, int]:
     """First and last element of the content around the ``chosen`` elements; ``menus`` are elements of link text, in order."""
-    parents, names = page.parents, page.names
+    parents, names, last = page.parents, page.names, _ends(page.parents)
     top, other = min(chosen), max(chosen)
     while top != other:
         top, other = min(top, other), parents[max(top, other)]
     while names[top] not in CONTAINERS:
         top = parents[top]
-    last = list(range(len(parents)))
-    for k in range(len(parents) - 1, 0, -1):
-        last[parents[k]] = max(last[parents[k]], last[k])
     around = [top]
     while around[-1]:
         around.append(parents[around[-1]])
@@ -173,23 +258,13 @@ def _content(page: _Page, chosen: list[int], menus: list[int]) -> tuple[int, int
 def main_text(html: str | None) -> str:
     """The article of a page, one line per block; empty for null, empty and text-free pages."""
     page = read_blocks(html or "")
-    linked = [b[2] >= 0.7 * len(b[1]) and not PUNCTUATION.search(b[1]) for b in page.blocks]
-    blocks = [b for b, out in zip(page.blocks, linked) if not out]
+    if page.marks:
+        page = read_blocks(html, _named_out(page))
+    blocks = [b for b in page.blocks if not _is_menu(b)]
     if not blocks:
         return ""
-    paths = np.array([page.paths[b[0]] for b in blocks])
-    size = np.array([len(b[1]) - b[2] for b in blocks], float).clip(0)
-    marks = np.array([len(PUNCTUATION.findall(b[1])) for b in blocks], float)
-    n = len(page.known) + 1
-    count = np.maximum(np.bincount(paths, minlength=n), 1)
-    ratio = np.log1p(np.bincount(paths, size, n) / count) * np.log1p(np.bincount(paths, marks, n) / count)
-    along = np.pad(ratio[paths], 1, mode="edge")
-    smooth = (along[:-2] + 2 * along[1:-1] + along[2:]) / 4
-    score = np.bincount(paths, smooth, n) / count
-    high = score[paths] >= THRESHOLD * score[paths].max()
-
-    chosen = [b[0] for b, good in zip(blocks, high) if good or page.names[b[0]] == "h1"]
-    menus = sorted(b[0] for b, out in zip(page.blocks, linked) if out and page.names[b[0]] not in HEADINGS)
+    chosen = [b[0] for b, good in zip(blocks, _high(page, blocks)) if good or page.names[b[0]] == "h1"]
+    menus = sorted(b[0] for b in page.blocks if _is_menu(b) and page.names[b[0]] not in HEADINGS)
     first, last = _content(page, chosen, menus)
     return "\n".join(b[1] for b in blocks if first <= b[0] <= last)
 

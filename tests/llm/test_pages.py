@@ -43,7 +43,22 @@ def test_text_around_the_longest_part_stays(outer):
     assert html.main_text(page).split("\n") == ["Title", "Intro.", LONG.strip(), "Part", "Short one.", "Closing."]
 
 
-@pytest.mark.parametrize("part", ["<div>", "<a \"", "<!--", "</b>", "<li>x", "&amp"])
+@pytest.mark.parametrize("start,end", [
+    ('<div class="content with-sidebar"><article>', "</article></div>"), ('<div class="post no-comments">', "</div>"),
+    ('<div class="widget">', "</div>"), ('<div class="banner"><main>', "</main></div>"), ('<span class="widget">', "</span>")])
+def test_layout_wrappers_keep_their_text(start, end):
+    page = f"""<body><p class="ad">Buy now, cheap, fast.</p>{start}<p>{LONG}</p><p>Short <i class="share">Share</i> one.</p>
+<div class="sidebar">Other, stories, here.</div>{end}<div id="comments"><article><p>I think, that, this is long.</p></article></div></body>"""
+    assert html.main_text(page) == f"{LONG.strip()}\nShort one."
+
+
+def test_text_in_many_widgets_stays():
+    parts = [f"Part {k}, with some words, and so on." for k in range(9)]
+    page = "".join(f'<div class="widget" id="w{k}"><p>{part}</p></div>' for k, part in enumerate(parts))
+    assert html.main_text(f"<body>{page}</body>") == "\n".join(parts)
+
+
+@pytest.mark.parametrize("part", ["<div>", "<a \"", "<!--", "</b>", "<li>x", "&amp", "<b class=ad>x", "<div class=ad>x, y"])
 def test_broken_markup_takes_linear_time(part):
     html.main_text(part * 30_000)
 
