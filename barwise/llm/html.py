@@ -260,13 +260,14 @@ def main_text(html: str | None) -> str:
     page = read_blocks(html or "")
     if page.marks:
         page = read_blocks(html, _named_out(page))
-    blocks = [b for b in page.blocks if not _is_menu(b)]
-    if not blocks:
+    if not page.blocks:
         return ""
+    # blocks of link text do not show where the content is, but those inside it belong to it
+    blocks = [b for b in page.blocks if not _is_menu(b)] or page.blocks
     chosen = [b[0] for b, good in zip(blocks, _high(page, blocks)) if good or page.names[b[0]] == "h1"]
     menus = sorted(b[0] for b in page.blocks if _is_menu(b) and page.names[b[0]] not in HEADINGS)
     first, last = _content(page, chosen, menus)
-    return "\n".join(b[1] for b in blocks if first <= b[0] <= last)
+    return "\n".join(b[1] for b in page.blocks if first <= b[0] <= last)
 
 
 def extract(pages: DataFrame, name: str = "text") -> tuple[DataFrame, str]:

@@ -52,6 +52,13 @@ def test_layout_wrappers_keep_their_text(start, end):
     assert html.main_text(page) == f"{LONG.strip()}\nShort one."
 
 
+def test_links_inside_the_article_stay():
+    page = f"""<body><ul><li><a href="/">Menu</a></ul><div class="post"><h1><a href="a">Title</a></h1><p>{LONG}</p>
+<h2><a href="b">Names</a></h2><ul><li><a href="c">Ada</a><li><a href="d">Bo</a></ul><p>{LONG}</p></div></body>"""
+    assert html.main_text(page).split("\n") == ["Title", LONG.strip(), "Names", "Ada", "Bo", LONG.strip()]
+    assert html.main_text('<article><ul><li><a href="c">Ada</a><li><a href="d">Bo</a></ul></article>') == "Ada\nBo"
+
+
 def test_text_in_many_widgets_stays():
     parts = [f"Part {k}, with some words, and so on." for k in range(9)]
     page = "".join(f'<div class="widget" id="w{k}"><p>{part}</p></div>' for k, part in enumerate(parts))
