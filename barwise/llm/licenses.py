@@ -8,6 +8,9 @@ Templates have very different lengths, so windows come in tiers, each twice as l
 longest template of its tier and moved by half of that. A full template then makes up at least a
 quarter of the shingles of some window, and ``BANDS`` one-row bands miss it with a chance of
 0.75 ** BANDS, below one in a thousand.
+
+Templates of three or four words are one shingle of their own length, which is looked up at every
+word of a text.
 """
 
 from __future__ import annotations
@@ -21,12 +24,14 @@ from pyspark.sql import types as T
 from barwise.llm.words import append_column, flat, fresh_name, hashes, mix, slices, spans, windows
 
 SIZE = 5
+LEAST = 3
 PERCENT = 80
 BANDS = 26
 
 #: Notices as their licenses word them; versions and names of owners are left out.
 TEMPLATES = {
     "mit": "released under the mit license",
+    "mit-licensed": "licensed under the mit license",
     "mit-long": """permission is hereby granted free of charge to any person obtaining a copy of this software and associated
 documentation files the software to deal in the software without restriction including without limitation the rights to use
 copy modify merge publish distribute sublicense and or sell copies of the software""",
@@ -45,17 +50,17 @@ provided that the above copyright notice and this permission notice appear in al
     "cc-by-sa": "licensed under cc by sa 4 0",
     "cc-by-long": "this work is licensed under a creative commons attribution 4 0 international license",
     "mpl-2.0": "this source code form is subject to the terms of the mozilla public license v 2 0",
+    "all-rights-reserved": "all rights reserved",
 }
 
 WORD = np.zeros(256, bool)
 WORD[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
 
 
-def _shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Shingle hashes, the row and first word of each, and the byte spans of all words."""
+def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes and rows of all words, and their byte spans."""
     starts, ends, rows = spans(WORD[data], offsets)
-    found, first = windows(hashes(data, starts, ends, fold=True), rows, SIZE)
-    return found, rows[first], first, starts, ends
+    return hashes(data, starts, ends, fold=True), rows, starts, ends
 
 
 def _minima(found: np.ndarray, cuts: np.ndarray) -> np.ndarray:
@@ -75,24 +80,35 @@ def _merged(matches: list[tuple]) -> list[tuple]:
 
 
 class Templates:
-    """Shingles, tier and MinHash values of each template."""
+    """Shingles, tier and MinHash values of each template; of short ones the size and hash."""
 
     def __init__(self, texts: dict[str, str]) -> None:
-        self.names = list(texts)
-        found, rows, *_ = _shingles(*flat(pa.array(list(texts.values()))))
-        self.sets = [np.unique(found[rows == k]) for k in range(len(texts))]
-        short = [name for name, known in zip(self.names, self.sets) if not len(known)]
-        if short:
-            raise ValueError(f"templates of fewer than {SIZE} words: {short}")
-        self.tier = np.array([1 << int(len(s) - 1).bit_length() for s in self.sets])
-        self.minima = np.stack([_minima(s, np.zeros(1, np.int64))[:, 0] for s in self.sets])
+        words, rows, *_ = _words(*flat(pa.array(list(texts.values()), pa.string())))
+        counts = dict(zip(texts, np.bincount(rows, minlength=len(texts)).tolist()))
+        few = [name for name, count in counts.items() if count < LEAST]
+        if few:
+            raise ValueError(f"templates of fewer than {LEAST} words: {few}")
+        sets = {name: np.unique(windows(words[rows == k], rows[rows == k], min(SIZE, counts[name]))[0]) for k, name in enumerate(texts)}
+        self.short = [(name, count, sets[name][0]) for name, count in counts.items() if count < SIZE]
+        self.names = [name for name, count in counts.items() if count >= SIZE]
+        self.sets = [sets[name] for name in self.names]
+        self.tier = np.array([1 << int(len(s) - 1).bit_length() for s in self.sets], np.int64)
+        self.minima = [_minima(s, np.zeros(1, np.int64)) for s in self.sets]
 
     def find(self, data: np.ndarray, offsets: np.ndarray) -> list[list[tuple]]:
         """Per row, the matches (template, shingles found, start and end byte) in text order."""
         out: list[list[tuple]] = [[] for _ in range(len(offsets) - 1)]
-        found, rows, first, starts, ends = _shingles(data, offsets)
+        words, owners, starts, ends = _words(data, offsets)
+        for size in {size for _, size, _ in self.short}:
+            found, first = windows(words, owners, size)
+            for name, _, known in (t for t in self.short if t[1] == size):
+                for at in first[found == known]:
+                    row = owners[at]
+                    out[row].append((name, 1.0, int(starts[at] - offsets[row]), int(ends[at + size - 1] - offsets[row])))
+        found, first = windows(words, owners, SIZE)
         if not len(found):
-            return out
+            return [_merged(row) for row in out]
+        rows = owners[first]
         edges = np.flatnonzero(np.diff(rows, prepend=-1))
         for tier in np.unique(self.tier):
             # pieces of one tier's length; a window is two pieces of one row
@@ -103,7 +119,7 @@ class Templates:
             minima[:, same] = np.minimum(minima[:, same], np.roll(minima, -1, axis=1)[:, same])
             stops = np.append(cuts, len(found))
             for k in np.flatnonzero(self.tier == tier):
-                for at in np.flatnonzero((minima == self.minima[k][:, None]).any(axis=0)):
+                for at in np.flatnonzero((minima == self.minima[k]).any(axis=0)):
                     low, high = stops[at], stops[at + 1 + same[at]]
                     self._verify(k, found, first, low, high, out[owner[at]], starts, ends, offsets[owner[at]])
         return [_merged(row) for row in out]
@@ -127,7 +143,7 @@ def scan(docs: DataFrame, templates: dict[str, str] | None = None) -> tuple[Data
 
     Each match has the template's name, the share of its shingles found, and the span in UTF-8 bytes.
     The array is empty for null and empty texts and texts without a notice. Repeated rows are
-    scanned alike; other columns pass through. ``templates`` maps names to texts of five words or
+    scanned alike; other columns pass through. ``templates`` maps names to texts of three words or
     more and is a short list that every task holds.
     """
     known, name = Templates(templates or TEMPLATES), fresh_name(docs.columns, "licenses")

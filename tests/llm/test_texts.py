@@ -12,6 +12,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 
 from barwise.llm import boosting, licenses, mixing, pieces, rules, statistics
+from barwise.llm.words import flat
 
 SCHEMA = "doc_id long, text string, lang string, source string"
 ODD = [None, "", " \n\t", "a", "é è\nè é\nx\nx\n x\n", "w " * 7, "w " * 20, "a b c d e f g h\n" * 3, "#*$ %&|<>", "long " * 50_000]
@@ -119,6 +120,16 @@ def test_licenses_inside_long_texts(spark):
         licenses.Templates({"short": "one two"})
 
 
+def test_short_license_lines():
+    texts = ["All rights reserved.", "é (c) A. All Rights\nReserved. x y z, all rights reserved", "all rights", "Licensed under the MIT License.",
+             "all rights are reserved", "reserved all", "rights reserved"]
+    data, offsets = flat(pa.array(texts))
+    assert licenses.Templates(licenses.TEMPLATES).find(data, offsets) == [
+        [("all-rights-reserved", 1, 0, 19)], [("all-rights-reserved", 1, 10, 29), ("all-rights-reserved", 1, 38, 57)], [],
+        [("mit-licensed", 1, 0, 30)], [], [], []]
+    assert licenses.Templates({"own": "no copying allowed"}).find(data, offsets) == [[]] * len(texts)
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a folder of tokenizer models")
 @pytest.mark.parametrize("chunk", [64, 700])
 def test_chunks_give_the_ids_of_the_whole_text(spark, chunk):
