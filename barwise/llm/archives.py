@@ -66,14 +66,14 @@ def decode_record(data: bytes) -> tuple[dict[str, str], dict[str, str], bytes]:
 
 
 def plan_revisits(pages: DataFrame) -> DataFrame:
-    """(page_id, refers_to) of pages whose payload a page with a larger id repeats.
+    """(page_id, digest, refers_to) of pages whose payload a page with a larger id repeats, one row per page_id and digest.
 
     Payloads are equal if their SHA-1 and size are; those under ``MIN_SHARED`` bytes never count.
     """
     html = F.coalesce("html", F.lit(""))
     small = pages.select("page_id", F.sha1(html).alias("digest"), F.octet_length(html).alias("size")).where(F.col("size") >= MIN_SHARED)
     shared = small.groupBy("digest", "size").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
-    return small.join(shared, ["digest", "size"]).where("page_id < refers_to").select("page_id", "refers_to")
+    return small.join(shared, ["digest", "size"]).where("page_id < refers_to").select("page_id", "digest", "refers_to").distinct()
 
 
 def write_packages(pages: DataFrame, folder: str) -> DataFrame:
@@ -83,7 +83,7 @@ def write_packages(pages: DataFrame, folder: str) -> DataFrame:
     name count, so cut the lineage of the result before use. A partition without rows writes none.
     """
     records = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
-    records = records.join(plan_revisits(pages), "page_id", "left")
+    records = records.withColumn("digest", F.sha1("html")).join(plan_revisits(pages), ["page_id", "digest"], "left").drop("digest")
 
     def write(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         first = next((f for f in frames if len(f)), None)

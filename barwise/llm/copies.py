@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barwise.llm import fuse
+from barwise.llm.words import fresh_name
 from barwise.session import run_dir
 from barwise.sources import sinks
 
@@ -83,7 +84,15 @@ def copy_groups(docs: DataFrame, in_snapshot: Column, shard_keys: int = SHARD_KE
     return out.select("doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), "digest")
 
 
+def row_key() -> Column:
+    """doc_id and text digest as one value: texts that share an id stay apart, and null ids can be joined; they come first."""
+    return F.struct("doc_id", F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("digest"))
+
+
 def drop_copies(docs: DataFrame, in_snapshot: Column) -> DataFrame:
-    """``docs`` with one row per text, all columns kept; of rows that repeat a doc_id one stays."""
-    kept = copy_groups(docs, in_snapshot).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """``docs`` with one row per text, all columns kept; ids may repeat or be null."""
+    key = fresh_name(docs.columns, "row_key")
+    keyed = docs.withColumn(key, row_key())
+    rows = docs.select(row_key().alias("doc_id"), "text", in_snapshot.alias("old"))
+    kept = copy_groups(rows, F.col("old")).where("kept").select(F.col("doc_id").alias(key))
+    return keyed.join(kept, key, "left_semi").dropDuplicates([key]).select(docs.columns)

@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barwise.llm import components
-from barwise.llm.words import append_column, flat, mix, shingles, slices
+from barwise.llm.copies import row_key
+from barwise.llm.words import append_column, flat, fresh_name, mix, shingles, slices
 from barwise.session import run_dir
 from barwise.sources import sinks
 
@@ -323,6 +324,12 @@ def near_groups(docs: DataFrame) -> DataFrame:
 
 
 def keep_one(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row per group of near copies, that with the smallest doc_id; all columns kept."""
-    kept = near_groups(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """``docs`` with one row per group of near copies, that with the smallest doc_id; all columns kept.
+
+    Ids may repeat or be null. Of rows with the same id and text one stays.
+    """
+    key = fresh_name(docs.columns, "row_key")
+    ranked = F.struct(F.isnull("doc_id").alias("without_id"), row_key().alias("row"))
+    keyed = docs.withColumn(key, ranked)
+    kept = near_groups(docs.select(ranked.alias("doc_id"), "text")).where("doc_id = component_id").select(F.col("doc_id").alias(key))
+    return keyed.join(kept, key, "left_semi").dropDuplicates([key]).select(docs.columns)

@@ -100,6 +100,16 @@ def test_drop_copies_keeps_one_row(spark):
     assert copies.drop_copies(docs.limit(0), F.lit(True)).count() == 0
 
 
+def test_different_texts_with_one_id_all_stay(spark):
+    a, b = (" ".join(f"{x}{k}" for k in range(60)) for x in "ab")
+    rows = [(1, a), (1, b), (1, b), (None, "c"), (None, "d"), (None, "d"), (2, a), (None, b)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    order = lambda found: sorted(map(tuple, found.collect()), key=str)
+    assert order(copies.drop_copies(docs, F.col("doc_id") < 2)) == sorted([(2, a), (1, b), (None, "c"), (None, "d")], key=str)
+    kept = order(near.keep_one(docs.where("doc_id IS NOT NULL OR text IN ('c', 'd')").union(spark.createDataFrame([(1, a + " end")], SCHEMA))))
+    assert len(kept) == 4 and {(1, b), (None, "c"), (None, "d")} < set(kept)
+
+
 @pytest.mark.parametrize("n", [0, 1, 2, 7, 100, 20_000])
 def test_filters_hold_all_their_keys(n):
     rng = np.random.default_rng(n)

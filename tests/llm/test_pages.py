@@ -99,6 +99,16 @@ def test_archives_give_every_payload_back(spark, scratch):
     assert archives.write_packages(pages.limit(0), f"file://{scratch}/none").count() == 0
 
 
+def test_archives_keep_payloads_of_repeated_ids(spark, scratch):
+    shared, other = "same payload " * 100, "other payload " * 100
+    pages = spark.createDataFrame([(k, "http://a.example/", t) for k, t in [(1, shared), (1, shared), (1, other), (2, shared)]],
+                                  "page_id long, url string, html string")
+    packages = archives.write_packages(pages, f"file://{scratch}/repeated").collect()
+    found = archives.read_packages(spark.createDataFrame(packages)).collect()
+    assert sorted((r.page_id, r.refers_to or 0, bytes(r.payload or b"").decode()) for r in found) == [
+        (1, 0, other), (1, 2, ""), (1, 2, ""), (2, 0, shared)]
+
+
 def test_directory_with_zip64_sizes(scratch):
     path = f"{scratch}/many.zip"
     with zipfile.ZipFile(path, "w") as package:
