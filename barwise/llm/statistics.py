@@ -46,8 +46,14 @@ def repeated(found: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return twice[at] == keys
 
 
+def count_different(found: np.ndarray, rows: np.ndarray, n: int) -> np.ndarray:
+    """Per row, the number of different hashes, told apart by all their bits."""
+    keys = found + W.mix(rows.astype(np.uint64) + np.uint64(1))
+    return np.bincount(rows[np.unique(keys, return_index=True)[1]], minlength=n)
+
+
 def distinct(found: np.ndarray, rows: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Per row, the number of different hashes and the count of the most frequent one."""
+    """Per row, the number of different hashes and the count of the most frequent one, by 40 bits: for ratios only."""
     keys = np.sort((found >> np.uint64(24)) | (rows.astype(np.uint64) << np.uint64(40)))
     first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
     owner = (keys[first] >> np.uint64(40)).astype(np.int64)
@@ -70,7 +76,7 @@ def measure(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
     worded = np.searchsorted(starts, line_end) > np.searchsorted(starts, line_start)
     line_start, line_end, line_row = line_start[worded], line_end[worded], line_row[worded]
     lines = np.bincount(line_row, minlength=n)
-    dup_lines = lines - distinct(W.hashes(data, line_start, line_end), line_row, n)[0]
+    dup_lines = lines - count_different(W.hashes(data, line_start, line_end), line_row, n)
 
     found, first = W.windows(words, rows, REPEAT_WINDOW)
     again = first[repeated(found, rows[first])]

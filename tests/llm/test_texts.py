@@ -36,6 +36,15 @@ def test_counts_equal_plain_loops():
     assert all(np.isfinite(found.field(c).to_numpy()).all() for c in statistics.FEATURES)
 
 
+def test_lines_with_nearly_equal_hashes_differ(monkeypatch):
+    known: dict[bytes, int] = {}
+    near = lambda data, starts, ends, fold=False: np.array(
+        [known.setdefault(data[a:b].tobytes(), len(known)) for a, b in zip(starts, ends)], np.uint64)
+    monkeypatch.setattr(statistics.W, "hashes", near)
+    found = statistics.compute(pa.array(["a\nb\nc\nb", "a\nb", "", "c\nc\nc"]))
+    assert found.field("n_dup_lines").to_pylist() == [1, 0, 0, 2]
+
+
 def labelled(spark, n: int = 400):
     """Prose, and lines full of symbols that are labelled 0."""
     pick = random.Random(1)
