@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwise.llm import archives, boosting, copies, html, licenses, mixing, near, pieces, rules, urls
+from barwise.llm import archives, boosting, copies, html, licenses, mixing, near, pieces, ranking, rules, urls, whitening
 from barwise.session import run_dir
 from barwise.sources import sinks
 
@@ -91,3 +91,16 @@ def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
 def license_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     """License notices found in the documents, one row per document and license."""
     return licenses.report(table(spark, base_dir, "documents").select("doc_id", "text"))
+
+
+def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The eight whitened components of every embedding, one row each, numbered by falling variance."""
+    rows = whitening.whiten(table(spark, base_dir, "embeddings").select("vec_id", "embedding"))
+    each = F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "c")
+    rows = rows.select("vec_id", "n", "deviation", "identity_error", each)
+    return rows.select("vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "c.whitened", "c.explained", "identity_error")
+
+
+def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten embeddings with the largest inner product for each hundredth one."""
+    return ranking.nearest(table(spark, base_dir, "embeddings"), F.col("vec_id") % 100 == 0)
