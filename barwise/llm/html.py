@@ -3,11 +3,12 @@
 A page becomes blocks of text, each under its path of tags from the root. Blocks in elements
 that say what they are (menus, forms, adverts, comments and so on) go first. Words in a class or
 id count for that only where they do not hide an article or most of the high-scoring text, as
-the names of layout wrappers do. For each remaining path, text length and punctuation per block are summed, smoothed along the page and fused into
-one score. The content is everything else in the smallest element that holds all text of the
-high-scoring paths and the page's title, or in the article or main element around it. Without such
-an element the content grows outwards until it meets a list of links. Short paragraphs and headings
-of an article so stay with it.
+the names of layout wrappers do, nor name a topic, as in "social-policy", over text that scores high.
+For each remaining path, text length and punctuation per block are summed, smoothed along the page
+and fused into one score. The content is everything else in the smallest element that holds all text
+of the high-scoring paths, or in the article or main element around it. Without such an element the
+content grows outwards until it meets a list of links. The page's title joins it unless a menu would
+come along. Short paragraphs and headings of an article so stay with it.
 """
 
 from __future__ import annotations
@@ -44,6 +45,10 @@ DISCUSSION = frozenset(["comment", "comments", "disqus"])
 #: Words that turn a name such as "with-sidebar" or "comments-closed" into a remark on the layout.
 REMARKS_BEFORE = frozenset("with without no has have hide show".split())
 REMARKS_AFTER = frozenset("open closed enabled disabled".split())
+#: Words that go with an excluded one to name a part of the page; any other word beside it may name a topic.
+PART_WORDS = frozenset("""area articles bar block bottom box buttons card center column container content fixed footer global group
+header icons inner item items left links list main module outer overlay page panel posts primary right row secondary section site
+stories text title top unit wrap wrapper zone""".split())
 EXCLUDED_ROLES = frozenset("navigation banner contentinfo complementary dialog alertdialog alert search menu menubar toolbar form".split())
 #: An opening tag on the left ends the innermost open element on the right, if that is in no newer element of the third kind.
 CLOSES = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "tr": ({"tr"}, {"table"}),
@@ -51,7 +56,7 @@ CLOSES = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "d
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(?P<raw>script|style|textarea|title|xmp)\b.*?(?:</(?P=raw)\s*>|\Z)"""
                  r"""|<(?P<end>/?)(?P<name>[a-z][^\s/>]*+)(?P<rest>(?:[^>"']++|"[^"]*+"|'[^']*+')*+)(?:>|\Z)|<[/!?a-z][^>]*+(?:>|\Z)""", re.I | re.S)
-ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden|style|aria-hidden)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
+ATTRIBUTE = re.compile(r"""(?:"[^"]*+"?|'[^']*+'?)|([^\s"'>/=]++)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|([^\s"'>]++)))?+""")
 PUNCTUATION = re.compile(r"[.,;:!?،。、，]")
 THRESHOLD = 0.3
 #: Share of the high-scoring text that an element named by a class or id must hold to be a layout wrapper.
@@ -59,49 +64,52 @@ MOST, NEARLY_ALL = 0.5, 0.9
 NONE: frozenset[str] = frozenset()
 
 
-def _marks(value: str) -> frozenset[str]:
-    """The excluded words in a class or id that say what the element is."""
-    found = set()
+def _marks(value: str) -> tuple[frozenset[str], bool]:
+    """The excluded words in a class or id that say what the element is, and whether one of them surely does."""
+    found, sure = set(), False
     for token in value.split():
-        words = re.split(r"[^a-z0-9]+", token)
+        words = [w for w in re.split(r"[^a-z0-9]+", token) if w]
         for before, word, after in zip(["", *words], words, [*words[1:], ""]):
             if word in EXCLUDED_WORDS and before not in REMARKS_BEFORE and after not in REMARKS_AFTER:
                 found.add(word)
-    return frozenset(found)
+                sure |= word in DISCUSSION or all(w in EXCLUDED_WORDS or w in PART_WORDS or w.isdigit() for w in words)
+    return frozenset(found), sure
 
 
-def _label(name: str, rest: str, in_article: bool) -> tuple[str, bool, frozenset[str]]:
-    """Name of an element in paths, whether its text is left out, and excluded words in its class and id."""
+def _label(name: str, rest: str, in_article: bool) -> tuple[str, bool, frozenset[str], bool]:
+    """Name of an element in paths, whether its text is left out, and excluded words in its class and id, which may be sure."""
     if name in EXCLUDED or (name == "header" and not in_article):
-        return name, True, NONE
+        return name, True, NONE, False
     if not rest.strip(" /"):
-        return name, False, NONE
-    label, out, marks = name, False, NONE
+        return name, False, NONE, False
+    label, out, marks, sure = name, False, NONE, False
     for key, *values in ATTRIBUTE.findall(rest):
         key, value = key.lower(), next((v for v in values if v), "").lower()
         if key in ("class", "id"):
             label += f".{value}"
-            marks |= _marks(value)
+            found, certain = _marks(value)
+            marks, sure = marks | found, sure or certain
         elif key == "role":
             out |= value in EXCLUDED_ROLES
         elif key == "style":
             out |= "display:none" in value.replace(" ", "")
-        else:
+        elif key in ("hidden", "aria-hidden"):
             out |= key == "hidden" or value == "true"
-    return label, out, marks
+    return label, out, marks, sure
 
 
 class _Page:
     """Open elements and finished blocks while a page is read once from start to end.
 
     Text in the elements ``left_out`` is skipped. Without them, elements with excluded words in a class or
-    id are noted in ``marks`` and their text makes blocks of its own.
+    id are noted in ``marks``, those that may name a topic in ``topics`` too, and their text makes blocks of its own.
     """
 
     def __init__(self, left_out: set[int] | None = None) -> None:
         self.left_out = left_out
         self.parents, self.names, self.paths, self.known = [-1], [""], [0], {}
         self.marks: dict[int, frozenset[str]] = {}
+        self.topics: set[int] = set()
         self.stack: list[tuple[str, int, bool]] = [("", 0, False)]
         self.open: dict[str, int] = {}
         self.blocks: list[tuple[int, str, int]] = []
@@ -116,13 +124,15 @@ class _Page:
         self.text, self.links = [], 0
 
     def push(self, name: str, rest: str) -> None:
-        label, out, marks = _label(name, rest, bool(self.open.get("article") or self.open.get("main")))
+        label, out, marks, sure = _label(name, rest, bool(self.open.get("article") or self.open.get("main")))
         _, parent, hidden = self.stack[-1]
         if self.left_out is not None:
             out |= len(self.parents) in self.left_out
-        elif marks and not (hidden or out):
+        elif marks and not (hidden or out) and (sure or name not in HEADINGS):
             self.flush()
             self.marks[len(self.parents)] = marks
+            if not sure:
+                self.topics.add(len(self.parents))
         self.stack.append((name, len(self.parents), hidden or out))
         self.parents.append(parent)
         self.names.append(name)
@@ -208,12 +218,17 @@ def _high(page: _Page, blocks: list[tuple[int, str, int]]) -> np.ndarray:
 
 def _named_out(page: _Page) -> set[int]:
     """The elements to leave out for words in their class or id: all but layout wrappers."""
-    last, held = _ends(page.parents), np.zeros(len(page.parents) + 1)
+    last, (held, spoken, every) = _ends(page.parents), np.zeros((3, len(page.parents) + 1))
     texts = [b for b in page.blocks if not _is_menu(b)]
     for block, high in zip(texts, _high(page, texts) if texts else []):
-        held[block[0] + 1] += high * (len(block[1]) - block[2])
-    held = np.cumsum(held)
+        size = len(block[1]) - block[2]
+        held[block[0] + 1] += high * size
+        # a label next to paragraphs gets some of their score, but has no sentences of its own
+        spoken[block[0] + 1] += (high and PUNCTUATION.search(block[1]) is not None) * size
+        every[block[0] + 1] += size
+    held, spoken, every = np.cumsum(held), np.cumsum(spoken), np.cumsum(every)
     share = lambda k: (held[last[k] + 1] - held[k]) / max(held[-1], 1)
+    scores_high = lambda k: 0 < every[last[k] + 1] - every[k] <= (spoken[last[k] + 1] - spoken[k]) / MOST
     articles = [k for k, name in enumerate(page.names) if name in ARTICLES and k not in page.marks]
     named: dict[str, list[int]] = {}
     for k, marks in page.marks.items():
@@ -221,7 +236,8 @@ def _named_out(page: _Page) -> set[int]:
         article = bisect_left(articles, k) < bisect_right(articles, last[k])
         # replies can be article elements too, so one inside proves less there
         wrapper = share(k) > (MOST if article else NEARLY_ALL) if replies else article or share(k) > MOST
-        if page.names[k] not in ("html", "body", *ARTICLES) and not wrapper:
+        topic = k in page.topics and scores_high(k)
+        if page.names[k] not in ("html", "body", *ARTICLES) and not (wrapper or topic):
             named.setdefault("" if replies else min(marks), []).append(k)
     out: set[int] = set()
     for word, elements in named.items():
@@ -264,9 +280,15 @@ def main_text(html: str | None) -> str:
         return ""
     # blocks of link text do not show where the content is, but those inside it belong to it
     blocks = [b for b in page.blocks if not _is_menu(b)] or page.blocks
-    chosen = [b[0] for b, good in zip(blocks, _high(page, blocks)) if good or page.names[b[0]] == "h1"]
+    high = _high(page, blocks)
+    chosen = [b[0] for b, good in zip(blocks, high) if good]
     menus = sorted(b[0] for b in page.blocks if _is_menu(b) and page.names[b[0]] not in HEADINGS)
     first, last = _content(page, chosen, menus)
+    inside = lambda a, b: bisect_right(menus, b) - bisect_left(menus, a)
+    for title in (b[0] for b in page.blocks if page.names[b[0]] == "h1"):
+        wider = (first, last) if first <= title <= last else _content(page, [title, *chosen], menus)
+        if inside(*wider) == inside(first, last):
+            first, last = min(first, wider[0]), max(last, wider[1])
     return "\n".join(b[1] for b in page.blocks if first <= b[0] <= last)
 
 

@@ -13,6 +13,7 @@ side in none of its pieces, so every such place is a cut.
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -20,18 +21,19 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import sentencepiece
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from sentencepiece import sentencepiece_model_pb2
 
 from barwise.llm.words import append_column, flat, slices
+from barwise.session import run_dir
+from barwise.sources import sinks
 
 CHUNK = 32_768
 MARGIN = 2_048
 SPACE = "▁"
 IDS = T.ArrayType(T.IntegerType())
-KEY = ["doc_id", "text_hash"]
 
 
 def read_model(path: str | None = None) -> bytes:
@@ -123,22 +125,32 @@ def _encode_whole(model: bytes, texts: pa.Array) -> pa.Array:
     return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
 
-def _encode_giants(giants: DataFrame, model: bytes, chunk: int) -> DataFrame:
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut(giants: DataFrame, model: bytes, chunk: int) -> DataFrame:
+    """The chunks (row, doc_id, text_hash, k, size, last, part) of each text, each with a margin of the next one.
+
+    ``row`` is new for every input row, so repeated and null ids stay apart.
+    """
+    schema = T.StructType([T.StructField("row", T.StringType()), *giants.schema.fields[:2],
+                           *(T.StructField(c, t) for c, t in (("k", T.LongType()), ("size", T.LongType()), ("last", T.BooleanType()),
+                                                              ("part", T.StringType())))])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in range(len(batch)):
-                doc_id, text_hash, text = (batch.column(k)[row].as_py() for k in range(3))
-                text = coder(model).lead + text
+            for at in range(len(batch)):
+                row, text = uuid.uuid4().hex, coder(model).lead + batch.column(2)[at].as_py()
                 n = max(1, -(-len(text) // chunk))
-                for k in range(0, n, 16):
-                    part = range(k, min(n, k + 16))
-                    yield pa.RecordBatch.from_pydict({
-                        "doc_id": [doc_id] * len(part), "text_hash": [text_hash] * len(part), "k": list(part),
-                        "size": [min(chunk, len(text) - i * chunk) for i in part], "last": [i == n - 1 for i in part],
-                        "part": [text[i * chunk : (i + 1) * chunk + MARGIN] for i in part]},
-                        schema=pa.schema([("doc_id", kind), ("text_hash", pa.int64()), ("k", pa.int64()), ("size", pa.int64()),
-                                          ("last", pa.bool_()), ("part", pa.string())]))
+                for part in (range(k, min(n, k + 16)) for k in range(0, n, 16)):
+                    own = batch.slice(at, 1).take(pa.array([0] * len(part)))
+                    columns = [pa.array([row] * len(part)), own.column(0), own.column(1), pa.array(part, pa.int64()),
+                               pa.array([min(chunk, len(text) - k * chunk) for k in part], pa.int64()), pa.array([k == n - 1 for k in part]),
+                               pa.array([text[k * chunk : (k + 1) * chunk + MARGIN] for k in part], pa.string())]
+                    yield pa.RecordBatch.from_arrays(columns, names=schema.fieldNames())
 
+    # written once: a second run of the same rows would name them anew
+    return sinks.write_and_read(giants.mapInArrow(run, schema), run_dir(giants.sparkSession, "text-chunks"))
+
+
+def _encode_giants(giants: DataFrame, model: bytes, chunk: int) -> DataFrame:
     def matrix(part: pa.Array, size: pa.Array, last: pa.Array) -> pa.Array:
         found = (coder(model).transfer(*row) for row in zip(part.to_pylist(), size.to_pylist(), last.to_pylist()))
         return pa.array([None if m is None else m.tobytes() for m in found], pa.binary())
@@ -147,37 +159,38 @@ def _encode_giants(giants: DataFrame, model: bytes, chunk: int) -> DataFrame:
         group = group.sort_values("k")
         reach = coder(model).reach
         if group["matrix"].isna().any():
-            return group[KEY + ["k"]].assign(entry=-1, leave=-1)
+            return group[["row", "k"]].assign(entry=-1, leave=-1)
         states = boundary_states([np.frombuffer(m, np.float32).reshape(reach, reach) for m in group["matrix"]])
-        return group[KEY + ["k"]].assign(entry=states[:-1], leave=states[1:])
+        return group[["row", "k"]].assign(entry=states[:-1], leave=states[1:])
 
     def encode(part: pa.Array, size: pa.Array, entry: pa.Array, leave: pa.Array) -> pa.Array:
         rows = zip(part.to_pylist(), size.to_pylist(), entry.to_pylist(), leave.to_pylist())
         return coder(model).encode([text[i : n + j] for text, n, i, j in rows])
 
-    id_type = giants.schema["doc_id"].dataType.simpleString()
-    kind = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string()}[id_type]
-    chunks = giants.mapInArrow(cut, f"doc_id {id_type}, text_hash long, k long, size long, last boolean, part string")
-    moves = append_column(chunks, ["part", "size", "last"], "matrix", T.BinaryType(), matrix, keep=False)
-    states = moves.groupBy(KEY).applyInPandas(scan, f"doc_id {id_type}, text_hash long, k long, entry long, leave long")
-    known = chunks.join(states.where("entry >= 0"), [*KEY, "k"])
-    coded = append_column(known, ["part", "size", "entry", "leave"], "ids", IDS, encode, keep=False)
-    joined = coded.groupBy(KEY).agg(F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("k", "ids"))), lambda x: x.ids)).alias("ids"))
-    uncut = giants.join(states.where("entry < 0 AND k = 0"), KEY, "left_semi")
-    return joined.unionByName(append_column(uncut, ["text"], "ids", IDS, lambda t: _encode_whole(model, t), keep=False))
+    def in_order(value: str) -> Column:
+        return F.transform(F.array_sort(F.collect_list(F.struct("k", value))), lambda x: x[value])
+
+    chunks = _cut(giants, model, chunk)
+    moves = append_column(chunks.select("row", "k", "part", "size", "last"), ["part", "size", "last"], "matrix", T.BinaryType(), matrix, keep=False)
+    known = chunks.join(moves.groupBy("row").applyInPandas(scan, "row string, k long, entry long, leave long"), ["row", "k"])
+    owner = [F.first("doc_id").alias("doc_id"), F.first("text_hash").alias("text_hash")]
+    coded = append_column(known.where("entry >= 0"), ["part", "size", "entry", "leave"], "ids", IDS, encode, keep=False)
+    joined = coded.groupBy("row").agg(*owner, F.flatten(in_order("ids")).alias("ids")).drop("row")
+    uncut = known.where("entry < 0").withColumn("part", F.substring("part", F.lit(1), F.col("size")))
+    uncut = uncut.groupBy("row").agg(*owner, F.array_join(in_order("part"), "").alias("text")).drop("row")
+    whole = append_column(uncut, ["text"], "ids", IDS, lambda texts: coder(model).encode(texts.to_pylist()), keep=False)
+    return joined.unionByName(whole)
 
 
 def encode(docs: DataFrame, model: bytes, chunk: int = CHUNK) -> DataFrame:
-    """(doc_id, text_hash, ids) of every different (doc_id, text) of ``docs``.
+    """(doc_id, text_hash, ids), one row for each row of ``docs``, whatever its length.
 
-    Null counts as empty, which has no ids. Rows that repeat a giant text under one doc_id give one
-    row. A text with a run of over ``MARGIN`` characters that the model might join is encoded whole.
+    Null counts as empty, which has no ids. Ids may repeat or be null. A text with a run of over
+    ``MARGIN`` characters that the model might join is encoded whole.
     """
     texts = docs.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"), F.coalesce("text", F.lit("")).alias("text"))
-    short = texts.where(F.length("text") <= chunk)
-    short = append_column(short, ["text"], "ids", IDS, lambda t: _encode_whole(model, t), keep=False)
-    giants = texts.where(F.length("text") > chunk).dropDuplicates(KEY)
-    return short.unionByName(_encode_giants(giants, model, chunk))
+    short = append_column(texts.where(F.length("text") <= chunk), ["text"], "ids", IDS, lambda t: _encode_whole(model, t), keep=False)
+    return short.unionByName(_encode_giants(texts.where(F.length("text") > chunk), model, chunk))
 
 
 def decode(coded: DataFrame, model: bytes) -> DataFrame:

@@ -1,6 +1,7 @@
 """Page text, web archives and URL rules on pages made up for the tests."""
 
 import hashlib
+import re
 import zipfile
 
 import pyarrow.fs as pafs
@@ -52,6 +53,32 @@ def test_layout_wrappers_keep_their_text(start, end):
     assert html.main_text(page) == f"{LONG.strip()}\nShort one."
 
 
+@pytest.mark.parametrize("part", [
+    '<p><a href="/blog/hidden-gems">Some gems</a>, and more, of them.</p>', '<p title="a hidden gem">Text, of some length.</p>',
+    '<p data-role="search">Text, of some length.</p>', '<p data-class="comments" data-hidden>Text, of some length.</p>',
+    '<h2 id="market-share">Market share</h2>', '<h2 class="h" id="related-work">Related work</h2>',
+    f'<section id="social-policy"><h2>Social policy</h2><p>{LONG.strip()}</p></section>'])
+def test_attributes_that_only_mention_a_part_keep_their_text(part):
+    page = f"<body><article><p>{LONG}</p>{part}<p>{LONG}</p></article></body>"
+    want = [re.sub("<[^>]+>", "", x).strip() for x in re.sub(r"</h2><p>", "</h2>\n<p>", part).split("\n")]
+    assert html.main_text(page).split("\n") == [LONG.strip(), *want, LONG.strip()]
+
+
+@pytest.mark.parametrize("part", [
+    '<p hidden>Text, of some length.</p>', "<p aria-hidden='true'>Text, of some length.</p>", '<div role=search>Text, of some length.</div>',
+    '<div id="share-facebook">Share on that page</div>', '<div class="cookie-bar">We use cookies, as all do. Go on, or leave.</div>',
+    f'<div id="comment-12"><p>{LONG}</p></div>'])
+def test_parts_that_say_so_are_left_out(part):
+    assert html.main_text(f"<body><article><p>{LONG}</p>{part}<p>{LONG}</p></article></body>") == f"{LONG.strip()}\n{LONG.strip()}"
+
+
+def test_a_site_name_in_a_heading_brings_no_menu():
+    menu = '<ul><li><a href="/">Home</a><li><a href="/n">News</a></ul>'
+    article = f"<div><h2>Title</h2><p>{LONG}</p></div>"
+    assert html.main_text(f"<body><div><h1>Site name</h1>{menu}</div>{article}</body>") == f"Title\n{LONG.strip()}"
+    assert html.main_text(f"<body>{menu}<div><h1>Head</h1>{article}</div></body>") == f"Head\nTitle\n{LONG.strip()}"
+
+
 def test_links_inside_the_article_stay():
     page = f"""<body><ul><li><a href="/">Menu</a></ul><div class="post"><h1><a href="a">Title</a></h1><p>{LONG}</p>
 <h2><a href="b">Names</a></h2><ul><li><a href="c">Ada</a><li><a href="d">Bo</a></ul><p>{LONG}</p></div></body>"""

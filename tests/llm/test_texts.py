@@ -155,6 +155,17 @@ def test_chunks_give_the_ids_of_the_whole_text(spark, chunk):
     assert pieces.encode(docs.limit(0), model).count() == 0
 
 
+def test_every_row_keeps_its_ids(spark):
+    model = pieces.read_model()
+    library = sentencepiece.SentencePieceProcessor(model_proto=model)
+    # long and short texts under equal and null ids, equal rows, and a long run that cannot be cut
+    rows = [("a", "one two " * 90), ("a", "one two " * 90), ("a", "three " * 90), (None, "four " * 90), (None, None), (None, "-" * 5000), ("a", "x"), ("a", "x")]
+    docs = spark.createDataFrame([(i, t, 1) for i, t in rows], "doc_id string, text string, K int")
+    found = pieces.encode(docs, model, 100).collect()
+    want = [(i, tuple(library.encode(t or ""))) for i, t in rows]
+    assert sorted(((r.doc_id, tuple(r.ids)) for r in found), key=str) == sorted(want, key=str)
+
+
 def test_max_plus_products_are_associative():
     rng = np.random.default_rng(2)
     a, b, c = (np.where(rng.random((5, 5)) < 0.3, -np.inf, rng.integers(0, 9, (5, 5))) for _ in range(3))
