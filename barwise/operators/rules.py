@@ -1,20 +1,25 @@
 """User rules that open and close long and short positions.
 
-What a bar does depends on the position before it, which depends on all bars before, so each
-contract's bars are walked in time order. Only bars on which some rule holds are walked.
+What a bar does depends on the position before it, so each bar is a map from the position before to
+the one after. Maps combine in any grouping: each contract's months are scanned side by side, for every
+position they may start with, and the few results are then chained in time order.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwise import constants as C
 
-CHANGE = "symbol string, ts timestamp_ntz, close double, action string, code int, size int, direction int"
+FLAT = 0
+#: Per month of a contract and position at its start: the position at its end and the changes on the way.
+SCANNED = ("symbol string, month date, ends array<int>, "
+           "changes array<array<struct<ts: timestamp_ntz, close: double, rule: int, held: int>>>")
 
 
 @dataclass(frozen=True)
@@ -34,38 +39,73 @@ class Rule:
         return C.LONG if self.code <= C.LONG_OPEN_LAST else C.SHORT
 
 
-def _first(rules: list[Rule]) -> Column:
-    """Place in ``rules`` of the first that holds, else null."""
-    return F.coalesce(*(F.when(rule.condition, F.lit(k)) for k, rule in enumerate(rules)), F.lit(None).cast("int"))
+def _first(rules: dict[int, Rule]) -> Column:
+    """Place of the first rule that holds, else null."""
+    return F.coalesce(*(F.when(rule.condition, F.lit(k)) for k, rule in rules.items()), F.lit(None).cast("int"))
+
+
+def position_changes(features: DataFrame, rules: list[Rule], may_buy: Column | None = None, may_sell: Column | None = None,
+                     start: DataFrame | None = None) -> DataFrame:
+    """symbol, ts, close, ``rule`` that acts and ``held``, the place of the rule that opened the position, counted from 1.
+
+    ``may_buy`` and ``may_sell`` tell whether an order on that side passes; one that does not changes
+    nothing. ``start`` (symbol, held) gives positions held before; other symbols start flat.
+    """
+    opening = {k: r for k, r in enumerate(rules) if r.opens is not None}
+    closing = {side: _first({k: r for k, r in enumerate(rules) if r.opens is None and r.closes in (None, side)}) for side in (C.LONG, C.SHORT)}
+    may_buy, may_sell = (F.lit(True) if may is None else may for may in (may_buy, may_sell))
+    entry = _first(opening)
+    longs = [k for k, r in opening.items() if r.opens == C.LONG]
+    rows = features.select("symbol", "ts", "close", F.when(F.when(entry.isin(longs), may_buy).otherwise(may_sell), entry).alias("entry"),
+                           F.when(may_sell, closing[C.LONG]).alias("exit_long"), F.when(may_buy, closing[C.SHORT]).alias("exit_short"))
+    rows = rows.where(F.coalesce("entry", "exit_long", "exit_short").isNotNull()).withColumn("month", F.trunc("ts", "month"))
+    is_long = np.array([False, *(r.opens == C.LONG for r in rules)])
+    positions = len(is_long)
+
+    def scan(bars: pd.DataFrame) -> pd.DataFrame:
+        bars = bars.sort_values("ts")
+        entry, exit_long, exit_short = (bars[c].fillna(-1).to_numpy().astype(int) for c in ("entry", "exit_long", "exit_short"))
+        leave = np.where(is_long, exit_long[:, None], exit_short[:, None])
+        after = np.where(leave >= 0, 0, np.arange(positions))
+        after[:, 0] = entry + 1
+        step = 1
+        while step < len(after):
+            after[step:] = np.take_along_axis(after[step:], after[:-step], axis=1)
+            step *= 2
+        before, changes = np.vstack([np.arange(positions), after[:-1]]), []
+        for s in range(positions):
+            at = np.flatnonzero(before[:, s] != after[:, s])
+            held = np.maximum(before[at, s], after[at, s])
+            rule = np.where(before[at, s] == 0, entry[at], leave[at, held])
+            found = bars.iloc[at]
+            changes.append([{"ts": t, "close": c, "rule": r, "held": h} for t, c, r, h in zip(found["ts"], found["close"], rule.tolist(), held.tolist())])
+        return pd.DataFrame({"symbol": bars["symbol"].iloc[:1], "month": bars["month"].iloc[:1], "ends": [after[-1].tolist()], "changes": [changes]})
+
+    months = rows.groupBy("symbol", "month").applyInPandas(scan, SCANNED)
+    held = F.lit(FLAT)
+    if start is not None:
+        months = months.join(start.select("symbol", F.col("held").alias("_held")), "symbol", "left")
+        held = F.coalesce("_held", held)
+    earlier = Window.partitionBy("symbol").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    months = months.withColumn("_earlier", F.collect_list("ends").over(earlier))
+    at_start = F.aggregate("_earlier", held.cast("int"), lambda at, ends: ends[at])
+    return months.withColumn("_start", at_start).select("symbol", F.inline(F.col("changes")[F.col("_start")]))
+
+
+def described(changes: DataFrame, rules: list[Rule]) -> DataFrame:
+    """symbol, ts, close, action, code, size and direction of :func:`position_changes`; an exit has the size that was open."""
+    look_up = lambda values, at: F.array(*(F.lit(v).cast("int") for v in values))[at]
+    opened = F.col("held") - 1
+    return changes.select(
+        "symbol", "ts", "close", F.when(F.col("rule") == opened, F.lit("entry")).otherwise(F.lit("exit")).alias("action"),
+        look_up([r.code for r in rules], F.col("rule")).alias("code"), look_up([r.size for r in rules], opened).alias("size"),
+        look_up([r.opens for r in rules], opened).alias("direction"))
 
 
 def follow(features: DataFrame, rules: list[Rule]) -> DataFrame:
-    """Position changes (see ``CHANGE``) of each symbol, which starts flat.
+    """Position changes (see :func:`described`) of each symbol, which starts flat.
 
     On a flat bar the first opening rule that holds opens a position, otherwise the first closing
-    rule that holds closes it; a null condition does not hold. An exit has the size that was open.
+    rule that holds closes it; a null condition does not hold.
     """
-    entries = [r for r in rules if r.opens is not None]
-    exits = {side: [r for r in rules if r.opens is None and r.closes in (None, side)] for side in (C.LONG, C.SHORT)}
-    rows = features.select("symbol", "ts", "close", _first(entries).alias("entry"), _first(exits[C.LONG]).alias("exit_long"),
-                           _first(exits[C.SHORT]).alias("exit_short"))
-    rows = rows.where(F.coalesce("entry", "exit_long", "exit_short").isNotNull())
-    opening = [(r.opens, r.code, r.size) for r in entries]
-    closing = {side: [r.code for r in found] for side, found in exits.items()}
-    long = C.LONG  # a plain number, so that workers can walk without this library
-
-    def walk(bars: pd.DataFrame) -> pd.DataFrame:
-        changes, held = [], None
-        for bar in bars.sort_values("ts").itertuples():
-            if held is None:
-                if pd.notna(bar.entry):
-                    held = opening[int(bar.entry)]
-                    changes.append((bar.symbol, bar.ts, bar.close, "entry", held[1], held[2], held[0]))
-                continue
-            found = bar.exit_long if held[0] == long else bar.exit_short
-            if pd.notna(found):
-                changes.append((bar.symbol, bar.ts, bar.close, "exit", closing[held[0]][int(found)], held[2], held[0]))
-                held = None
-        return pd.DataFrame(changes, columns=["symbol", "ts", "close", "action", "code", "size", "direction"])
-
-    return rows.groupBy("symbol").applyInPandas(walk, CHANGE)
+    return described(position_changes(features, rules), rules)

@@ -1,13 +1,14 @@
 """User rules, lasting tables and monthly optimisation."""
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from barwise import constants as C
 from barwise import schemas
-from barwise.operators.rules import Rule, follow
+from barwise.operators.rules import Rule, follow, position_changes
 from barwise.plans import backtest, custom, market, sweep
 from barwise.sources import sinks
 
@@ -26,6 +27,33 @@ def test_rules_open_and_close_both_ways(spark):
     assert follow(bars.limit(0), rules).count() == 0
 
 
+def walked(bars, rules, held=None):
+    """Changes of one contract bar by bar; ``rules`` are (code, moves, size, closes)."""
+    out = []
+    for ts, close, move in bars:
+        for code, moves, size, closes in rules:
+            opens = None if code < 10000 else C.LONG if code < 10010 else C.SHORT
+            if move in moves and (opens is not None if held is None else opens is None and closes in (None, held[0])):
+                out.append((ts, code, size if held is None else held[1], opens if held is None else held[0]))
+                held = (opens, size) if held is None else None
+                break
+    return out
+
+
+def test_months_side_by_side_equal_a_walk(spark):
+    pick = random.Random(8)
+    first = dt.datetime(2025, 11, 20, 9)
+    series = {s: [(first + dt.timedelta(hours=5 * k), float(k), pick.choice("abcdef ")) for k in range(n)] for s, n in (("A", 700), ("B", 300), ("C", 1))}
+    spec = [(10001, "a", 3, None), (10011, "ab", 1, None), (88, "c", 1, None), (10002, "d", 2, None), (91, "be", 1, C.LONG), (92, "af", 1, C.SHORT)]
+    bars = spark.createDataFrame([(s, *b) for s, rows in series.items() for b in rows], "symbol string, ts timestamp_ntz, close double, move string")
+    rules = [Rule(code, F.col("move").isin(list(moves)), size, closes) for code, moves, size, closes in spec]
+    got = sorted((r.symbol, r.ts, r.code, r.size, r.direction) for r in follow(bars, rules).collect())
+    assert got == sorted((s, *c) for s, rows in series.items() for c in walked(rows, spec))
+    # a position held before: B is long by the rule in fourth place
+    held = position_changes(bars, rules, start=spark.createDataFrame([("B", 4)], "symbol string, held int"))
+    assert sorted(r.ts for r in held.where("symbol = 'B'").collect()) == [c[0] for c in walked(series["B"], spec, (C.LONG, 2))]
+
+
 def test_rules_run_alike_from_ticks_and_from_a_bar_table(spark, sf0001, scratch):
     market.tick_bar_build(spark, sf0001, scratch)
     from_ticks = custom.rule_backtest(spark, sf0001, out_dir=f"{scratch}/ticks")
