@@ -28,6 +28,7 @@ from barwise.sources import sinks, tables
 LONG_REVERSED, SHORT_REVERSED = 91, 92
 # Short averages on 5-minute morning bars, which the trend rules are written for.
 TREND_PROFILE = C.Profile(fast_period=8, slow_period=20, lookback=8)
+TREND_STRATEGY = "TrendRules"
 
 
 def with_column_indicator(bars: DataFrame, name: str, build: Callable[[Window], Column], keys: Sequence[str] = ("symbol",),
@@ -118,7 +119,7 @@ def published_calendar(spark: SparkSession, base_dir: str, bars: DataFrame) -> D
 
 
 def rule_backtest(spark: SparkSession, base_dir: str, rules: list[Rule] | None = None, profile: C.Profile = TREND_PROFILE,
-                  bars_path: str | None = None, strategy_name: str = "TrendRules", now: dt.datetime = inputs.DEFAULT_NOW,
+                  bars_path: str | None = None, strategy_name: str = TREND_STRATEGY, now: dt.datetime = inputs.DEFAULT_NOW,
                   out_dir: str | None = None) -> DataFrame:
     """Performance of user rules per contract, opening code and exit code.
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from barwise import constants as C
 from barwise.functions import clock
 from barwise.operators import align, calendar, indicators, ledger, signals
+from barwise.operators.rules import Rule
 
 FEATURE_COLUMNS = [
     "symbol", "ts", "close", "trading_date", "tod", "ema_fast", "ema_slow", "cross", "net_cross",
@@ -65,15 +66,18 @@ def features(bars: DataFrame, daily: DataFrame, settlement: DataFrame, profile:
     rows = indicators.trailing_sum(rows, keys, "cross", param(profile, "lookback"), "net_cross", rn="_rn",
                                    choices=lookbacks)
     rows = rows.withColumn("net_cross", F.col("net_cross").cast("int")).drop("_rn")
+    rows = with_daily(rows, daily, profile, days_from if days_from is not None else bars)
+    return calendar.flag_settlement(rows, settlement, "trading_date", "is_settlement")
+
+
+def with_daily(rows: DataFrame, daily: DataFrame, profile: C.Profile | None, days_from: DataFrame) -> DataFrame:
+    """Bars with their trading date, clock time, daily average and whether their date has a daily bar."""
     t = clock.whole_second("ts")
     rows = rows.withColumn("trading_date", clock.trading_date(t)).withColumn("tod", clock.time_of_day(t))
     look = daily_lookup(daily)
-    source = days_from if days_from is not None else bars
     rows = align.attach_daily(rows, look, ["close", "rn", "cum"], align.COMPLETED, out="_daily",
-                              days_from=source.select("symbol", "ts"))
-    rows = _with_daily_sma(rows, look, profile)
-    rows = calendar.flag_settlement(rows, settlement, "trading_date", "is_settlement")
-    return rows
+                              days_from=days_from.select("symbol", "ts"))
+    return _with_daily_sma(rows, look, profile)
 
 
 def _with_daily_sma(rows: DataFrame, look: DataFrame, profile: C.Profile | None) -> DataFrame:
@@ -97,6 +101,16 @@ def warmed_up(profile: C.Profile | None) -> Column:
     return base & (F.col("sma_period").isNull() | F.col("daily_sma").isNotNull())
 
 
+def short_rules(profile: C.Profile) -> list[Rule]:
+    """The short strategy as rules over the features."""
+    warm, settle, exact = warmed_up(profile), profile.settle_exit_tod, profile.exact_exit_time
+    return [
+        Rule(C.SHORT_OPEN_CODE, warm & signals.entry_candidate(C.SHORT), profile.short_size),
+        Rule(C.SETTLEMENT_EXIT, warm & signals.settlement_candidate(settle, exact)),
+        Rule(C.DAY_CLOSE_EXIT, warm & signals.reversal_candidate(profile.close_exit_tod, exact, settle)),
+    ]
+
+
 @dataclass(frozen=True)
 class Gate:
     """Execution-mode gate: the ledger, the mode and the fixed ``now``."""

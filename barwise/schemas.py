@@ -74,3 +74,16 @@ TRADES = _struct(
 )
 TRACE = _struct(("message", _S))
 RUN_LOG = _struct(("exec_ts", _TS), ("service", _S), ("msg_type", _S), ("message", _S))
+
+# What a contract carries from its last bar to the next in a live run: that bar's time and number, the sums before
+# and values of both averages, the last sign of their difference and the latest crosses.
+CARRIED = _struct(
+    ("last_ts", _TS), ("n", _L), ("fast_sum", _D), ("fast", _D), ("slow_sum", _D), ("slow", _D), ("sign", _I),
+    ("crosses", T.ArrayType(_I)),
+)
+# The same per contract, with the place of the rule that opened its position (0: none).
+LIVE_STATE = _struct(("symbol", _S), *((f.name, f.dataType) for f in CARRIED.fields), ("held", _I))
+AVERAGED_BARS = _struct(
+    ("symbol", _S), ("ts", _TS), ("close", _D), ("ema_fast", _D), ("ema_slow", _D), ("cross", _I), ("net_cross", _I),
+    ("carried", CARRIED),
+)

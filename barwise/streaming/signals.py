@@ -1,188 +1,126 @@
 """Streaming signals and order recording.
 
-Bars arrive as a stream; the daily series, settlement calendar, instruments and
-ledger are static. Stream-static equi-joins attach the per-date daily flags, the
-settlement flag, the order symbol and the recorded-order flags, then
-``applyInPandasWithState`` carries, per contract, the two averages with their
-seed sums, the last cross sign, the last ``lookback`` crosses and the position.
-The state is a handful of numbers per contract; each call sees only that
-contract's bars of one micro-batch.
-
-Orders are recorded by ``foreachBatch`` with the ledger's anti join, so a
-replayed micro-batch appends nothing twice.
+Bars arrive as a stream; the daily series, settlement dates, instruments and ledger are static. Each
+micro-batch is one run of the batch plan: averages and crosses go on from the numbers that the last
+micro-batch left for each contract, the rules are the same Column conditions as in a backtest, and
+positions go on from the ones held. What a contract leaves is one row of a state table.
+
+Orders are recorded before the state is written, and only if they are new. A micro-batch that is
+replayed after a failure so finds either its orders or its whole result and repeats nothing. State that
+was computed from stored history starts a stream in the middle of it.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from decimal import ROUND_HALF_UP, Decimal
+from collections.abc import Callable
+from dataclasses import dataclass
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from barwise import constants as C
 from barwise import schemas
-from barwise.functions import clock
-from barwise.operators import calendar
-from barwise.operators import ledger as L
-from barwise.plans.strategy import daily_lookup
-
-ORDER_SCHEMA = T.StructType(
-    [T.StructField(c, t, True) for c, t in (
-        ("strategy", T.StringType()), ("symbol", T.StringType()), ("signal_ts", T.TimestampNTZType()),
-        ("side", T.IntegerType()), ("size", T.IntegerType()), ("price", T.DoubleType()),
-        ("deal_price", T.StringType()), ("day_trade", T.IntegerType()), ("time_in_force", T.IntegerType()),
-        ("code", T.IntegerType()),
-    )]
-)
-STATE_SCHEMA = T.StructType(
-    [T.StructField(c, t, True) for c, t in (
-        ("last_ts", T.TimestampNTZType()), ("count", T.LongType()), ("fast_sum", T.DoubleType()),
-        ("fast", T.DoubleType()), ("slow_sum", T.DoubleType()), ("slow", T.DoubleType()),
-        ("last_sign", T.IntegerType()), ("crosses", T.StringType()), ("position", T.IntegerType()),
-    )]
-)
-
-
-def daily_flags(daily: DataFrame, sma_period: int | None) -> DataFrame:
-    """Per (symbol, calendar date) from the first daily date to the day after the last:
-    whether the date has a daily bar, its sma and the sma of the latest earlier bar."""
-    look = daily_lookup(daily)
-    if sma_period is None:
-        look = look.withColumn("sma", F.lit(None).cast("double"))
-    else:
-        earlier = look.select("symbol", (F.col("rn") + sma_period).alias("rn"), F.col("cum").alias("_prev"))
-        look = look.join(earlier, ["symbol", "rn"], "left").withColumn(
-            "sma",
-            F.when(F.col("rn") >= sma_period, ((F.col("cum") - F.coalesce("_prev", F.lit(0))) / sma_period).cast("double")),
-        )
-    per_day = look.select("symbol", F.to_date("ts").alias("date"), "sma", F.lit(True).alias("_bar"))
-    span = per_day.groupBy("symbol").agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
-    dates = span.select("symbol", F.explode(F.sequence("lo", F.date_add("hi", 1))).alias("date"))
-    grid = dates.join(per_day, ["symbol", "date"], "left")
-    w = Window.partitionBy("symbol").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
-    grid = grid.withColumn("prev_sma", F.last(F.when(F.col("_bar"), F.struct("sma")), ignorenulls=True).over(w)["sma"])
-    return grid.select(
-        "symbol", "date", F.coalesce("_bar", F.lit(False)).alias("same_day"), F.col("sma").alias("same_sma"), "prev_sma",
-    )
-
-
-def enrich(bars: DataFrame, flags: DataFrame, settlement: DataFrame, instruments: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Stream-static joins: daily flags, settlement day, order symbol and recorded sides."""
-    t = clock.whole_second("ts")
-    rows = bars.select("symbol", "ts", "close").withColumn("trading_date", clock.trading_date(t)).withColumn(
-        "tod", clock.time_of_day(t)
-    ).withColumn("date", F.to_date("ts"))
-    rows = rows.join(flags, ["symbol", "date"], "left")
-    after_close = F.col("tod") >= C.DAILY_COMPLETE_TOD
-    rows = rows.withColumn(
-        "daily_sma", F.when(F.coalesce("same_day", F.lit(False)) & after_close, F.col("same_sma")).otherwise(F.col("prev_sma"))
-    ).withColumn("same_day", F.coalesce("same_day", F.lit(False)))
-    rows = calendar.flag_settlement(rows, settlement, "trading_date", "is_settlement")
-    names = instruments.select(F.col("symbol").alias("_s"), F.col("order_symbol").alias("_os"))
-    rows = rows.join(F.broadcast(names), rows["symbol"] == names["_s"], "left").withColumn(
-        "order_symbol", F.coalesce("_os", "symbol")
-    )
-    recorded = ledger.groupBy(F.col("symbol").alias("order_symbol"), F.col("signal_ts").alias("ts")).agg(
-        F.max((F.col("side") == C.BUY).cast("int")).alias("rec_buy"),
-        F.max((F.col("side") == C.SELL).cast("int")).alias("rec_sell"),
-    )
-    rows = rows.join(recorded, ["order_symbol", "ts"], "left")
-    return rows.select(
-        "symbol", "order_symbol", "ts", "close", "tod", "daily_sma", "same_day", "is_settlement",
-        F.coalesce("rec_buy", F.lit(0)).alias("rec_buy"), F.coalesce("rec_sell", F.lit(0)).alias("rec_sell"),
-    )
-
-
-def _round9(x: float) -> Decimal:
-    return Decimal(repr(x)).quantize(Decimal("1e-9"), rounding=ROUND_HALF_UP)
-
-
-def signal_state_fn(profile: C.Profile, strategy_name: str, mode: int, now: dt.datetime):
-    """The per-contract state function for ``applyInPandasWithState`` (short strategy)."""
-    fa, sa = 2.0 / (profile.fast_period + 1), 2.0 / (profile.slow_period + 1)
-    cutoff = now - dt.timedelta(minutes=C.GATE_GRACE_MINUTES)
-
-    def at(tod: int, target: int) -> bool:
-        return tod == target if profile.exact_exit_time else tod >= target
-
-    def passes(ts, recorded: int) -> bool:
-        return mode == C.ANALYSIS_MODE or recorded == 1 or ts >= cutoff
-
-    def step(key, frames, state):
-        if state.exists:
-            (last_ts, count, fast_sum, fast, slow_sum, slow, last_sign, crosses, position) = state.get
-        else:
-            last_ts, count, fast_sum, fast, slow_sum, slow, last_sign, crosses, position = None, 0, 0.0, None, 0.0, None, 0, "", 0
-        window = [int(c) for c in crosses.split(",") if c]
-        out = []
-        pdf = pd.concat(list(frames), ignore_index=True).sort_values("ts", kind="stable")
-        for row in pdf.itertuples(index=False):
-            ts = row.ts.to_pydatetime() if hasattr(row.ts, "to_pydatetime") else row.ts
-            if last_ts is not None and ts <= last_ts:
-                continue
-            last_ts = ts
-            count += 1
-            x = float(row.close)
-            if count < profile.fast_period:
-                fast_sum += x
-            elif count == profile.fast_period:
-                fast = (fast_sum + x) / profile.fast_period
-            else:
-                fast = fa * x + (1 - fa) * fast
-            if count < profile.slow_period:
-                slow_sum += x
-            elif count == profile.slow_period:
-                slow = (slow_sum + x) / profile.slow_period
-            else:
-                slow = sa * x + (1 - sa) * slow
-            cross = 0
-            if fast is not None and slow is not None:
-                d = _round9(fast - slow)
-                sign = (d > 0) - (d < 0)
-                if sign > 0 and last_sign < 0:
-                    cross = 1
-                elif sign < 0 and last_sign > 0:
-                    cross = -1
-                if sign != 0:
-                    last_sign = sign
-            window = (window + [cross])[-profile.lookback:]
-            net = sum(window)
-            warm = fast is not None and slow is not None and (profile.sma_period is None or not pd.isna(row.daily_sma))
-            same = bool(row.same_day)
-            tod = int(row.tod)
-            entry = warm and same and net == -1 and passes(ts, int(row.rec_sell))
-            settle = warm and same and bool(row.is_settlement) and at(tod, profile.settle_exit_tod)
-            close_exit = warm and same and net == 1 and at(tod, profile.close_exit_tod) and not settle
-            leave = (settle or close_exit) and passes(ts, int(row.rec_buy))
-            if position == 0 and entry:
-                position = 1
-                out.append((strategy_name, row.order_symbol, ts, C.SELL, profile.short_size, x, C.MARKET_DEAL_PRICE,
-                            C.NO_DAY_TRADE, C.TIF_IOC, C.SHORT_OPEN_CODE))
-            elif position == 1 and leave:
-                position = 0
-                code = C.SETTLEMENT_EXIT if settle else C.DAY_CLOSE_EXIT
-                out.append((strategy_name, row.order_symbol, ts, C.BUY, profile.short_size, x, C.MARKET_DEAL_PRICE,
-                            C.NO_DAY_TRADE, C.TIF_IOC, code))
-        state.update((last_ts, count, fast_sum, fast, slow_sum, slow, last_sign, ",".join(map(str, window)), position))
-        yield pd.DataFrame(out, columns=[f.name for f in ORDER_SCHEMA.fields])
-
-    return step
-
-
-def signal_stream(bars: DataFrame, daily: DataFrame, settlement: DataFrame, instruments: DataFrame, ledger: DataFrame,
-                  profile: C.Profile = C.DEFAULT_PROFILE, strategy_name: str = "EmaFadeShort",
-                  mode: int = C.ANALYSIS_MODE, now: dt.datetime = dt.datetime(2026, 3, 27, 14, 0)) -> DataFrame:
-    """Gated short-strategy orders from a stream of bars, in bar order per contract."""
-    rows = enrich(bars, daily_flags(daily, profile.sma_period), settlement, instruments, ledger)
-    return rows.groupBy("symbol").applyInPandasWithState(
-        signal_state_fn(profile, strategy_name, mode, now), ORDER_SCHEMA, STATE_SCHEMA, "append",
-        GroupStateTimeout.NoTimeout,
-    )
+from barwise.operators import calendar, ledger, rules, signals
+from barwise.plans import strategy
+from barwise.sources import sinks
+
+ORDER_SCHEMA = T.StructType([f for f in schemas.ORDER_LEDGER.fields if f.name not in ("order_id", "inserted_at")])
+
+
+@dataclass(frozen=True)
+class LiveRun:
+    """The strategy of a live run and the static tables it reads.
+
+    ``settlement`` has the settlement dates, ``recorded`` the ledger that the gate looks at. The rules
+    must stay the same for as long as a state table is used.
+    """
+
+    rules: list[rules.Rule]
+    profile: C.Profile
+    daily: DataFrame
+    settlement: DataFrame
+    instruments: DataFrame
+    recorded: DataFrame
+    strategy_name: str
+    mode: int = C.ANALYSIS_MODE
+    now: dt.datetime | None = None
+
+
+def go_on(profile: C.Profile) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
+    """The function that adds averages and crosses to a contract's new bars, after what it carries."""
+    periods, lookback = (profile.fast_period, profile.slow_period), profile.lookback
+
+    def average(x: np.ndarray, before: int, total: float, last: float, period: int) -> tuple[np.ndarray, float, float]:
+        out, first = np.full(len(x), np.nan), max(0, period - before)  # the value that makes the first average
+        if first > len(x):
+            return out, total + x.sum(), last
+        if first:
+            total += x[:first].sum()
+            last = out[first - 1] = total / period
+        series = pd.Series(np.concatenate([[last], x[first:]])).ewm(alpha=2 / (period + 1), adjust=False).mean().to_numpy()
+        out[first:] = series[1:]
+        return out, total, series[-1]
+
+    def run(bars: pd.DataFrame, state: pd.DataFrame) -> pd.DataFrame:
+        names = ["last_ts", "n", "fast_sum", "fast", "slow_sum", "slow", "sign", "crosses"]
+        last_ts, n, fast_sum, fast, slow_sum, slow, sign, crosses = (
+            state.iloc[0][names] if len(state) else (None, 0, 0.0, np.nan, 0.0, np.nan, 0, np.zeros(0, int)))
+        bars = bars.sort_values("ts").drop_duplicates("ts")
+        if last_ts is not None:
+            bars = bars[bars["ts"] > last_ts]
+        if bars.empty:
+            return pd.DataFrame(columns=["symbol", "ts", "close", "ema_fast", "ema_slow", "cross", "net_cross", "carried"])
+        x = bars["close"].to_numpy(float)
+        fast_line, fast_sum, fast = average(x, n, fast_sum, fast, periods[0])
+        slow_line, slow_sum, slow = average(x, n, slow_sum, slow, periods[1])
+        apart = np.nan_to_num(fast_line - slow_line)
+        signs = np.concatenate([[sign], np.where(np.abs(apart) >= 5e-10, np.sign(apart), 0)]).astype(int)  # equal to 9 places
+        known = signs[np.maximum.accumulate(np.where(signs != 0, np.arange(len(signs)), 0))]
+        cross = np.where((signs[1:] != 0) & (known[:-1] != 0) & (signs[1:] != known[:-1]), signs[1:], 0)
+        every = np.concatenate([crosses, cross]).astype(int)
+        sums = np.concatenate([np.zeros(lookback, int), np.cumsum(every)])
+        net = (sums[lookback:] - sums[: len(every)])[len(crosses) :]
+        carried = dict(zip(names, [bars["ts"].iloc[-1], n + len(x), fast_sum, fast, slow_sum, slow, int(known[-1]), every[-lookback:].tolist()]))
+        return pd.DataFrame({"symbol": bars["symbol"], "ts": bars["ts"], "close": x, "ema_fast": fast_line, "ema_slow": slow_line, "cross": cross,
+                             "net_cross": net, "carried": [None] * (len(x) - 1) + [carried]})
+
+    return run
+
+
+def take_in(bars: DataFrame, run: LiveRun, state_path: str, staging: str, record: Callable[[DataFrame], None] | None = None) -> None:
+    """Act on new bars of any contracts: hand their orders to ``record`` and write the new state.
+
+    Bars at or before the last one of their contract are ignored. Without ``record`` only the state
+    goes on, as for history that was traded already.
+    """
+    spark = bars.sparkSession
+    state = sinks.read(spark, state_path, schemas.LIVE_STATE)
+    new = bars.select("symbol", "ts", "close").groupBy("symbol").cogroup(state.groupBy("symbol"))
+    rows = sinks.write_and_read(new.applyInPandas(go_on(run.profile), schemas.AVERAGED_BARS), f"{staging}/averages")
+    feats = rows.select(*(F.nanvl(c, F.lit(None).cast("double")).alias(c) if c.startswith("ema_") else c for c in rows.columns if c != "carried"))
+    feats = strategy.with_daily(feats, run.daily, run.profile, feats)
+    feats = signals.order_symbols(calendar.on_settlement_dates(feats, run.settlement), run.instruments)
+    passed: list = [None, None]
+    if run.mode != C.ANALYSIS_MODE:
+        sides = run.recorded.groupBy(F.col("symbol").alias("order_symbol"), F.col("signal_ts").alias("ts")).agg(
+            *(F.bool_or(F.col("side") == side).alias(f"_side{side}") for side in (C.BUY, C.SELL)))
+        feats = feats.join(sides, ["order_symbol", "ts"], "left")
+        recent = ledger.is_recent("ts", run.now)
+        passed = [recent | F.coalesce(f"_side{side}", F.lit(False)) for side in (C.BUY, C.SELL)]
+    changes = rules.position_changes(feats.where("same_day"), run.rules, *passed, start=state)
+    changes = sinks.write_and_read(changes, f"{staging}/changes")
+    if record:
+        record(signals.to_orders(rules.described(changes, run.rules), run.instruments, run.strategy_name, F.col("direction")))
+    after = F.when(F.col("rule") == F.col("held") - 1, F.col("held")).otherwise(F.lit(rules.FLAT))
+    held = changes.groupBy("symbol").agg(F.max_by(after, "ts").alias("_held"))
+    moved = rows.where("carried IS NOT NULL").select("symbol", "carried.*").join(state.select("symbol", "held"), "symbol", "left")
+    moved = moved.join(held, "symbol", "left").withColumn("held", F.coalesce("_held", "held", F.lit(rules.FLAT))).drop("_held")
+    sinks.replace(moved.unionByName(state.join(moved, "symbol", "left_anti")), state_path)
 
 
 def read_bar_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -194,22 +132,26 @@ def read_bar_stream(spark: SparkSession, source: str, max_files_per_trigger: int
     return reader.parquet(source)
 
 
-def start_signal_sink(orders: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    writer = orders.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start(path)
-
+def add_signals(orders: DataFrame, path: str) -> None:
+    """Add orders that the table at ``path`` does not hold yet."""
+    known = sinks.read(orders.sparkSession, path, ORDER_SCHEMA)
+    sinks.append(ledger.new_orders(orders, known), path)
 
-def record_batch(batch: DataFrame, batch_id: int, ledger_path: str, run_ts: dt.datetime, staging_root: str) -> None:
-    """Append one micro-batch of orders to the ledger once."""
-    L.append_orders(batch.sparkSession, batch, ledger_path, run_ts, f"{staging_root}/batch={batch_id}")
 
+def start_signals(bars: DataFrame, run: LiveRun, state_path: str, checkpoint: str, record: Callable[[DataFrame], None],
+                  available_now: bool = True) -> StreamingQuery:
+    """Act on a stream of bars; each contract's bars must arrive in time order.
 
-def start_order_recording(orders: DataFrame, ledger_path: str, checkpoint: str, run_ts: dt.datetime,
-                          available_now: bool = True) -> StreamingQuery:
+    ``record`` takes the orders of a micro-batch and must add each only once, as :func:`add_signals` and
+    :func:`record_orders` do. A state table that already exists at ``state_path`` is where the stream starts.
+    """
     staging = f"{checkpoint.rstrip('/')}-staging"
-    writer = orders.writeStream.foreachBatch(
-        lambda df, bid: record_batch(df, bid, ledger_path, run_ts, staging)
-    ).option("checkpointLocation", checkpoint)
+    writer = bars.writeStream.foreachBatch(lambda batch, number: take_in(batch, run, state_path, f"{staging}/batch={number}", record))
+    writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
+
+
+def record_orders(orders: DataFrame, ledger_path: str, run_ts: dt.datetime, staging: str) -> None:
+    """Append orders to the ledger once."""
+    ledger.append_orders(orders.sparkSession, orders, ledger_path, run_ts, staging)

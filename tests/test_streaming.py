@@ -2,13 +2,16 @@
 
 import datetime as dt
 import os
+import random
 
 from pyspark.sql import functions as F
 
 from barwise import constants as C
 from barwise import schemas
-from barwise.operators import bars, ticks
+from barwise.operators import bars, rules, ticks
+from barwise.plans import strategy
 from barwise.sources import sinks
+from barwise.streaming import signals as SS
 from barwise.streaming import ticks as ST
 
 
@@ -75,3 +78,48 @@ def test_stream_bars_count_every_print_not_late(spark, scratch):
     valid = ticks.valid_ticks(spark.createDataFrame(kept, schemas.TICKS))
     want = {r.ts: (r.open, r.high, r.low, r.close, r.volume) for r in bars.minute_bars(valid, 5, C.MORNING).collect()}
     assert got == want
+
+
+def made_up_run(spark):
+    """Random bars of two contracts over five days, and rules both ways on fast averages."""
+    pick, rows = random.Random(6), []
+    for symbol in "AB":
+        price = 100.0
+        for day in range(5, 10):
+            for k in range(40):
+                price += pick.choice([-1.0, 0.0, 0.5, 1.0])
+                rows.append((symbol, dt.datetime(2026, 1, day, 9) + dt.timedelta(minutes=5 * k), price))
+    series = spark.createDataFrame(rows, "symbol string, ts timestamp_ntz, close double")
+    daily = series.groupBy("symbol", F.date_trunc("day", "ts").cast("timestamp_ntz").alias("ts")).agg(F.max("close").alias("close"))
+    settled = spark.createDataFrame([(dt.date(2026, 1, 1), dt.date(2026, 1, 7))], "month date, settlement_date date")
+    instruments = spark.createDataFrame([("A", "MA")], "symbol string, order_symbol string")
+    ledger = spark.createDataFrame([], schemas.ORDER_LEDGER)
+    profile = C.Profile(fast_period=2, slow_period=5, lookback=3, sma_period=2)
+    chosen = [rules.Rule(10001, F.col("net_cross") == 1, 2), rules.Rule(10011, (F.col("net_cross") == -1) & (F.col("close") < F.col("daily_sma"))),
+              rules.Rule(88, F.col("is_settlement") & (F.col("tod") > C.hms("12:00:00"))), rules.Rule(91, F.col("cross") != 0)]
+    return series, SS.LiveRun(chosen, profile, daily, settled, instruments, ledger, "Made up")
+
+
+def test_a_run_that_starts_from_history_goes_on_with_the_same_orders(spark, scratch):
+    series, run = made_up_run(spark)
+    feats = strategy.features(series, run.daily, run.settlement, run.profile)
+    want = {(r.symbol, r.ts, r.code, r.size) for r in rules.follow(feats, run.rules).collect()}
+    start = dt.datetime(2026, 1, 7, 10, 2)
+    later = [series.where(F.col("ts") >= start) for _ in range(2)]  # the second time nothing is new
+    orders = f"{scratch}/orders"
+    SS.take_in(series.where(F.col("ts") < start), run, f"{scratch}/state", f"{scratch}/history")
+    for k, part in enumerate([later[0].where("symbol = 'A' OR ts < '2026-01-08'"), *later]):
+        SS.take_in(part, run, f"{scratch}/state", f"{scratch}/{k}", lambda found: SS.add_signals(found, orders))
+    rows = sinks.read(spark, orders, SS.ORDER_SCHEMA).collect()
+    got = {({"MA": "A"}.get(r.symbol, r.symbol), r.signal_ts, r.code, r.size) for r in rows}
+    assert len(got) == len(rows) > 10 and got == {w for w in want if w[1] >= start}
+
+
+def test_orders_the_gate_rejects_move_no_position(spark, scratch):
+    series, run = made_up_run(spark)
+    now = dt.datetime(2026, 1, 8, 14)
+    live = SS.LiveRun(**{**run.__dict__, "mode": C.EXECUTION_MODE, "now": now})
+    SS.take_in(series, live, f"{scratch}/state", f"{scratch}/0", lambda found: SS.add_signals(found, f"{scratch}/orders"))
+    rows = sinks.read(spark, f"{scratch}/orders", SS.ORDER_SCHEMA).orderBy("symbol", "signal_ts").collect()
+    assert rows and min(r.signal_ts for r in rows) >= now - dt.timedelta(minutes=C.GATE_GRACE_MINUTES)
+    assert {r.code >= 10000 for r in rows if r == next(x for x in rows if x.symbol == r.symbol)} == {True}
