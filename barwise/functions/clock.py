@@ -26,15 +26,8 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def whole_second(ts: Column | str) -> Column:
-    """``ts`` without its fraction of a second, as ``timestamp_ntz`` at every step."""
-    t = _c(ts).cast("timestamp_ntz")
-    fraction = F.extract(F.lit("SECOND"), t) % 1
-    return t - F.make_dt_interval(secs=fraction)
-
-
 def time_of_day(ts: Column | str) -> Column:
-    """Seconds since midnight of the whole-second time, 0 to 86399."""
+    """Whole seconds since midnight, 0 to 86399; a fraction of a second does not count."""
     t = _c(ts)
     return (F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)).cast("int")
 
@@ -65,15 +58,12 @@ def seconds_since_open(ts: Column | str) -> Column:
 def at_time_of_day(day: Column | str, seconds: Column | int) -> Column:
     """The ``timestamp_ntz`` at ``seconds`` after midnight of date ``day``."""
     secs = F.lit(seconds) if isinstance(seconds, int) else seconds
-    return _c(day).cast("timestamp_ntz") + F.make_dt_interval(secs=secs)
+    return F.timestamp_add("SECOND", secs, _c(day).cast("timestamp_ntz"))
 
 
 def micros_since_epoch(ts: Column | str) -> Column:
     """Wall-clock microseconds since 1970-01-01 00:00:00, independent of the session zone."""
-    since = _c(ts).cast("timestamp_ntz") - ntz(EPOCH)
-    part = lambda unit: F.extract(F.lit(unit), since).cast("long")
-    seconds = (part("DAY") * 24 + part("HOUR")) * 3600 + part("MINUTE") * 60
-    return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), since) * 1_000_000).cast("long")
+    return F.call_function("div", _c(ts).cast("timestamp_ntz") - ntz(EPOCH), F.expr("INTERVAL '0.000001' SECOND"))
 
 
 _KEY_STEP = "20000000000000000000"  # more than the span of a long, so ids never overlap

@@ -34,11 +34,10 @@ def anchor_offset(session: int | None, minutes: int) -> int:
 
 def bucket_start(ts: str, minutes: int, session: int | None):
     """Start of the ``minutes`` bucket holding ``ts``."""
-    t = clock.whole_second(ts)
-    tod = clock.time_of_day(t)
+    tod = clock.time_of_day(ts)
     length = minutes * 60
     start_tod = tod - F.pmod(tod - F.lit(anchor_offset(session, minutes)), F.lit(length))
-    return clock.at_time_of_day(F.to_date(t), start_tod)
+    return clock.at_time_of_day(F.to_date(ts), start_tod)
 
 
 def _bar_columns(session, minutes: int):
@@ -80,7 +79,7 @@ def minute_bars(valid: DataFrame, minutes: int, session: int | None = C.MORNING)
 def daily_bars(valid: DataFrame) -> DataFrame:
     """One bar per (symbol, session, trading date) of the ticks inside a session."""
     ticks = with_session(valid, None).where(F.col("session").isNotNull())
-    ticks = ticks.withColumn("trading_date", clock.trading_date(clock.whole_second("ts")))
+    ticks = ticks.withColumn("trading_date", clock.trading_date("ts"))
     bars = ticks.groupBy("symbol", "session", "trading_date").agg(*_ohlcv_from_ticks())
     return bars.withColumn("ts", stamp(F.col("trading_date"), F.col("session"))).select(
         *_bar_columns("session", C.DAILY_INTERVAL)

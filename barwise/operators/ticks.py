@@ -1,13 +1,13 @@
 """Tick validation, de-duplication and quality counts.
 
-Copies of a print share tick id, symbol and time. De-duplication is one ``groupBy`` with
-``min_by``, which Spark combines map-side, so even a print with a huge number of copies never
-lands whole in one task.
+Rows with one tick id are copies of one print, whatever else differs. The copy received first is the
+first row of a window per tick id. Spark keeps only that row of each task before the shuffle, so even a
+print with a huge number of copies never lands whole in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwise.functions import clock
@@ -27,24 +27,11 @@ def invalid_reason(price: str = "price", volume: str = "volume"):
     )
 
 
-def _first_copy(ticks: DataFrame, *extra) -> DataFrame:
-    """Per tick_id and normalised symbol and time, the price and volume of the copy received first.
-
-    Copies of a print agree on symbol and time, so those are keys and every buffer stays
-    fixed-width: one hash aggregation, combined map-side.
-    """
-    arrival = F.col("recv_ts")
-    return ticks.groupBy("tick_id", clean_symbol("symbol").alias("symbol"), "ts").agg(
-        F.min_by("price", arrival).alias("price"),
-        F.min_by("volume", arrival).alias("volume"),
-        F.min("recv_ts").alias("recv_ts"),
-        *extra,
-    )
-
-
 def first_prints(ticks: DataFrame) -> DataFrame:
     """One row per print: the copy received first, symbol normalised, with its reason."""
-    return _first_copy(ticks).select(*TICK_COLUMNS).withColumn("reason", invalid_reason())
+    arrival = Window.partitionBy("tick_id").orderBy("recv_ts", "ts", "price", "volume", "symbol")
+    first = ticks.withColumn("_copy", F.row_number().over(arrival)).where(F.col("_copy") == 1)
+    return first.withColumn("symbol", clean_symbol("symbol")).select(*TICK_COLUMNS).withColumn("reason", invalid_reason())
 
 
 def split_valid(prints: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -65,19 +52,18 @@ def valid_ticks(ticks: DataFrame) -> DataFrame:
 
 def with_session(valid: DataFrame, session: int | None) -> DataFrame:
     """Valid ticks labelled with their session; a given session keeps only its own ticks."""
-    labelled = valid.withColumn("session", clock.session_of(clock.whole_second("ts")))
+    labelled = valid.withColumn("session", clock.session_of("ts"))
     if session is None:
         return labelled
     return labelled.where(F.col("session") == F.lit(session))
 
 
 def trading_date_parts(valid: DataFrame) -> DataFrame:
-    t = clock.whole_second("ts")
-    return valid.select("tick_id", clock.trading_date(t).alias("trading_date"), clock.time_of_day(t).alias("tod"))
+    return valid.select("tick_id", clock.trading_date("ts").alias("trading_date"), clock.time_of_day("ts").alias("tod"))
 
 
 def time_since_open(valid: DataFrame) -> DataFrame:
-    return valid.select("tick_id", clock.seconds_since_open(clock.whole_second("ts")).alias("seconds"))
+    return valid.select("tick_id", clock.seconds_since_open("ts").alias("seconds"))
 
 
 def quality_report(ticks: DataFrame, late_seconds: int = 60) -> DataFrame:
@@ -86,12 +72,12 @@ def quality_report(ticks: DataFrame, late_seconds: int = 60) -> DataFrame:
     Two aggregation passes, both combined map-side: the first collapses copies
     per tick id, the second counts per (symbol, trading_date).
     """
-    per_tick = _first_copy(ticks, F.count(F.lit(1)).alias("copies"))
-    per_tick = per_tick.withColumnRenamed("recv_ts", "first_recv")
-    t = clock.whole_second("ts")
+    copy = F.struct("recv_ts", "ts", "price", "volume", clean_symbol("symbol").alias("symbol"))
+    per_tick = ticks.groupBy("tick_id").agg(F.min(copy).alias("first"), F.count(F.lit(1)).alias("copies"))
+    per_tick = per_tick.select("first.*", "copies").withColumnRenamed("recv_ts", "first_recv")
     flagged = per_tick.select(
         "symbol",
-        clock.trading_date(t).alias("trading_date"),
+        clock.trading_date("ts").alias("trading_date"),
         F.col("copies"),
         F.col("price").isNull().alias("null_price"),
         (F.col("price").isNotNull() & (F.col("price") <= 0)).alias("bad_price"),
@@ -99,7 +85,7 @@ def quality_report(ticks: DataFrame, late_seconds: int = 60) -> DataFrame:
         (clock.micros_since_epoch("first_recv") - clock.micros_since_epoch("ts") > F.lit(late_seconds * 1_000_000)).alias(
             "late"
         ),
-        clock.session_of(t).isNull().alias("outside"),
+        clock.session_of("ts").isNull().alias("outside"),
     )
     return flagged.groupBy("symbol", "trading_date").agg(
         F.sum("copies").cast("long").alias("n_rows"),

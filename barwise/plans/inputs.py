@@ -12,7 +12,8 @@ from barwise import schemas
 from barwise.operators import bars as B
 from barwise.operators import calendar
 from barwise.operators import ticks as T
-from barwise.functions.clock import session_of, whole_second
+from barwise.functions.clock import session_of
+from barwise.session import run_dir
 from barwise.sources import sinks, tables
 
 # Fixed clock for jobs that compare with "now"; runs never read the real clock.
@@ -22,22 +23,18 @@ DEFAULT_STRATEGY = "EmaFadeShort"
 
 
 def valid_ticks(spark: SparkSession, base_dir: str, sessions: list[int] | None = None) -> DataFrame:
-    """Valid ticks; with ``sessions``, only prints of those sessions.
+    """Valid ticks; with ``sessions``, only prints of those sessions, by the time of the copy that counts."""
+    valid = T.valid_ticks(tables.ticks(spark, base_dir))
+    return valid if sessions is None else valid.where(session_of("ts").isin(list(sessions)))
 
-    The session test runs on the raw prints, before de-duplication: copies of a
-    print share its ts, so this keeps exactly the same prints and shuffles fewer.
-    """
-    raw = tables.ticks(spark, base_dir)
-    if sessions is not None:
-        raw = raw.where(session_of(whole_second("ts")).isin(list(sessions)))
-    return T.valid_ticks(raw)
 
+def daily_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Downloaded history merged with tick-derived daily bars; tick bars win on a key.
 
-def daily_series(spark: SparkSession, base_dir: str, valid: DataFrame | None = None) -> DataFrame:
-    """Downloaded history merged with tick-derived daily bars; tick bars win on a key."""
-    valid = valid if valid is not None else valid_ticks(spark, base_dir)
-    history = B.load_quote_history(tables.daily_quotes(spark, base_dir))
-    return B.merge_daily(history, B.daily_bars(valid))
+    The merge uses the tick bars twice, so they are written first and the ticks read once.
+    """
+    days = sinks.write_and_read(B.daily_bars(valid_ticks(spark, base_dir)), run_dir(spark, "daily_bars"))
+    return B.merge_daily(B.load_quote_history(tables.daily_quotes(spark, base_dir)), days)
 
 
 def morning_daily(series: DataFrame) -> DataFrame:

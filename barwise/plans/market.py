@@ -223,7 +223,7 @@ def session_vwap(spark: SparkSession, base_dir: str) -> DataFrame:
     """Volume-weighted average price, volume and print count per contract, trading date
     and session, from valid ticks inside a session (combined map-side)."""
     ticks = T.with_session(inputs.valid_ticks(spark, base_dir), None).where(F.col("session").isNotNull())
-    ticks = ticks.withColumn("trading_date", clock.trading_date(clock.whole_second("ts")))
+    ticks = ticks.withColumn("trading_date", clock.trading_date("ts"))
     return ticks.groupBy("symbol", "trading_date", "session").agg(
         (F.sum(F.col("price") * F.col("volume")) / F.sum("volume")).alias("vwap"),
         F.sum("volume").cast("long").alias("volume"),
@@ -240,7 +240,7 @@ def tick_latency_report(spark: SparkSession, base_dir: str, accuracy: int = 10_0
     """
     prints = T.first_prints(tables.ticks(spark, base_dir))
     delay = (F.timestamp_diff("MICROSECOND", F.col("ts"), F.col("recv_ts")) / 1000.0).alias("delay_ms")
-    rows = prints.select("symbol", clock.trading_date(clock.whole_second("ts")).alias("trading_date"), delay)
+    rows = prints.select("symbol", clock.trading_date("ts").alias("trading_date"), delay)
     q = F.percentile_approx("delay_ms", [0.5, 0.95, 0.99], accuracy)
     return rows.groupBy("symbol", "trading_date").agg(
         F.count(F.lit(1)).alias("n_prints"),

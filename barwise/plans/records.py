@@ -57,12 +57,12 @@ def performance_by_code(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def performance_by_session(spark: SparkSession, base_dir: str) -> DataFrame:
-    pnl = trade_pnl(spark, base_dir).withColumn("session", clock.session_of(clock.whole_second("open_ts")))
+    pnl = trade_pnl(spark, base_dir).withColumn("session", clock.session_of("open_ts"))
     return perf.summarize(pnl, ["strategy", "session"])
 
 
 def monthly_performance(spark: SparkSession, base_dir: str) -> DataFrame:
-    pnl = trade_pnl(spark, base_dir).withColumn("month", F.trunc(clock.trading_date(clock.whole_second("close_ts")), "month"))
+    pnl = trade_pnl(spark, base_dir).withColumn("month", F.trunc(clock.trading_date("close_ts"), "month"))
     return perf.summarize(pnl, ["strategy", "month"])
 
 

@@ -72,8 +72,7 @@ def features(bars: DataFrame, daily: DataFrame, settlement: DataFrame, profile:
 
 def with_daily(rows: DataFrame, daily: DataFrame, profile: C.Profile | None, days_from: DataFrame) -> DataFrame:
     """Bars with their trading date, clock time, daily average and whether their date has a daily bar."""
-    t = clock.whole_second("ts")
-    rows = rows.withColumn("trading_date", clock.trading_date(t)).withColumn("tod", clock.time_of_day(t))
+    rows = rows.withColumn("trading_date", clock.trading_date("ts")).withColumn("tod", clock.time_of_day("ts"))
     look = daily_lookup(daily)
     rows = align.attach_daily(rows, look, ["close", "rn", "cum"], align.COMPLETED, out="_daily",
                               days_from=days_from.select("symbol", "ts"))

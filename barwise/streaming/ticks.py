@@ -65,7 +65,7 @@ def start_tick_ingest(spark: SparkSession, source: str, clean_path: str, quarant
 
 
 def minute_bar_stream(ticks: DataFrame, minutes: int = 5, session: int | None = C.MORNING, delay_minutes: int = 10) -> DataFrame:
-    """Streaming ``minutes`` bars of valid, de-duplicated prints, emitted once per bucket.
+    """Streaming ``minutes`` bars of valid prints, each as it first arrived, emitted once per bucket.
 
     Every print reaches the watermark; validity and the session only decide which
     prints the aggregates count, and buckets without a counted print are dropped
@@ -79,11 +79,11 @@ def minute_bar_stream(ticks: DataFrame, minutes: int = 5, session: int | None =
     ).withWatermark("_end", f"{delay_minutes + minutes} minutes")
     counted = T.invalid_reason().isNull()
     if session is not None:
-        counted = counted & (clock.session_of(clock.whole_second("ts")) == session)
-    rows = marked.select(
-        "tick_id", clean_symbol("symbol").alias("symbol"), "ts", "price", "volume", "_end", counted.alias("_counted"),
-    )
-    unique = rows.dropDuplicatesWithinWatermark(["tick_id"])
+        counted = counted & (clock.session_of("ts") == session)
+    # of the copies of a print the first to arrive counts; others may still come while its bucket is open
+    copy = F.struct("recv_ts", "ts", "price", "volume", clean_symbol("symbol").alias("symbol"), counted.alias("_counted"))
+    prints = marked.groupBy("tick_id", "_end").agg(F.min(copy).alias("_first")).select("tick_id", "_end", "_first.*")
+    unique = prints.dropDuplicatesWithinWatermark(["tick_id"])
     price = F.when(F.col("_counted"), F.col("price"))
     order = F.when(F.col("_counted"), clock.order_key())
     bars = unique.groupBy("symbol", "_end").agg(

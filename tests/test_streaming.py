@@ -20,10 +20,12 @@ def at(h, m, s=0, ms=0):
 
 
 def made_up_files(spark, folder):
-    # Made-up prints for the test: a late repeat of tick 2 in a later file, a bad price,
+    # Made-up prints for the test: a late repeat of tick 2 in a later file and an earlier copy of tick 1 with another
+    # price in the same one, a bad price,
     # a lower-case padded symbol and a print that arrives after its bucket closed.
     files = [
-        [(1, "ab ", at(9, 0), 10.0, 1, at(9, 0, 1)), (2, "AB", at(9, 1), 11.0, 2, at(9, 1, 1)), (3, "AB", at(9, 2), None, 1, at(9, 2, 1))],
+        [(1, "ab ", at(9, 0), 10.0, 1, at(9, 0, 1)), (2, "AB", at(9, 1), 11.0, 2, at(9, 1, 1)), (3, "AB", at(9, 2), None, 1, at(9, 2, 1)),
+         (1, "AB", at(9, 0), 10.5, 4, at(9, 0, 0, 900))],
         [(4, "ab", at(9, 6), 12.0, 1, at(9, 6, 1)), (2, "AB", at(9, 1), 11.0, 2, at(9, 7)), (5, "AB", at(9, 31), 9.0, 3, at(9, 31, 1))],
         [(6, "AB", at(9, 3), 13.0, 1, at(10, 0)), (7, "AB", at(9, 32), 8.0, 1, at(10, 0, 1))],
     ]
