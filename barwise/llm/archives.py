@@ -39,8 +39,9 @@ class _Output:
         self.write, self.flush = stream.write, stream.flush
 
 
-def encode_record(page_id: int, url: str | None, payload: bytes, digest: str, refers_to: int | None) -> bytes:
-    """One gzipped WARC record; a revisit has the headers of its response but no payload."""
+def encode_record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None) -> bytes:
+    """One gzipped WARC record; a revisit has the headers of its response but no payload. A page without an id is named null."""
+    page_id = "null" if page_id is None else page_id
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     body = http if refers_to is not None else http + payload
     head = ["WARC/1.1", f"WARC-Type: {RESPONSE if refers_to is None else REVISIT}", f"WARC-Record-ID: <urn:page:{page_id}>",
@@ -95,10 +96,10 @@ def write_packages(pages: DataFrame, folder: str) -> DataFrame:
         with files.open_output_stream(f"{root}/{name}") as stream, zipfile.ZipFile(_Output(stream), "w", zipfile.ZIP_STORED) as package:
             with package.open(zipfile.ZipInfo(RECORDS), "w", force_zip64=True) as out:
                 while first is not None:
-                    refers = first["refers_to"].astype("Int64")
-                    for page_id, url, html, to in zip(first["page_id"], first["url"], first["html"], refers):
+                    ids, refers = ([None if x is pd.NA else int(x) for x in first[c].astype("Int64")] for c in ("page_id", "refers_to"))
+                    for page_id, url, html, to in zip(ids, first["url"], first["html"], refers):
                         payload = html.encode()
-                        data = encode_record(page_id, url, payload, hashlib.sha1(payload).hexdigest(), None if to is pd.NA else int(to))
+                        data = encode_record(page_id, url, payload, hashlib.sha1(payload).hexdigest(), to)
                         out.write(data)
                         index.append(f"{page_id}\t{at}\t{len(data)}\n")
                         at += len(data)
@@ -158,7 +159,7 @@ def read_packages(packages: DataFrame) -> DataFrame:
     revisit, which has no payload (null), states those of the payload that it refers to.
     """
     schema = ("page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary")
-    number = lambda urn: int(urn.strip("<>").rpartition(":")[2])
+    number = lambda urn: None if urn == "<urn:page:null>" else int(urn.strip("<>").rpartition(":")[2])
 
     def row(data: bytes) -> tuple:
         warc, http, payload = decode_record(data)
@@ -172,7 +173,7 @@ def read_packages(packages: DataFrame) -> DataFrame:
     names = [part.split()[0] for part in schema.split(", ")]
 
     def frame(rows: list[tuple]) -> pd.DataFrame:
-        return pd.DataFrame(rows, columns=names).astype({"refers_to": "Int64"})
+        return pd.DataFrame(rows, columns=names).astype({"page_id": "Int64", "refers_to": "Int64"})
 
     def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for path in (p for f in frames for p in f["path"]):
@@ -192,4 +193,5 @@ def read_packages(packages: DataFrame) -> DataFrame:
                 if rows:
                     yield frame(rows)
 
-    return packages.select("path").repartition("path").mapInPandas(read, schema)
+    # a stated number of partitions, since the short list of paths would be merged into one
+    return packages.select("path").repartition(max(1, packages.count())).mapInPandas(read, schema)

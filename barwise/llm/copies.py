@@ -49,7 +49,10 @@ def screen(incoming: DataFrame, filters: DataFrame) -> DataFrame:
 def same_bytes(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """The ``digest`` of each pair (digest, old_id, new_id) whose two texts are equal byte by byte."""
     ids = pairs.select("digest", F.explode(F.array("old_id", "new_id")).alias("doc_id"))
-    texts = ids.join(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")), "doc_id")
+    texts = docs.select(F.col("doc_id").alias("_id"), F.coalesce("text", F.lit("")).alias("text"))
+    texts = texts.withColumn("_digest", F.unhex(F.sha2("text", 256)))
+    # other texts may share an id, and ids may be null
+    texts = ids.join(texts, (F.col("digest") == F.col("_digest")) & F.col("doc_id").eqNullSafe(F.col("_id")))
     return texts.groupBy("digest").agg(F.min("text").alias("a"), F.max("text").alias("b")).where("a = b").select("digest")
 
 

@@ -117,3 +117,11 @@ def test_filters_hold_all_their_keys(n):
     data = fuse.build(keys)
     assert fuse.contains(data, keys).all()
     assert fuse.contains(data, others).mean() < 0.006
+
+
+def test_texts_that_share_an_id_keep_their_groups(spark):
+    rows = [(1, "a"), (1, "b"), (100, "a"), (100, "c"), (None, "d"), (None, "d"), (None, "a")]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    for old in (F.col("doc_id") < 50, F.lit(False), F.col("doc_id").isNull()):
+        found = sorted(((r.doc_id, r.keep_id, r.group_size) for r in copies.copy_groups(docs, old).collect()), key=str)
+        assert found == sorted([(1, 100, 3), (1, 1, 1), (100, 100, 3), (100, 100, 1), (None, None, 2), (None, None, 2), (None, 100, 3)], key=str)

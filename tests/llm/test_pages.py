@@ -121,6 +121,11 @@ def test_archives_give_every_payload_back(spark, scratch):
             assert (row.record_type, row.refers_to, row.payload) == ("revisit", 7, None)
         else:
             assert (row.record_type, row.refers_to, bytes(row.payload)) == ("response", None, payload)
+    # pages without an id, in a package of their own
+    many = packages + archives.write_packages(pages.selectExpr("CAST(null AS long) AS page_id", "url", "html"), f"file://{scratch}/many").collect()
+    found = archives.read_packages(spark.createDataFrame(many))
+    assert found.rdd.getNumPartitions() == len(many) > 1
+    assert found.where("page_id IS NULL AND record_type = 'response'").count() == len(texts) == found.where("page_id IS NOT NULL").count()
     with zipfile.ZipFile(packages[0].path.removeprefix("file://")) as package:
         assert package.testzip() is None and package.namelist() == [archives.RECORDS, archives.INDEX]
     assert archives.write_packages(pages.limit(0), f"file://{scratch}/none").count() == 0
