@@ -4,14 +4,18 @@ Each series is one key (a contract, or a parameter set and a contract) ordered
 by ``ts``. A bar series holds at most one row per bucket, so its length is set by
 the calendar and the interval, not by how many ticks a contract trades.
 
-Periods may be Python ints or Columns (parameter grids); window frames must be
-literals, so Column lookbacks use an equi-join on the row number instead.
+Periods of exponential averages may be Python ints or Columns, so that one plan computes many.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 # Decay exponent of one full block: d ** block <= e ** -50, about 2e-22, far below
 # double precision, while the in-block rescaling d ** -pos stays below e ** 50.
@@ -88,46 +92,76 @@ def sma(df: DataFrame, keys: list[str], value: str, period: int, out: str, order
     )
 
 
+def sign_of(fast: Column, slow: Column) -> Column:
+    """Sign of ``fast - slow`` rounded to 9 places."""
+    apart = fast - slow
+    return F.when(F.abs(apart) >= 5e-10, F.signum(apart)).when(apart.isNotNull(), F.lit(0.0)).cast("int")
+
+
+def cross(sign: Column, series: WindowSpec) -> Column:
+    """+1 when ``sign`` turns positive after the last non-zero one was negative, -1 for the
+    opposite; a touch of zero is not a cross."""
+    prev = F.last(F.when(sign != 0, sign), ignorenulls=True).over(series.rowsBetween(Window.unboundedPreceding, -1))
+    return F.when((sign > 0) & (prev < 0), F.lit(1)).when((sign < 0) & (prev > 0), F.lit(-1)).otherwise(F.lit(0)).cast("int")
+
+
 def crossover(df: DataFrame, keys: list[str], fast: str, slow: str, out: str = "cross", order: str = "ts") -> DataFrame:
-    """+1 when ``fast - slow`` (rounded to 9 places) turns positive after the last non-zero
-    sign was negative, -1 for the opposite; a touch of zero is not a cross."""
-    w = series_window(keys, order)
-    diff = F.round(F.col(fast) - F.col(slow), 9)
-    sign = F.signum(diff)
-    prev = F.last(F.when(sign != 0, sign), ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
-    cross = F.when((sign > 0) & (prev < 0), F.lit(1)).when((sign < 0) & (prev > 0), F.lit(-1)).otherwise(F.lit(0))
-    return df.withColumn(out, cross.cast("int"))
+    """``df`` with the crosses (see :func:`cross`) of two of its columns."""
+    rows = df.withColumn(f"_{out}_sign", sign_of(F.col(fast), F.col(slow)))
+    return rows.withColumn(out, cross(F.col(f"_{out}_sign"), series_window(keys, order))).drop(f"_{out}_sign")
+
+
+def trailing(total: Column, length: int, series: WindowSpec) -> Column:
+    """What a running sum has gained over the current row and the ``length - 1`` before it."""
+    return total - F.coalesce(F.lag(total, length).over(series), F.lit(0))
 
 
-def trailing_sum(df: DataFrame, keys: list[str], value: str, length, out: str, order: str = "ts",
-                 rn: str | None = None, choices: list[int] | None = None) -> DataFrame:
-    """Sum of ``value`` over the current row and the ``length - 1`` before it.
+def trailing_sum(df: DataFrame, keys: list[str], value: str, length: int | str, out: str, order: str = "ts", rn: str | None = None,
+                 choices: list[int] | None = None) -> DataFrame:
+    """Sum of the whole numbers in ``value`` over the current row and the ``length - 1`` before it.
 
-    An int length is a sliding frame. Window frames must be literals, so a Column
-    length (a parameter grid) needs ``choices``, the lengths the grid holds: one
-    frame per choice, picked per row. Without ``choices`` it is the difference of
-    running sums, the earlier one found by an equi-join on ``rn - length``.
+    It is the difference of two running sums, which takes one step a row whatever the length. ``length``
+    may name a column: the earlier sum then is one for each of ``choices``, the lengths it holds, or is
+    found by an equi-join on the row number (``rn``, if known).
     """
-    w = series_window(keys, order)
-    if not isinstance(length, (Column, str)):
-        return df.withColumn(out, F.sum(value).over(w.rowsBetween(-(int(length) - 1), 0)).cast("long"))
-    if choices:
-        picked = None
-        for n in sorted(set(int(c) for c in choices)):
-            frame = F.sum(value).over(w.rowsBetween(-(n - 1), 0))
-            picked = F.when(_lit(length) == n, frame) if picked is None else picked.when(_lit(length) == n, frame)
-        return df.withColumn(out, picked.cast("long"))
-    p = f"_{out}_"
-    rows = df
+    w, p = series_window(keys, order), f"_{out}_"
+    rows = df.withColumn(p + "cum", F.sum(value).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    if choices or not isinstance(length, str):
+        gained = [F.when(F.lit(True) if n == length else F.col(length) == n, trailing(F.col(p + "cum"), n, w)) for n in choices or [length]]
+        return rows.withColumn(out, F.coalesce(*gained).cast("long")).drop(p + "cum")
     rn_col = rn or p + "rn"
     if rn is None:
-        rows = rows.withColumn(rn_col, F.row_number().over(w))
-    rows = rows.withColumn(p + "cum", F.sum(value).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    earlier = rows.select(
-        *keys, (F.col(rn_col) + _lit(length)).alias(rn_col), F.col(p + "cum").alias(p + "prev")
-    )
+        rows = with_row_number(rows, keys, rn_col, order)
+    earlier = rows.select(*keys, (F.col(rn_col) + F.col(length)).alias(rn_col), F.col(p + "cum").alias(p + "prev"))
     rows = rows.join(earlier, [*keys, rn_col], "left")
-    rows = rows.withColumn(out, (F.col(p + "cum") - F.coalesce(F.col(p + "prev"), F.lit(0))).cast("long"))
-    if rn is None:
-        rows = rows.drop(rn_col)
-    return rows.drop(p + "cum", p + "prev")
+    rows = rows.withColumn(out, (F.col(p + "cum") - F.coalesce(p + "prev", F.lit(0))).cast("long"))
+    return rows.drop(p + "cum", p + "prev", *([rn_col] if rn is None else []))
+
+
+def array_functions() -> tuple[Callable, Callable]:
+    """The same averages and crosses on numpy arrays, for functions that see a whole series or go on with one.
+
+    They are made anew by each call, so that they travel to the workers inside the function that uses them.
+    """
+
+    def average(x: np.ndarray, before: int, total: float, last: float, period: int) -> tuple[np.ndarray, float, float]:
+        """Averages of ``x`` (NaN until there is one) after ``before`` earlier values, whose sum was ``total`` and last average
+        ``last``; and both for what follows."""
+        out, first = np.full(len(x), np.nan), max(0, period - before)  # the value that makes the first average
+        if first > len(x):
+            return out, total + x.sum(), last
+        if first:
+            total += x[:first].sum()
+            last = out[first - 1] = total / period
+        series = pd.Series(np.concatenate([[last], x[first:]])).ewm(alpha=2 / (period + 1), adjust=False).mean().to_numpy()
+        out[first:] = series[1:]
+        return out, total, series[-1]
+
+    def crosses(fast: np.ndarray, slow: np.ndarray, sign: int = 0) -> tuple[np.ndarray, int]:
+        """Crosses of two lines after the last non-zero ``sign`` of their difference, and that sign for what follows."""
+        apart = np.nan_to_num(fast - slow)
+        signs = np.concatenate([[sign], np.where(np.abs(apart) >= 5e-10, np.sign(apart), 0)]).astype(int)
+        known = signs[np.maximum.accumulate(np.where(signs != 0, np.arange(len(signs)), 0))]
+        return np.where((signs[1:] != 0) & (known[:-1] != 0) & (signs[1:] != known[:-1]), signs[1:], 0), known[-1]
+
+    return average, crosses

@@ -2,7 +2,7 @@
 
 Parameters come either from a :class:`~barwise.constants.Profile` (literals) or,
 for a parameter grid, from columns carried on every bar, with ``param_id`` added
-to the series key. The two forms share one code path.
+to the series key. From the candidates on, the two forms share one code path.
 """
 
 from __future__ import annotations
@@ -22,11 +22,6 @@ FEATURE_COLUMNS = [
     "symbol", "ts", "close", "trading_date", "tod", "ema_fast", "ema_slow", "cross", "net_cross",
     "daily_sma", "same_day", "is_settlement",
 ]
-GRID_PARAMS = [
-    "fast_period", "slow_period", "lookback", "sma_period", "short_size", "long_size",
-    "settle_exit_tod", "close_exit_tod", "exact_exit_time", "session",
-]
-
 
 def param(profile: C.Profile | None, name: str):
     """A parameter as a Python value (profile) or as the bar column of that name (grid)."""
@@ -37,59 +32,46 @@ def as_col(value) -> Column:
     return value if isinstance(value, Column) else F.lit(value)
 
 
-def daily_lookup(daily: DataFrame) -> DataFrame:
-    """The daily series with its row number and exact running sum of closes per symbol."""
+def daily_averages(daily: DataFrame, periods: list[int]) -> DataFrame:
+    """The daily series with ``averages``: the mean of the last n closes for each n of ``periods``, from exact sums."""
     w = Window.partitionBy("symbol").orderBy("ts")
-    return daily.select(
-        "symbol",
-        "ts",
-        "close",
-        F.row_number().over(w).alias("rn"),
-        F.sum(F.col("close").cast("decimal(38,10)")).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("cum"),
-    )
+    total = F.sum(F.col("close").cast("decimal(38,10)")).over(w.rowsBetween(Window.unboundedPreceding, 0))
+    rows = daily.select("symbol", "ts", F.row_number().over(w).alias("_rn"), total.alias("_sum"))
+    earlier = lambda n: F.coalesce(F.lag("_sum", n).over(w), F.lit(0).cast("decimal(38,10)"))
+    means = [F.when(F.col("_rn") >= n, ((F.col("_sum") - earlier(n)) / n).cast("double")) for n in periods]
+    return rows.select("symbol", "ts", F.array(*means).cast("array<double>").alias("averages"))
 
 
-def features(bars: DataFrame, daily: DataFrame, settlement: DataFrame, profile: C.Profile | None = C.DEFAULT_PROFILE,
-             keys: list[str] | None = None, lookbacks: list[int] | None = None, days_from: DataFrame | None = None) -> DataFrame:
-    """Per intraday bar, every input the rules read (see FEATURE_COLUMNS).
+def with_daily(rows: DataFrame, daily: DataFrame, periods: list[int], days_from: DataFrame) -> DataFrame:
+    """Bars with their trading date, clock time, whether their date has a daily bar, and the daily ``averages`` they see.
 
-    ``daily`` is the morning daily series (symbol, ts, close); ``settlement`` the
-    calendar. In grid mode ``bars`` carries the parameter columns and ``keys``
-    is ``["param_id", "symbol"]``; ``lookbacks`` lists the grid's lookback values
-    and ``days_from`` the scanned bars that name the dates.
+    ``days_from`` (symbol, ts) names the dates; a written table keeps the per-date work off the plan of ``rows``.
     """
-    keys = keys or ["symbol"]
-    rows = indicators.with_row_number(bars, keys, "_rn")
-    rows = indicators.ema(rows, keys, "close", param(profile, "fast_period"), "ema_fast", rn="_rn")
-    rows = indicators.ema(rows, keys, "close", param(profile, "slow_period"), "ema_slow", rn="_rn")
-    rows = indicators.crossover(rows, keys, "ema_fast", "ema_slow", "cross")
-    rows = indicators.trailing_sum(rows, keys, "cross", param(profile, "lookback"), "net_cross", rn="_rn",
-                                   choices=lookbacks)
-    rows = rows.withColumn("net_cross", F.col("net_cross").cast("int")).drop("_rn")
-    rows = with_daily(rows, daily, profile, days_from if days_from is not None else bars)
-    return calendar.flag_settlement(rows, settlement, "trading_date", "is_settlement")
+    rows = rows.withColumn("trading_date", clock.trading_date("ts")).withColumn("tod", clock.time_of_day("ts"))
+    seen = align.attach_daily(rows, daily_averages(daily, periods), ["averages"], align.COMPLETED, "_daily", days_from.select("symbol", "ts"))
+    return seen.withColumn("averages", F.col("_daily.averages")).drop("_daily")
 
 
-def with_daily(rows: DataFrame, daily: DataFrame, profile: C.Profile | None, days_from: DataFrame) -> DataFrame:
-    """Bars with their trading date, clock time, daily average and whether their date has a daily bar."""
-    rows = rows.withColumn("trading_date", clock.trading_date("ts")).withColumn("tod", clock.time_of_day("ts"))
-    look = daily_lookup(daily)
-    rows = align.attach_daily(rows, look, ["close", "rn", "cum"], align.COMPLETED, out="_daily",
-                              days_from=days_from.select("symbol", "ts"))
-    return _with_daily_sma(rows, look, profile)
+def with_profile_daily(rows: DataFrame, daily: DataFrame, profile: C.Profile, days_from: DataFrame) -> DataFrame:
+    """:func:`with_daily` with the one average of ``profile`` as ``daily_sma``; null without a period."""
+    periods = [] if profile.sma_period is None else [profile.sma_period]
+    average = F.col("averages")[0] if periods else F.lit(None).cast("double")
+    return with_daily(rows, daily, periods, days_from).withColumn("daily_sma", average).drop("averages")
+
 
+def features(bars: DataFrame, daily: DataFrame, settlement: DataFrame, profile: C.Profile = C.DEFAULT_PROFILE) -> DataFrame:
+    """Per intraday bar, every input the rules read (see FEATURE_COLUMNS).
 
-def _with_daily_sma(rows: DataFrame, look: DataFrame, profile: C.Profile | None) -> DataFrame:
-    """Mean of the attached daily close and the n-1 before it, from exact running sums."""
-    if profile is not None and profile.sma_period is None:
-        return rows.withColumn("daily_sma", F.lit(None).cast("double")).drop("_daily")
-    n = as_col(param(profile, "sma_period"))
-    earlier = look.select("symbol", F.col("rn").alias("_sma_rn"), F.col("cum").alias("_sma_prev"))
-    rows = rows.withColumn("_sma_rn", F.col("_daily.rn") - n)
-    rows = rows.join(earlier, ["symbol", "_sma_rn"], "left")
-    total = F.col("_daily.cum") - F.coalesce(F.col("_sma_prev"), F.lit(0).cast("decimal(38,10)"))
-    sma = F.when(n.isNotNull() & (F.col("_daily.rn") >= n), (total / n).cast("double"))
-    return rows.withColumn("daily_sma", sma).drop("_sma_rn", "_sma_prev", "_daily")
+    ``daily`` is the morning daily series (symbol, ts, close); ``settlement`` the calendar.
+    """
+    keys = ["symbol"]
+    rows = indicators.with_row_number(bars, keys, "_rn")
+    rows = indicators.ema(rows, keys, "close", profile.fast_period, "ema_fast", rn="_rn")
+    rows = indicators.ema(rows, keys, "close", profile.slow_period, "ema_slow", rn="_rn")
+    rows = indicators.crossover(rows, keys, "ema_fast", "ema_slow", "cross")
+    rows = indicators.trailing_sum(rows, keys, "cross", profile.lookback, "net_cross").drop("_rn")
+    rows = with_profile_daily(rows.withColumn("net_cross", F.col("net_cross").cast("int")), daily, profile, bars)
+    return calendar.flag_settlement(rows, settlement, "trading_date", "is_settlement")
 
 
 def warmed_up(profile: C.Profile | None) -> Column:
@@ -154,21 +136,19 @@ def gated(rows: DataFrame, instruments: DataFrame, direction: int, gate: Gate) -
 
 def position_changes(rows: DataFrame, profile: C.Profile | None, direction: int, keys: list[str]) -> DataFrame:
     """The bars where the position changes, with action, code, size and position."""
-    tracked = signals.track_position(rows, keys, "entry", "exit")
+    # bars without a candidate never move the position
+    tracked = signals.track_position(rows.where("entry OR exit"), keys, "entry", "exit")
     size = param(profile, "short_size" if direction == C.SHORT else "long_size")
     return signals.position_changes(tracked, direction, size, "settle_exit")
 
 
-def run(bars: DataFrame, daily: DataFrame, settlement: DataFrame, profile: C.Profile | None, direction: int = C.SHORT,
-        keys: list[str] | None = None, gate: Gate | None = None, instruments: DataFrame | None = None,
-        date_from=None, date_to=None, lookbacks: list[int] | None = None, days_from: DataFrame | None = None) -> DataFrame:
+def run(bars: DataFrame, daily: DataFrame, settlement: DataFrame, profile: C.Profile, direction: int = C.SHORT,
+        gate: Gate | None = None, instruments: DataFrame | None = None) -> DataFrame:
     """Bars to position changes; the gate, when given, acts before the position changes."""
-    keys = keys or ["symbol"]
-    feats = features(bars, daily, settlement, profile, keys, lookbacks, days_from)
-    rows = candidates(feats, profile, direction, date_from, date_to)
+    rows = candidates(features(bars, daily, settlement, profile), profile, direction)
     if gate is not None and gate.mode != C.ANALYSIS_MODE:
         rows = gated(rows, instruments, direction, gate)
-    return position_changes(rows, profile, direction, keys)
+    return position_changes(rows, profile, direction, ["symbol"])
 
 
 def trades(changes: DataFrame, direction: int, keys: list[str] | None = None) -> DataFrame:

@@ -1,8 +1,9 @@
 """Parameter sweeps: the short strategy for every parameter set on every contract.
 
-Ticks are aggregated once into labelled 1-minute bars; 5-minute bars for each
-session mode of the grid (morning, night, all hours) are rolled up from those, then joined to the grid on that
-mode, so every parameter set is evaluated as a separate series key
+Ticks are aggregated once into labelled 1-minute bars; 5-minute bars for each session mode of the grid
+(morning, night, all hours) are rolled up from those. Sets share what they have in common: each average
+is computed once per mode and period, crosses once per pair of periods and daily averages once per day,
+side by side on one row a bar. Only then do bars meet the parameter sets, as a separate series key
 ``(param_id, symbol)``. The grid is broadcast only after its size is checked.
 """
 
@@ -10,6 +11,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +20,7 @@ from barwise import constants as C
 from barwise.functions import clock
 from barwise.functions.hints import broadcast_if_small
 from barwise.operators import bars as B
-from barwise.operators import calendar
+from barwise.operators import calendar, indicators
 from barwise.operators import performance as perf
 from barwise.plans import inputs, strategy
 from barwise.session import run_dir
@@ -54,12 +57,46 @@ def grid_features(spark: SparkSession, base_dir: str, out: str) -> Grid:
     history = B.load_quote_history(tables.daily_quotes(spark, base_dir))
     daily = sinks.write_and_read(inputs.morning_daily(B.merge_daily(history, B.daily_from_minutes(one))), f"{out}/daily")
     cal = sinks.write_and_read(calendar.calendar_for(spark, tables.holidays(spark, base_dir), bars), f"{out}/calendar")
-    grid = tables.param_sets(spark, base_dir).withColumn("_mode", F.coalesce(F.col("session"), F.lit(ALL_HOURS)))
-    grid = broadcast_if_small(grid.select("param_id", "_mode", *[p for p in strategy.GRID_PARAMS if p not in ("long_size", "session")]))
-    # Window frames must be literals: the grid's lookback values become one frame each.
-    lookbacks = [r.lookback for r in grid.select("lookback").distinct().collect()]
-    series = bars.join(grid, "_mode").drop("_mode")
-    return Grid(bars, grid, strategy.features(series, daily, cal, None, KEYS, lookbacks, days_from=bars))
+    sets = tables.param_sets(spark, base_dir).withColumn("_mode", F.coalesce(F.col("session"), F.lit(ALL_HOURS)))
+    # the few different values of each parameter become columns
+    distinct = lambda *names: sorted(tuple(r) for r in sets.select(*names).distinct().dropna().collect())
+    nets = distinct("fast_period", "slow_period", "lookback")
+    periods = sorted({p for fast, slow, _ in nets for p in (fast, slow)})
+    smas = [n for (n,) in distinct("sma_period")]
+    lines = sinks.write_and_read(shared_lines(bars, periods, nets), f"{out}/lines")
+    rows = calendar.flag_settlement(strategy.with_daily(lines, daily, smas, lines), cal, "trading_date", "is_settlement")
+    place = lambda values, column: (F.array_position(F.array(*map(F.lit, values)), column) - 1).cast("int")
+    net = F.struct("fast_period", "slow_period", "lookback")
+    grid = broadcast_if_small(sets.select(
+        "param_id", "_mode", "sma_period", "short_size", "settle_exit_tod", "close_exit_tod", "exact_exit_time",
+        *(place(periods, F.col(f"{c}_period")).alias(f"_{c}") for c in ("fast", "slow")), place(smas, F.col("sma_period")).alias("_sma"),
+        (F.array_position(F.array(*(F.struct(*(F.lit(v).alias(c) for v, c in zip(n, ("fast_period", "slow_period", "lookback")))) for n in nets)), net)
+         - 1).cast("int").alias("_net")))
+    feats = rows.join(grid, "_mode").select(
+        *KEYS, "ts", "close", "trading_date", "tod", "same_day", "is_settlement", "sma_period", "short_size", "settle_exit_tod", "close_exit_tod",
+        "exact_exit_time", *(F.nanvl(F.col("lines")[F.col(f"_{c}")], F.lit(None).cast("double")).alias(f"ema_{c}") for c in ("fast", "slow")),
+        F.col("nets")[F.col("_net")].alias("net_cross"), F.col("averages")[F.col("_sma")].alias("daily_sma"))
+    return Grid(bars, grid, feats)
+
+
+def shared_lines(bars: DataFrame, periods: list[int], nets: list[tuple[int, int, int]]) -> DataFrame:
+    """Per mode and bar: ``lines``, the exponential averages of ``periods``, and ``nets``, the net crosses of each (fast, slow, lookback).
+
+    A contract's bars of one mode are one group, bounded by the calendar. Dozens of lines over one series take
+    a fraction of the time on arrays that they take as window functions.
+    """
+    average, crosses = indicators.array_functions()
+
+    def run(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("ts")
+        x = group["close"].to_numpy()
+        lines = {p: average(x, 0, 0.0, np.nan, p)[0] for p in periods}
+        totals = {(a, b): np.cumsum(crosses(lines[a], lines[b])[0]) for a, b, _ in nets}
+        trailing = [totals[a, b] - np.concatenate([np.zeros(n, int), totals[a, b]])[: len(x)] for a, b, n in nets]
+        return group.assign(lines=list(np.stack(list(lines.values()), axis=1)), nets=list(np.stack(trailing, axis=1)))
+
+    schema = "symbol string, ts timestamp_ntz, close double, _mode int, lines array<double>, nets array<int>"
+    return bars.groupBy("_mode", "symbol").applyInPandas(run, schema)
 
 
 def sweep_results(spark: SparkSession, base_dir: str, date_from=None, date_to=None, out_dir: str | None = None) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from barwise import constants as C
 from barwise import schemas
-from barwise.operators import calendar, ledger, rules, signals
+from barwise.operators import calendar, indicators, ledger, rules, signals
 from barwise.plans import strategy
 from barwise.sources import sinks
 
@@ -55,16 +55,7 @@ def go_on(profile: C.Profile) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataF
     """The function that adds averages and crosses to a contract's new bars, after what it carries."""
     periods, lookback = (profile.fast_period, profile.slow_period), profile.lookback
 
-    def average(x: np.ndarray, before: int, total: float, last: float, period: int) -> tuple[np.ndarray, float, float]:
-        out, first = np.full(len(x), np.nan), max(0, period - before)  # the value that makes the first average
-        if first > len(x):
-            return out, total + x.sum(), last
-        if first:
-            total += x[:first].sum()
-            last = out[first - 1] = total / period
-        series = pd.Series(np.concatenate([[last], x[first:]])).ewm(alpha=2 / (period + 1), adjust=False).mean().to_numpy()
-        out[first:] = series[1:]
-        return out, total, series[-1]
+    average, crosses_of = indicators.array_functions()
 
     def run(bars: pd.DataFrame, state: pd.DataFrame) -> pd.DataFrame:
         names = ["last_ts", "n", "fast_sum", "fast", "slow_sum", "slow", "sign", "crosses"]
@@ -78,14 +69,11 @@ def go_on(profile: C.Profile) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataF
         x = bars["close"].to_numpy(float)
         fast_line, fast_sum, fast = average(x, n, fast_sum, fast, periods[0])
         slow_line, slow_sum, slow = average(x, n, slow_sum, slow, periods[1])
-        apart = np.nan_to_num(fast_line - slow_line)
-        signs = np.concatenate([[sign], np.where(np.abs(apart) >= 5e-10, np.sign(apart), 0)]).astype(int)  # equal to 9 places
-        known = signs[np.maximum.accumulate(np.where(signs != 0, np.arange(len(signs)), 0))]
-        cross = np.where((signs[1:] != 0) & (known[:-1] != 0) & (signs[1:] != known[:-1]), signs[1:], 0)
+        cross, sign = crosses_of(fast_line, slow_line, sign)
         every = np.concatenate([crosses, cross]).astype(int)
         sums = np.concatenate([np.zeros(lookback, int), np.cumsum(every)])
         net = (sums[lookback:] - sums[: len(every)])[len(crosses) :]
-        carried = dict(zip(names, [bars["ts"].iloc[-1], n + len(x), fast_sum, fast, slow_sum, slow, int(known[-1]), every[-lookback:].tolist()]))
+        carried = dict(zip(names, [bars["ts"].iloc[-1], n + len(x), fast_sum, fast, slow_sum, slow, int(sign), every[-lookback:].tolist()]))
         return pd.DataFrame({"symbol": bars["symbol"], "ts": bars["ts"], "close": x, "ema_fast": fast_line, "ema_slow": slow_line, "cross": cross,
                              "net_cross": net, "carried": [None] * (len(x) - 1) + [carried]})
 
@@ -103,7 +91,7 @@ def take_in(bars: DataFrame, run: LiveRun, state_path: str, staging: str, record
     new = bars.select("symbol", "ts", "close").groupBy("symbol").cogroup(state.groupBy("symbol"))
     rows = sinks.write_and_read(new.applyInPandas(go_on(run.profile), schemas.AVERAGED_BARS), f"{staging}/averages")
     feats = rows.select(*(F.nanvl(c, F.lit(None).cast("double")).alias(c) if c.startswith("ema_") else c for c in rows.columns if c != "carried"))
-    feats = strategy.with_daily(feats, run.daily, run.profile, feats)
+    feats = strategy.with_profile_daily(feats, run.daily, run.profile, rows)
     feats = signals.order_symbols(calendar.on_settlement_dates(feats, run.settlement), run.instruments)
     passed: list = [None, None]
     if run.mode != C.ANALYSIS_MODE:
