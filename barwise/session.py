@@ -53,10 +53,9 @@ def shared_dir(spark: SparkSession) -> str:
     master = spark.sparkContext.master or ""
     if not master.startswith("local"):
         raise RuntimeError(f"{CHECKPOINT_KEY} must name a shared folder on a cluster")
-    own = tempfile.mkdtemp(prefix="barwise-")
-    spark.conf.set(CHECKPOINT_KEY, own)
-    spark.sparkContext.setCheckpointDir(own)
-    return own
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="barwise-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
