@@ -7,10 +7,12 @@ last, so a popular passage brings no candidates together.
 
 1. A sketch of fixed size counts shingles over the corpus and marks the popular ones.
 2. Each document gives its first shingles under the orders. Equal sets collapse to one document.
-3. Documents with the same first shingle under an order meet in blocks and are compared there,
-   which finds nearly all links, and each document is sent once an order.
-4. Pairs that met under no order but share one of their first fifth are compared one by one,
-   unless their documents are connected already. This makes the result exact.
+3. Documents with the same first shingle under an order meet in blocks. A pair that meets is a
+   candidate only if its first fifths share a shingle under several other orders as well, and only
+   candidates are compared in full. Documents that are connected already are not compared again,
+   within a block or between the blocks of a large crowd.
+4. Pairs that met under no order but share one of their first fifth pass the same filters. This
+   makes the result exact.
 """
 
 from __future__ import annotations
@@ -33,6 +35,7 @@ from barwise.sources import sinks
 SIZE = 5
 PERCENT = 80
 ORDERS = 6
+FILTERS = 3
 SKETCH_BITS = 22
 WANTED_BITS = 24
 SLICE = 1 << 14
@@ -197,71 +200,132 @@ def fetch_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     return sinks.write_and_read(found.dropDuplicates(["node"]), run_dir(docs.sparkSession, "shingle-sets"))
 
 
-def compare_block(nodes: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int]]:
-    """Links between the sets of one block, as many as connect what is linked there."""
+def block_fifths(found: np.ndarray, starts: np.ndarray, popular: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places in ``found`` of the first fifth of each set under an order, set by set, and where each set's begin."""
+    size = np.diff(starts)
+    owner = np.repeat(np.arange(len(size)), size)
+    length = prefix_length(size)
+    early = np.arange(len(found)) - starts[owner] < length[owner]
+    return np.lexsort((_ranked(found, popular, order), owner))[early], np.concatenate([[0], np.cumsum(length)])
+
+
+def shared_counts(tokens: np.ndarray, starts: np.ndarray, one: int, others: np.ndarray, member: np.ndarray) -> np.ndarray:
+    """How many tokens of set ``one`` each of the sets ``others`` holds; ``member`` is all False before and after."""
+    own = tokens[starts[one] : starts[one + 1]]
+    length = starts[others + 1] - starts[others]
+    begin = np.cumsum(length) - length
+    places = np.arange(length.sum()) + np.repeat(starts[others] - begin, length)
+    member[own] = True
+    common = np.add.reduceat(member[tokens[places]], begin, dtype=np.int64)
+    member[own] = False
+    return common
+
+
+def compare_block(nodes: np.ndarray, parts: np.ndarray, sets: list[np.ndarray], popular: np.ndarray) -> list[tuple[int, int]]:
+    """Links between the sets of one block, as many as connect what is linked there and not yet of one part."""
+    root, links = np.unique(parts, return_inverse=True)[1], []
+    if (root == root[0]).all():
+        return links
     size = np.array([len(s) for s in sets])
-    ids = np.unique(np.concatenate(sets), return_inverse=True)[1]
     starts = np.concatenate([[0], np.cumsum(size)])
-    root, links, member = np.arange(len(nodes)), [], np.zeros(ids.max() + 1, np.int64)
+    found = np.concatenate(sets)
+    ids = np.unique(found, return_inverse=True)[1]
+    member = np.zeros(ids.max() + 1, bool)
+    fifths = [(ids[places], begin) for places, begin in (block_fifths(found.view(np.uint64), starts, popular, k) for k in range(FILTERS))]
     for i in range(len(nodes) - 1):
-        if (root == root[0]).all():
-            break
-        own = ids[starts[i] : starts[i + 1]]
-        member[own] = 1
-        common = np.add.reduceat(member[ids[starts[i + 1] :]], starts[i + 1 : -1] - starts[i + 1])
-        member[own] = 0
-        for j in i + 1 + np.flatnonzero(linked(common, size[i], size[i + 1 :])):
-            if root[i] != root[j]:
-                root[root == root[j]] = root[i]
-                links.append((nodes[i], nodes[j]))
+        others = i + 1 + np.flatnonzero(root[i + 1 :] != root[i])
+        others = others[linked(np.minimum(size[i], size[others]), size[i], size[others])]
+        for tokens, begin in fifths:
+            if len(others):
+                others = others[shared_counts(tokens, begin, i, others, member) > 0]
+        if len(others):
+            for j in others[linked(shared_counts(ids, starts, i, others, member), size[i], size[others])]:
+                if root[i] != root[j]:
+                    root[root == root[j]] = root[i]
+                    links.append((nodes[i], nodes[j]))
+            if (root == root[0]).all():
+                break
     return links
 
 
-def compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links (a, b) of the blocks in sorted rows (block, node, hashes), holding one block at a time."""
-    at, nodes, sets = None, [], []
+def compare_blocks(dealt: DataFrame, popular: np.ndarray) -> DataFrame:
+    """Links (a, b) within the blocks of ``dealt`` (block, node, part, hashes); a task holds one block at a time."""
+    marks = dealt.sparkSession.sparkContext.broadcast(popular)
 
-    def finish() -> pa.RecordBatch:
-        links = np.array(compare_block(np.array(nodes), sets), np.int64).reshape(-1, 2)
-        return pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], names=["a", "b"])
-
-    for batch in batches:
-        block, node, hashes = (batch.column(k) for k in range(3))
-        offsets, values = hashes.offsets.to_numpy(), hashes.values.to_numpy()
-        for k, name in enumerate(block.to_pylist()):
-            if name != at:
-                if len(nodes) > 1:
-                    yield finish()
-                at, nodes, sets = name, [], []
-            nodes.append(node[k].as_py())
-            sets.append(values[offsets[k] : offsets[k + 1]])
-    if len(nodes) > 1:
-        yield finish()
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at, rows = None, []
 
+        def finish() -> pa.RecordBatch:
+            nodes, parts, sets = zip(*rows)
+            links = np.array(compare_block(np.array(nodes), np.array(parts), list(sets), marks.value), np.int64).reshape(-1, 2)
+            return pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], names=["a", "b"])
 
-def meet(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+        for batch in batches:
+            block, node, part, hashes = (batch.column(k) for k in range(4))
+            offsets, values = hashes.offsets.to_numpy(), hashes.values.to_numpy()
+            for k, (name, *row) in enumerate(zip(block.to_pylist(), node.to_pylist(), part.to_pylist())):
+                if name != at:
+                    if len(rows) > 1:
+                        yield finish()
+                    at, rows = name, []
+                rows.append((*row, values[offsets[k] : offsets[k + 1]]))
+        if len(rows) > 1:
+            yield finish()
+
+    dealt = dealt.select("block", "node", "part", "hashes").repartition("block").sortWithinPartitions("block")
+    return dealt.mapInArrow(run, "a long, b long")
+
+
+def deal_across(each: DataFrame, parts: DataFrame) -> DataFrame:
+    """(block, node, part) by which the parts of each crowd in ``each`` (node, n, way, first) meet.
+
+    The part with most shingles is dealt into blocks that each meet the rest of the crowd. So what
+    is sent grows with what is not connected yet, and a crowd of one part sends nothing.
+    """
+    crowd = ["way", "first"]
+    each = each.join(parts.toDF("node", "part"), "node", "left").withColumn("part", F.coalesce("part", "node"))
+    sums = each.groupBy(*crowd, "part").agg(F.sum("n").alias("n"))
+    sums = sums.groupBy(*crowd).agg(F.max(F.struct("n", "part")).alias("main"), F.sum("n").alias("total")).where("total > main.n")
+    blocks = lambda n: F.ceil(2 * n / BLOCK_SHINGLES).cast("int")
+    sums = sums.select(*crowd, F.col("main.part").alias("main"), blocks(F.col("main.n")).alias("mains"), blocks(F.col("total") - F.col("main.n")).alias("rests"))
+    each = each.join(sums, crowd).withColumn("in_main", F.col("part") == F.col("main"))
+    each = each.withColumn("own", F.pmod(F.xxhash64("node"), F.when(F.col("in_main"), F.col("mains")).otherwise(F.col("rests"))).cast("int"))
+    upto = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
+    name = lambda kind, a, b: F.concat_ws(" ", "way", "first", F.lit(kind), a, b)
+    own = F.col("own")
+    met_by_main = F.transform(upto("rests"), lambda k: name("main", own, k))
+    met_by_rest = F.concat(F.transform(upto("mains"), lambda k: name("main", k, own)),
+                           F.transform(F.filter(upto("rests"), lambda k: k != own), lambda k: name("rest", F.least(own, k), F.greatest(own, k))))
+    return each.select(F.explode(F.when(F.col("in_main"), met_by_main).otherwise(met_by_rest)).alias("block"), "node", "part")
+
+
+def meet(docs: DataFrame, nodes: DataFrame, popular: np.ndarray) -> DataFrame:
     """Links (a, b) between nodes that have the same first shingle under some order.
 
     Crowds of the same nodes meet once. A crowd of more shingles than fit a block is dealt into
-    several blocks, and each pair of them meets.
+    several blocks; what these leave unconnected meets across them.
     """
+    spark = docs.sparkSession
     each = nodes.select("node", "n", F.posexplode("firsts").alias("way", "first"))
     crowds = each.groupBy("way", "first").agg(F.count("*").alias("m"), F.sum("n").alias("total"), F.bit_xor(F.xxhash64("node")).alias("who"))
-    crowds = crowds.where("m > 1").dropDuplicates(["m", "total", "who"]).drop("who")
-    each = each.join(crowds, ["way", "first"]).withColumn("blocks", F.ceil(F.col("total") / BLOCK_SHINGLES).cast("int"))
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    each = each.withColumn("own", own).select("node", "way", "first", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    block = F.concat_ws(" ", "way", "first", F.least("own", "other"), F.greatest("own", "other"))
-    each = sinks.write_and_read(each.select("node", block.alias("block")), run_dir(docs.sparkSession, "meetings"))
+    crowds = crowds.where("m > 1").dropDuplicates(["m", "total", "who"])
+    crowds = crowds.select("way", "first", F.ceil(F.col("total") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    each = sinks.write_and_read(each.join(crowds, ["way", "first"]), run_dir(spark, "meetings"))
     sets = fetch_sets(docs, each.select("node").distinct())
-    dealt = each.join(sets, "node").select("block", "node", "hashes").repartition("block").sortWithinPartitions("block")
-    return dealt.mapInArrow(compare_blocks, "a long, b long")
+    block = F.concat_ws(" ", "way", "first", F.pmod(F.xxhash64("node"), F.col("blocks")))
+    within = each.select(block.alias("block"), "node", F.col("node").alias("part"))
+    links = sinks.write_and_read(compare_blocks(within.join(sets, "node"), popular), run_dir(spark, "links"))
+    wide = each.where("blocks > 1")
+    if wide.isEmpty():
+        return links
+    return links.union(compare_blocks(deal_across(wide, components.connected(links)).join(sets, "node"), popular))
 
 
 def remaining_pairs(tokens: DataFrame, nodes: DataFrame, parts: DataFrame) -> DataFrame:
     """Pairs (a, b) that share enough of ``tokens``, have met under no order, and are not connected in ``parts``.
 
-    The set whose first fifth ends sooner has all its tokens there that the other set shares among
+    Components that share a token meet first, then their members, so a token whose sets are all
+    connected makes no pairs. The set whose first fifth ends sooner has all its tokens there that the other set shares among
     the common ones, so the rest of it must make up for what is missing to a link.
     """
     same = Window.partitionBy("token")
@@ -270,11 +334,13 @@ def remaining_pairs(tokens: DataFrame, nodes: DataFrame, parts: DataFrame) -> Da
     known = nodes.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
     shared = shared.join(known, "node")
     a, b = (shared.select("token", *(F.col(c).alias(f"{c}_{x}") for c in ["node", "n", "firsts", "component"])) for x in "ab")
+    sides = shared.select("token", "component").distinct()
+    sides = sides.toDF("token", "component_a").join(sides.toDF("token", "component_b"), "token").where("component_a <> component_b")
     met = F.lit(False)
     for way in range(ORDERS):
         met = met | (F.col("firsts_a")[way] == F.col("firsts_b")[way])
     similar = 100 * F.least("n_a", "n_b") >= PERCENT * F.greatest("n_a", "n_b")
-    pairs = a.join(b, "token").where((F.col("node_a") < F.col("node_b")) & (F.col("component_a") != F.col("component_b")) & similar & ~met)
+    pairs = sides.join(a, ["token", "component_a"]).join(b, ["token", "component_b"]).where((F.col("node_a") < F.col("node_b")) & similar & ~met)
     pairs = pairs.groupBy(F.col("node_a").alias("a"), F.col("node_b").alias("b"), "n_a", "n_b").agg(F.count("*").alias("common"))
     need = F.ceil(PERCENT * (F.col("n_a") + F.col("n_b")) / (100 + PERCENT))
     rest = F.greatest(*(F.ceil(PERCENT * F.col(c) / 100) - 1 for c in ("n_a", "n_b")))
@@ -282,15 +348,16 @@ def remaining_pairs(tokens: DataFrame, nodes: DataFrame, parts: DataFrame) -> Da
 
 
 def verify(docs: DataFrame, pairs: DataFrame, popular: np.ndarray) -> DataFrame:
-    """The ``pairs`` (a, b) whose sets link; those whose first fifths differ under another order are out at once."""
+    """The ``pairs`` (a, b) whose sets link; those whose first fifths share nothing under one of the other orders are out before."""
     pairs = sinks.write_and_read(pairs, run_dir(docs.sparkSession, "pairs"))
     sets = fetch_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
     marks = docs.sparkSession.sparkContext.broadcast(popular)
 
     def link(x: np.ndarray, y: np.ndarray) -> bool:
-        fifths = (_prefix(s.view(np.uint64), marks.value, 1) for s in (x, y))
-        if not len(np.intersect1d(*fifths, assume_unique=True)):
-            return False
+        for order in range(1, FILTERS):
+            fifths = (_prefix(s.view(np.uint64), marks.value, order) for s in (x, y))
+            if not len(np.intersect1d(*fifths, assume_unique=True)):
+                return False
         return bool(linked(len(np.intersect1d(x, y, assume_unique=True)), len(x), len(y)))
 
     def test(a: pa.Array, b: pa.Array) -> pa.Array:
@@ -313,7 +380,7 @@ def near_groups(docs: DataFrame) -> DataFrame:
     popular = popular_slots(docs)
     described = sinks.write_and_read(describe(docs, popular), run_dir(spark, "shingle-orders"))
     nodes = described.where("n > 0").select("node", "n", "firsts").dropDuplicates(["node"])
-    links = sinks.write_and_read(meet(docs, nodes), run_dir(spark, "links"))
+    links = sinks.write_and_read(meet(docs, nodes, popular), run_dir(spark, "links"))
     more = verify(docs, remaining_pairs(first_fifths(docs, popular), nodes, components.connected(links)), popular)
     more = sinks.write_and_read(more, run_dir(spark, "links"))
     parts = components.connected(links.union(more))
