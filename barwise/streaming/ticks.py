@@ -1,8 +1,9 @@
 """Streaming tick ingest and streaming minute bars.
 
 Ingest runs ``foreachBatch``: each micro-batch keeps the first arrival per tick
-id, drops ids already written (an anti join restricted to the batch's id range,
-which parquet statistics prune), stages the batch under its id and appends it.
+id, drops ids already written, stages the batch under its id and appends it. The
+written tables are partitioned by blocks of tick ids, and only the blocks that the
+batch holds are read, so a late repeat costs one block and not the time since.
 A replayed batch finds its ids written and appends nothing.
 
 Bars use event time: the watermark is on each print's bucket end with a delay of
@@ -18,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from barwise import constants as C
 from barwise import schemas
@@ -27,6 +29,8 @@ from barwise.operators import bars as B
 from barwise.operators import ticks as T
 from barwise.sources import sinks
 
+ID_BITS = 26  # a partition of the written ticks holds 2 ** 26 ids, about 1.5 GB
+
 
 def read_tick_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(schemas.TICKS)
@@ -35,22 +39,24 @@ def read_tick_stream(spark: SparkSession, source: str, max_files_per_trigger: in
     return reader.parquet(source)
 
 
+def id_block():
+    """The partition of a tick id in the written tables."""
+    return F.shiftright("tick_id", ID_BITS).cast("long")
+
+
 def ingest_batch(batch: DataFrame, batch_id: int, clean_path: str, quarantine_path: str, staging_root: str) -> None:
     """One micro-batch of tick ingest; safe to run again for the same batch."""
     spark = batch.sparkSession
-    prints = T.first_prints(batch)
-    bounds = batch.agg(F.min("tick_id").alias("lo"), F.max("tick_id").alias("hi")).first()
-    if bounds is None or bounds["lo"] is None:
-        return
+    blocks = [r[0] for r in batch.select(id_block()).distinct().collect()]  # no more than the tables have partitions
     seen = [
-        sinks.read_or_empty(spark, p, s).select("tick_id").where(F.col("tick_id").between(bounds["lo"], bounds["hi"]))
+        sinks.read(spark, p, StructType([*s.fields, StructField("id_block", LongType())])).where(F.col("id_block").isin(blocks))
         for p, s in ((clean_path, schemas.CLEAN_TICKS), (quarantine_path, schemas.QUARANTINE))
     ]
-    fresh = prints.join(seen[0].unionByName(seen[1]), "tick_id", "left_anti")
+    fresh = T.first_prints(batch).join(seen[0].select("tick_id").union(seen[1].select("tick_id")), "tick_id", "left_anti")
+    fresh = fresh.withColumn("id_block", id_block()).hint("rebalance", "id_block")
     staged = sinks.write_and_read(fresh, f"{staging_root}/batch={batch_id}")
-    valid, quarantine = T.split_valid(staged)
-    sinks.append(valid, clean_path)
-    sinks.append(quarantine, quarantine_path)
+    for part, path in zip(T.split_valid(staged), (clean_path, quarantine_path)):
+        sinks.append(part.withColumn("id_block", id_block()), path, ["id_block"])
 
 
 def start_tick_ingest(spark: SparkSession, source: str, clean_path: str, quarantine_path: str, checkpoint: str,

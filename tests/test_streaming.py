@@ -61,6 +61,23 @@ def test_stream_ingest_equals_batch_across_restart(spark, scratch):
     assert got.where(F.col("tick_id") == 2).first().recv_ts == at(9, 1, 1)
 
 
+def test_late_repeat_reads_only_its_own_ids(spark, scratch, monkeypatch):
+    """With four ids a partition, a batch does not open the partitions of other ids."""
+    monkeypatch.setattr(ST, "ID_BITS", 2)
+    clean, quarantine = f"{scratch}/clean", f"{scratch}/quarantine"
+    rows = [(k, "AB", at(9, k), 10.0 + k, 1, at(9, k, 1)) for k in range(20)]
+    take = lambda rows, k: ST.ingest_batch(spark.createDataFrame(rows, schemas.TICKS), k, clean, quarantine, f"{scratch}/staging")
+    take(rows[:19], 0)
+    folder = sinks.current(spark, clean)
+    # Made-up damage for the test: these files cannot be read any more.
+    for name in os.listdir(f"{folder}/id_block=2"):
+        with open(f"{folder}/id_block=2/{name}", "wb") as file:
+            file.write(b"damaged")
+    take([rows[1], rows[19]], 1)
+    got = spark.read.parquet(f"{folder}/id_block=0", f"{folder}/id_block=4")
+    assert sorted(r.tick_id for r in got.collect()) == [0, 1, 2, 3, 16, 17, 18, 19]
+
+
 def test_stream_bars_count_every_print_not_late(spark, scratch):
     paths, rows = made_up_files(spark, f"{scratch}/files")
     # Made-up end-of-input markers: invalid, far in the future. The first advances the
