@@ -324,27 +324,31 @@ def meet(docs: DataFrame, nodes: DataFrame, popular: np.ndarray) -> DataFrame:
 def remaining_pairs(tokens: DataFrame, nodes: DataFrame, parts: DataFrame) -> DataFrame:
     """Pairs (a, b) that share enough of ``tokens``, have met under no order, and are not connected in ``parts``.
 
-    Components that share a token meet first, then their members, so a token whose sets are all
-    connected makes no pairs. The set whose first fifth ends sooner has all its tokens there that the other set shares among
-    the common ones, so the rest of it must make up for what is missing to a link.
+    Of the sets with a token, those outside its commonest component look for partners among all, so
+    a token whose sets are all connected brings no work. The set whose first fifth ends sooner has
+    all its tokens there that the other set shares among the common ones, so the rest of it must
+    make up for what is missing to a link.
     """
     same = Window.partitionBy("token")
     shared = tokens.withColumns({"low": F.min("node").over(same), "high": F.max("node").over(same)}).where("low < high")
     shared = sinks.write_and_read(shared.select("token", "node").distinct(), run_dir(nodes.sparkSession, "shared-shingles"))
-    known = nodes.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    component = F.coalesce("component", "node").alias("component")
+    held = shared.join(parts, "node", "left").groupBy("token", component).agg(F.count("*").alias("m"))
+    held = held.groupBy("token").agg(F.max(F.struct("m", "component")).alias("most"), F.count("*").alias("parts")).where("parts > 1")
+    known = nodes.join(parts, "node", "left").select("node", "n", "firsts", component)
     shared = shared.join(known, "node")
     a, b = (shared.select("token", *(F.col(c).alias(f"{c}_{x}") for c in ["node", "n", "firsts", "component"])) for x in "ab")
-    sides = shared.select("token", "component").distinct()
-    sides = sides.toDF("token", "component_a").join(sides.toDF("token", "component_b"), "token").where("component_a <> component_b")
+    a = a.join(held.select("token", F.col("most.component").alias("main")), "token").where("component_a <> main")
     met = F.lit(False)
     for way in range(ORDERS):
         met = met | (F.col("firsts_a")[way] == F.col("firsts_b")[way])
     similar = 100 * F.least("n_a", "n_b") >= PERCENT * F.greatest("n_a", "n_b")
-    pairs = sides.join(a, ["token", "component_a"]).join(b, ["token", "component_b"]).where((F.col("node_a") < F.col("node_b")) & similar & ~met)
-    pairs = pairs.groupBy(F.col("node_a").alias("a"), F.col("node_b").alias("b"), "n_a", "n_b").agg(F.count("*").alias("common"))
+    once = (F.col("component_b") == F.col("main")) | (F.col("node_a") < F.col("node_b"))
+    pairs = a.join(b, "token").where(once & (F.col("component_a") != F.col("component_b")) & similar & ~met)
     need = F.ceil(PERCENT * (F.col("n_a") + F.col("n_b")) / (100 + PERCENT))
     rest = F.greatest(*(F.ceil(PERCENT * F.col(c) / 100) - 1 for c in ("n_a", "n_b")))
-    return pairs.where(F.col("common") >= need - rest).select("a", "b")
+    pairs = pairs.groupBy(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b"), (need - rest).alias("least"))
+    return pairs.agg(F.count("*").alias("common")).where("common >= least").select("a", "b")
 
 
 def verify(docs: DataFrame, pairs: DataFrame, popular: np.ndarray) -> DataFrame:
