@@ -1,13 +1,15 @@
 """A bar table that takes in new ticks and rebuilds only the trading days they touch.
 
-A store is a folder with three tables. ``ticks`` holds every tick taken in, by trading day and load.
-``bars`` holds the bars of each day that a load touched. ``builds`` names the loads of each day, and
-the last one counts, so readers see a load when its row is there and never half of it. A load that
-fails can be repeated: ticks taken in twice are copies. One writer per store at a time.
+A store is a folder with three tables. ``ticks`` holds each print once, as first received, by load, trading
+day and block of tick ids; prints that are not valid keep their reason and make no bars. ``bars`` holds the
+bars of each day that a load touched. ``builds`` names the loads of each day, and the last one counts, so
+readers see a load when its rows are there and never half of it. What a stopped load left behind is never
+read, and the load can be repeated. One writer per store at a time.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,54 +24,108 @@ from barwise.operators import ticks as ticks_of
 from barwise.session import run_dir
 from barwise.sources import sinks, tables
 
-PARTS = [T.StructField("day", T.DateType()), T.StructField("load", T.LongType())]
-TICKS = T.StructType([*schemas.TICKS.fields, *PARTS])
+ID_BITS = 26  # tick ids of one block
+PARTS = [T.StructField("load", T.LongType()), T.StructField("day", T.DateType())]
+TICKS = T.StructType([*schemas.QUARANTINE.fields, *PARTS, T.StructField("id_block", T.LongType())])
 BARS = T.StructType([*schemas.BARS.fields, *PARTS])
 BUILDS = T.StructType([*PARTS, T.StructField("received", T.TimestampNTZType())])
+BAR_KEY = ["symbol", "session", "interval_min", "ts"]
 
 
-def take_in(ticks: DataFrame, store: str) -> None:
-    """Add raw ``ticks`` to the store and rebuild the bars of their trading days.
+def _stored(spark: SparkSession, store: str, also: int | None = None) -> DataFrame:
+    """The prints of all finished loads, and those of load ``also``."""
+    loads = [r[0] for r in sinks.read(spark, f"{store}/builds", BUILDS).select("load").distinct().collect()]
+    return sinks.read(spark, f"{store}/ticks", TICKS).where(F.col("load").isin([*loads, *([] if also is None else [also])]))
 
-    Copies of a print count once, the first received, if they carry the same trading day. Ticks
-    without a time are stored and make no bars.
+
+def take_in(ticks: DataFrame, store: str) -> int:
+    """Add raw ``ticks`` to the store and rebuild the bars of the trading days with new valid prints; the load's number.
+
+    Loads come in the order in which their ticks were received. Copies of a stored print change nothing;
+    only the blocks of ids that the load holds are read to find them. Ticks without a time make no bars.
     """
     spark, load = ticks.sparkSession, time.time_ns()
-    dated = ticks.withColumn("day", clock.trading_date("ts")).withColumn("load", F.lit(load))
-    sinks.append(dated.hint("rebalance", "day"), f"{store}/ticks", ["day", "load"])
-    stored = sinks.read(spark, f"{store}/ticks", TICKS)
-    added = stored.where((F.col("load") == load) & F.col("day").isNotNull())
-    builds = added.groupBy("day", "load").agg(F.max("recv_ts").alias("received")).collect()  # a row per trading day
-    if not builds:
-        return
-    touched = stored.where(F.col("day").isin([b["day"] for b in builds])).drop("day", "load")
-    minutes = sinks.write_and_read(B.labelled_minutes(ticks_of.valid_ticks(touched)), f"{store}/minutes")
-    day = F.when(F.col("interval_min") == C.DAILY_INTERVAL, F.to_date("ts")).otherwise(clock.trading_date("ts"))
-    bars = B.bars_from_minutes(minutes).withColumn("day", day).withColumn("load", F.lit(load))
-    sinks.append(bars.hint("rebalance", "day", "interval_min"), f"{store}/bars", ["day", "load", "interval_min"])
-    sinks.append(spark.createDataFrame(builds, BUILDS), f"{store}/builds")
-
-
-def read_bars(spark: SparkSession, store: str) -> DataFrame:
-    """The bar table: the last build of each trading day. Other builds are pruned by their folders."""
-    last = sinks.read(spark, f"{store}/builds", BUILDS).groupBy("day").agg(F.max("load").alias("load")).collect()
+    block = F.coalesce(F.shiftright("tick_id", ID_BITS).cast("long"), F.lit(-1))
+    prints = sinks.write_and_read(ticks_of.first_prints(ticks).withColumn("id_block", block), f"{store}/received")
+    blocks = [r[0] for r in prints.select("id_block").distinct().collect()]  # no more than the table has partitions
+    seen = _stored(spark, store).where(F.col("id_block").isin(blocks)).select(F.col("tick_id").alias("_seen"))
+    fresh = prints.join(seen, F.col("tick_id").eqNullSafe(F.col("_seen")), "left_anti")
+    fresh = fresh.withColumn("load", F.lit(load)).withColumn("day", clock.trading_date("ts"))
+    sinks.append(fresh.hint("rebalance", "day", "id_block"), f"{store}/ticks", ["load", "day", "id_block"])
+
+    valid = _stored(spark, store, load).where(F.col("reason").isNull() & F.col("day").isNotNull())
+    days = [r[0] for r in valid.where(F.col("load") == load).select("day").distinct().collect()]  # a row per trading day
+    if days:
+        touched = valid.where(F.col("day").isin(days)).select(*ticks_of.TICK_COLUMNS)
+        minutes = sinks.write_and_read(B.labelled_minutes(touched), f"{store}/minutes")
+        day = F.when(F.col("interval_min") == C.DAILY_INTERVAL, F.to_date("ts")).otherwise(clock.trading_date("ts"))
+        bars = B.bars_from_minutes(minutes).withColumn("load", F.lit(load)).withColumn("day", day)
+        sinks.append(bars.hint("rebalance", "day", "interval_min"), f"{store}/bars", ["load", "day", "interval_min"])
+    received = prints.agg(F.max("recv_ts")).first()[0]
+    sinks.append(spark.createDataFrame([(load, day, received) for day in [None, *days]], BUILDS).coalesce(1), f"{store}/builds")
+    return load
+
+
+def quarantined(spark: SparkSession, store: str) -> DataFrame:
+    """Prints that were taken in but are not valid, with their reason."""
+    return _stored(spark, store).where(F.col("reason").isNotNull()).select(*schemas.QUARANTINE.fieldNames())
+
+
+def read_bars(spark: SparkSession, store: str, before: int | None = None, days: list[dt.date] | None = None) -> DataFrame:
+    """The bar table: the last build of each trading day. Other builds are pruned by their folders.
+
+    With ``before``, the table as it was before that load; with ``days``, only those trading days.
+    """
+    builds = sinks.read(spark, f"{store}/builds", BUILDS).where("day IS NOT NULL")
+    if before is not None:
+        builds = builds.where(F.col("load") < before)
+    if days is not None:
+        builds = builds.where(F.col("day").isin(days))
+    last = builds.groupBy("day").agg(F.max("load").alias("load")).collect()
     name = F.concat_ws(" ", F.col("day").cast("string"), F.col("load").cast("string"))
     bars = sinks.read(spark, f"{store}/bars", BARS)
     return bars.where(name.isin([f"{b['day']} {b['load']}" for b in last])).select(*schemas.BARS.fieldNames())
 
 
-def refresh(spark: SparkSession, base_dir: str, store: str, until=None) -> DataFrame:
-    """Take in what was received since the last load, and before ``until`` if given; the bar table after it."""
+def changes(spark: SparkSession, store: str, load: int) -> DataFrame:
+    """Bars that ``load`` added or altered, with ``change``: new or revised."""
+    built = sinks.read(spark, f"{store}/bars", BARS).where(F.col("load") == load).select(*schemas.BARS.fieldNames())
+    values = F.struct(*(c for c in schemas.BARS.fieldNames() if c not in BAR_KEY))
+    days = [r[0] for r in sinks.read(spark, f"{store}/builds", BUILDS).where(F.col("load") == load).select("day").dropna().collect()]
+    old = read_bars(spark, store, load, days).select(*(F.col(c).alias(f"_{c}") for c in BAR_KEY), values.alias("_old"))
+    same_key = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in BAR_KEY]  # bars outside the sessions have none
+    rows = built.withColumn("_new", values).join(old, same_key, "left").where(~F.col("_new").eqNullSafe(F.col("_old")))
+    return rows.select(*schemas.BARS.fieldNames(), F.when(F.col("_old").isNull(), "new").otherwise("revised").alias("change"))
+
+
+def _received(spark: SparkSession, base_dir: str, store: str, until=None) -> DataFrame:
+    """Raw ticks received since the last load, and before ``until`` if given."""
     ticks = tables.ticks(spark, base_dir)
     since = sinks.read(spark, f"{store}/builds", BUILDS).agg(F.max("received")).first()[0]
     if since is not None:
         ticks = ticks.where(F.col("recv_ts") >= F.lit(since))  # others may have come at the same moment
-    if until is not None:
-        ticks = ticks.where(F.col("recv_ts") < F.lit(until))
-    take_in(ticks, store)
+    return ticks if until is None else ticks.where(F.col("recv_ts") < F.lit(until))
+
+
+def refresh(spark: SparkSession, base_dir: str, store: str, until=None) -> DataFrame:
+    """Take in what was received since the last load, and before ``until`` if given; the bar table after it."""
+    take_in(_received(spark, base_dir, store, until), store)
     return read_bars(spark, store)
 
 
+def bar_store_update(spark: SparkSession, base_dir: str, load_date: dt.date = dt.date(2026, 3, 27), store: str | None = None) -> DataFrame:
+    """The nightly update: take in the ticks received on ``load_date``; the bars it added or altered.
+
+    Ticks received on earlier dates that the store at ``store`` lacks, as all do in a new one, are taken in before.
+    """
+    store = store or run_dir(spark, "bar_store")
+    start = dt.datetime.combine(load_date, dt.time())
+    earlier = _received(spark, base_dir, store, start)
+    if not earlier.isEmpty():
+        take_in(earlier, store)
+    return changes(spark, store, take_in(_received(spark, base_dir, store, start + dt.timedelta(days=1)), store))
+
+
 def incremental_bar_build(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """The bar table built in two loads: all ticks received before the last day, then that day's.
 

@@ -9,14 +9,14 @@ their own codes, fed to the same position tracking as the built-in strategy.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barwise import constants as C
-from barwise.operators import calendar, signals
+from barwise.operators import calendar, screening, signals
 from barwise.operators import performance as perf
 from barwise.operators.rules import Rule, follow
 from barwise.plans import backtest as BT
@@ -56,6 +56,16 @@ def with_indicator(spark: SparkSession, base_dir: str, minutes: int = 5, session
     return with_column_indicator(bars, "range_12", price_range(12))
 
 
+def indicator_screen(spark: SparkSession, base_dir: str, indicators: Mapping[str, screening.Indicator] | None = None,
+                     horizons: Sequence[int] = (1, 12, 60), profile: C.Profile = C.DEFAULT_PROFILE) -> DataFrame:
+    """How strongly each named indicator ranks the price moves that follow, per contract and horizon in bars.
+
+    Indicators read the columns of ``strategy_features``; without any, the three behind the built-in strategy are screened.
+    """
+    bt = BT.Backtest(spark, base_dir, "indicator_screen", profile)
+    return screening.rank_correlations(bt.features(), indicators or screening.trend_indicators(), horizons)
+
+
 def first_code(rules: Sequence[tuple[Column, int]]) -> Column:
     """Code of the first rule that holds, null when none does."""
     expr = None

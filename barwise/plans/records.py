@@ -14,6 +14,7 @@ from barwise.operators import fills, statement
 from barwise.operators import ledger as L
 from barwise.operators import notifications as N
 from barwise.operators import performance as perf
+from barwise.operators import resampling
 from barwise.plans import inputs
 from barwise.session import run_dir
 from barwise.sources import sinks, tables
@@ -107,14 +108,31 @@ def notification_dispatch(spark: SparkSession, base_dir: str, now: dt.datetime =
     return N.pending(tables.order_ledger(spark, base_dir), snapshot)
 
 
+def _orders_and_prints(spark: SparkSession, base_dir: str, job: str, columns: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Live orders with their contracts, and the valid prints, written once since orders meet them twice."""
+    orders = L.with_contract(L.compact(tables.order_ledger(spark, base_dir)), tables.instruments(spark, base_dir))
+    prints = inputs.valid_ticks(spark, base_dir).select("symbol", "ts", *columns)
+    return orders, sinks.write_and_read(prints, f"{run_dir(spark, job)}/prints")
+
+
 def order_slippage(spark: SparkSession, base_dir: str, window_minutes: int = 300) -> DataFrame:
     """Per live order, the first print after it was written and what the order lost against its signal price."""
-    orders = L.with_contract(L.compact(tables.order_ledger(spark, base_dir)), tables.instruments(spark, base_dir))
-    prints = inputs.valid_ticks(spark, base_dir).select("symbol", "ts", "tick_id", "price")
-    prints = sinks.write_and_read(prints, f"{run_dir(spark, 'order_slippage')}/prints")
+    orders, prints = _orders_and_prints(spark, base_dir, "order_slippage", ["tick_id", "price"])
     return fills.slippage(fills.first_fills(orders, prints, window_minutes))
 
 
+def late_order_causes(spark: SparkSession, base_dir: str, bar_minutes: int = 5) -> DataFrame:
+    """Per live order, its delay after the signal's bar ended, split into waiting for a print and time lost in the program."""
+    return fills.delays(*_orders_and_prints(spark, base_dir, "late_order_causes", ["recv_ts"]), bar_minutes)
+
+
+def drawdown_simulation(spark: SparkSession, base_dir: str, resamples: int = 10_000, seed: int = 7) -> DataFrame:
+    """Per strategy, its worst fall in currency against those of random resamples of its own closed trades."""
+    trades = L.with_contract(trade_pnl(spark, base_dir), tables.instruments(spark, base_dir))
+    earned = F.col("pnl") * F.col("point_value") - F.col("fee_per_trade")
+    return resampling.drawdowns(trades.withColumn("earned", earned), resamples, seed)
+
+
 def daily_position_statement(spark: SparkSession, base_dir: str) -> DataFrame:
     """Position, realised and open profit in points, and equity in currency, per strategy, contract and day."""
     trades = L.with_contract(_pairs(spark, base_dir), tables.instruments(spark, base_dir))

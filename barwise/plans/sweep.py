@@ -20,7 +20,7 @@ from barwise import constants as C
 from barwise.functions import clock
 from barwise.functions.hints import broadcast_if_small
 from barwise.operators import bars as B
-from barwise.operators import calendar, indicators
+from barwise.operators import calendar, indicators, resampling
 from barwise.operators import performance as perf
 from barwise.plans import inputs, strategy
 from barwise.session import run_dir
@@ -149,6 +149,18 @@ def walk_forward(spark: SparkSession, base_dir: str, log_path: str | None = None
     return tested
 
 
+def sweep_overfitting(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether optimising pays: per contract, how often the best parameter set of half the period disappoints on the other half."""
+    out = run_dir(spark, "sweep_overfitting")
+    grid = grid_features(spark, base_dir, out)
+    changes = strategy.position_changes(strategy.candidates(grid.features, None, C.SHORT), None, C.SHORT, KEYS)
+    changes = sinks.write_and_read(changes.select(*KEYS, "ts", "close", "action", "code", "size"), f"{out}/changes")
+    closed = strategy.trades(changes, C.SHORT, KEYS).where(F.col("close_ts").isNotNull())
+    closed = closed.select(*KEYS, clock.trading_date("close_ts").alias("day"), "pnl")
+    days = grid.bars.where(F.col("_mode") == ALL_HOURS).select("symbol", clock.trading_date("ts").alias("day")).distinct()
+    return resampling.overfitting(closed, days, grid.sets)
+
+
 def parameter_sweep(spark: SparkSession, base_dir: str, date_from=None, date_to=None) -> DataFrame:
     return sweep_results(spark, base_dir, date_from, date_to)
 

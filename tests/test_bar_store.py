@@ -39,7 +39,7 @@ def test_loads_add_up_to_a_full_build(spark, scratch):
     full = bars.all_bars(ticks.valid_ticks(raw))
     assert same(bar_store.read_bars(spark, scratch), full)
     builds = sinks.read(spark, f"{scratch}/builds", bar_store.BUILDS).groupBy("day").count().collect()
-    assert {b["day"].day: b["count"] for b in builds if b["day"].day < 9} == {6: 1, 7: 1, 8: 2}
+    assert {b["day"].day: b["count"] for b in builds if b["day"] and b["day"].day < 9} == {6: 1, 7: 1, 8: 2}
     bar_store.take_in(raw.limit(0), scratch)
     bar_store.take_in(raw.limit(50), scratch)  # taken in again after a failure
     assert same(bar_store.read_bars(spark, scratch), full)
@@ -47,3 +47,45 @@ def test_loads_add_up_to_a_full_build(spark, scratch):
 
 def test_two_loads_of_the_tick_table_equal_the_bar_build(spark, sf0001):
     assert same(bar_store.incremental_bar_build(spark, sf0001), market.tick_bar_build(spark, sf0001))
+
+
+def test_nightly_update_reports_the_bars_it_added_or_altered(spark, scratch):
+    rows = made_up_ticks()
+    raw = spark.createDataFrame(rows, schemas.TICKS)
+    raw.write.parquet(f"{scratch}/ticks.parquet")
+    store, columns = f"{scratch}/store", schemas.BARS.fieldNames()
+    up_to = lambda day: bars.all_bars(ticks.valid_ticks(raw.where(F.col("recv_ts") < dt.datetime(2026, 1, day + 1)))).select(columns)
+    for day in (7, 8):
+        got = bar_store.bar_store_update(spark, scratch, dt.date(2026, 1, day), store)
+        added = up_to(day).exceptAll(up_to(day - 1))
+        assert same(got, added)
+        old = {tuple(r)[:4] for r in up_to(day - 1).collect()}
+        assert all((tuple(r)[:4] in old) == (r["change"] == "revised") for r in got.collect())
+        assert {r["change"] for r in got.collect()} == {"new", "revised"}
+        assert same(bar_store.read_bars(spark, store), up_to(day))
+        assert bar_store.bar_store_update(spark, scratch, dt.date(2026, 1, day), store).isEmpty()
+    bad = ticks.ingest(raw.where(F.col("recv_ts") < dt.datetime(2026, 1, 9)))[1]
+    assert sorted(r[0] for r in bar_store.quarantined(spark, store).select("tick_id").collect()) == sorted(r["tick_id"] for r in bad.collect())
+
+
+def test_a_stopped_load_is_not_read_and_can_be_repeated(spark, scratch, monkeypatch):
+    raw = spark.createDataFrame(made_up_ticks(), schemas.TICKS)
+    early, late = (raw.where(c) for c in (F.col("recv_ts") < dt.datetime(2026, 1, 8), F.col("recv_ts") >= dt.datetime(2026, 1, 8)))
+    bar_store.take_in(early, scratch)
+    before = bar_store.read_bars(spark, scratch)
+    append = sinks.append
+
+    def stop(rows, path, parts=None):
+        if path.endswith("/builds"):
+            raise OSError("stopped")
+        append(rows, path, parts)
+
+    with monkeypatch.context() as m:
+        m.setattr(sinks, "append", stop)
+        try:
+            bar_store.take_in(late, scratch)
+        except OSError:
+            pass
+    assert same(bar_store.read_bars(spark, scratch), before)
+    bar_store.take_in(late, scratch)
+    assert same(bar_store.read_bars(spark, scratch), bars.all_bars(ticks.valid_ticks(raw)))
