@@ -93,33 +93,27 @@ def stamp(day, session, session_end: dict[int, int] | None = None):
     return clock.at_time_of_day(day, secs)
 
 
-def labelled_minutes(valid: DataFrame) -> DataFrame:
-    """1-minute bars of valid ticks per (symbol, session label, minute).
+def labelled_minutes(valid: DataFrame, minutes: int = 1) -> DataFrame:
+    """1-minute bars (or 5- or 15-minute ones) of valid ticks per (symbol, session label, bucket).
 
-    The label is the tick's session (null outside both), so a minute that straddles
-    a session edge (05:00) yields one row per label. ``first_key``/``last_key`` keep
-    the order key (ts, tick_id) of the opening and closing ticks, so bars rolled up
-    from these break ties exactly as bars built from ticks.
+    The label is the tick's session (null outside both), so the one bucket that straddles
+    a session edge (05:00) yields one row per label.
     """
-    ticks = with_session(valid, None).withColumn("_bucket", bucket_start("ts", 1, None))
-    order = clock.order_key()
-    return ticks.groupBy("symbol", "session", F.col("_bucket").alias("ts")).agg(
-        F.min_by("price", order).alias("open"),
-        F.max("price").alias("high"),
-        F.min("price").alias("low"),
-        F.max_by("price", order).alias("close"),
-        F.sum("volume").cast("long").alias("volume"),
-        F.min(order).alias("first_key"),
-        F.max(order).alias("last_key"),
-    )
+    ticks = with_session(valid, None).withColumn("_bucket", bucket_start("ts", minutes, None))
+    return ticks.groupBy("symbol", "session", F.col("_bucket").alias("ts")).agg(*_ohlcv_from_ticks())
+
+
+def labelled_order():
+    """The time order of labelled bars: in the bucket that two labels share, the night's last second comes first."""
+    return F.when(F.col("session").isNull(), F.timestamp_add("SECOND", F.lit(30), F.col("ts"))).otherwise(F.col("ts"))
 
 
 def _ohlcv_from_minutes():
     return [
-        F.min_by("open", F.col("first_key")).alias("open"),
+        F.min_by("open", labelled_order()).alias("open"),
         F.max("high").alias("high"),
         F.min("low").alias("low"),
-        F.max_by("close", F.col("last_key")).alias("close"),
+        F.max_by("close", labelled_order()).alias("close"),
         F.sum("volume").cast("long").alias("volume"),
     ]
 
@@ -145,23 +139,29 @@ def daily_from_minutes(minutes_table: DataFrame) -> DataFrame:
 
 
 def all_bars(valid: DataFrame) -> DataFrame:
-    """Every minute interval for both sessions, plus daily bars, from one pass over ticks.
+    """Every minute interval for both sessions, plus daily bars, from one shuffle of the ticks.
 
-    Ticks are aggregated once into labelled 1-minute bars; every coarser bucket nests
-    inside them (all anchors are whole minutes), so 5- to 60-minute and daily bars
-    are rolled up from the 1-minute bars instead of re-reading the ticks.
+    Ticks are dealt out by trading date and contract, which every bar lies within. So 1-minute bars and
+    the coarser ones that nest inside them (all anchors are whole minutes) are made where the ticks are,
+    and the bars of a date lie in few tasks. ``valid`` is read twice, first for the ranges: pass a written table.
     """
-    return bars_from_minutes(labelled_minutes(valid))
+    ticks = with_session(valid, None).where(F.col("session").isNotNull())
+    ticks = ticks.select("symbol", "session", clock.trading_date("ts").alias("_day"), "ts", "tick_id", "price", "volume")
+    group = ["_day", "symbol", "session"]
+    one = ticks.repartitionByRange("_day", "symbol").withColumn("_minute", bucket_start("ts", 1, None))
+    one = one.groupBy(*group, "_minute").agg(*_ohlcv_from_ticks()).withColumnRenamed("_minute", "ts")
 
+    def bar(minutes: int, start):
+        return F.struct(F.lit(minutes).alias("interval_min"), start.alias("start"))
 
-def bars_from_minutes(one: DataFrame) -> DataFrame:
-    """Every minute interval for both sessions, plus daily bars, from labelled 1-minute bars."""
-    parts = [roll_up(one, m, s) for m in C.MINUTE_INTERVALS for s in (C.MORNING, C.NIGHT)]
-    parts.append(daily_from_minutes(one))
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
-    return result
+    starts = [
+        bar(m, F.when(F.col("session") == C.MORNING, bucket_start("ts", m, C.MORNING)).otherwise(bucket_start("ts", m, C.NIGHT)))
+        for m in C.MINUTE_INTERVALS
+    ]
+    starts.append(bar(C.DAILY_INTERVAL, stamp(F.col("_day"), F.col("session"))))
+    parts = one.withColumn("_bar", F.explode(F.array(*starts))).groupBy(*group, "_bar.interval_min", "_bar.start")
+    bars = parts.agg(*_ohlcv_from_minutes()).withColumnRenamed("start", "ts")
+    return bars.withColumn("open_interest", F.lit(-1).cast("long")).select(*BAR_COLUMNS)
 
 
 def normalize_quotes(quotes: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Tick validation, de-duplication and quality counts.
 
 Rows with one tick id are copies of one print, whatever else differs. The copy received first is the
-first row of a window per tick id. Spark keeps only that row of each task before the shuffle, so even a
-print with a huge number of copies never lands whole in one task.
+first row of a window per tick id. In :func:`first_prints` Spark keeps only that row of each task before the
+shuffle, so even a print with a huge number of copies never lands whole in one task.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from barwise.functions import clock
 from barwise.functions.codes import clean_symbol
 
 TICK_COLUMNS = ["tick_id", "symbol", "ts", "price", "volume", "recv_ts"]
+ARRIVAL = ["recv_ts", "ts", "price", "volume", "symbol"]  # the order of the copies of a print
 
 
 def invalid_reason(price: str = "price", volume: str = "volume"):
@@ -29,9 +30,25 @@ def invalid_reason(price: str = "price", volume: str = "volume"):
 
 def first_prints(ticks: DataFrame) -> DataFrame:
     """One row per print: the copy received first, symbol normalised, with its reason."""
-    arrival = Window.partitionBy("tick_id").orderBy("recv_ts", "ts", "price", "volume", "symbol")
-    first = ticks.withColumn("_copy", F.row_number().over(arrival)).where(F.col("_copy") == 1)
-    return first.withColumn("symbol", clean_symbol("symbol")).select(*TICK_COLUMNS).withColumn("reason", invalid_reason())
+    arrival = Window.partitionBy("tick_id").orderBy(*ARRIVAL)
+    return _with_reason(ticks.withColumn("_copy", F.row_number().over(arrival)).where(F.col("_copy") == 1))
+
+
+def _with_reason(prints: DataFrame) -> DataFrame:
+    return prints.withColumn("symbol", clean_symbol("symbol")).select(*TICK_COLUMNS).withColumn("reason", invalid_reason())
+
+
+def new_prints(ticks: DataFrame, known: DataFrame) -> DataFrame:
+    """:func:`first_prints` of those ``ticks`` whose id is not in ``known`` (tick_id), in ranges of tick ids.
+
+    Neighbouring ids, and so mostly neighbouring times, stay together: a table with a folder per day or per
+    block of ids can be written from here without another shuffle. Rows are read twice, first for the ranges.
+    """
+    rows = ticks.select(*TICK_COLUMNS, F.lit(False).alias("_known"))
+    rows = rows.unionByName(known.select("tick_id", F.lit(True).alias("_known")), allowMissingColumns=True)
+    arrival = Window.partitionBy("tick_id").orderBy(F.desc("_known"), *ARRIVAL)
+    first = rows.repartitionByRange("tick_id").withColumn("_copy", F.row_number().over(arrival)).where("_copy = 1 AND NOT _known")
+    return _with_reason(first)
 
 
 def split_valid(prints: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -45,23 +45,19 @@ def take_in(ticks: DataFrame, store: str) -> int:
     only the blocks of ids that the load holds are read to find them. Ticks without a time make no bars.
     """
     spark, load = ticks.sparkSession, time.time_ns()
-    block = F.coalesce(F.shiftright("tick_id", ID_BITS).cast("long"), F.lit(-1))
-    prints = sinks.write_and_read(ticks_of.first_prints(ticks).withColumn("id_block", block), f"{store}/received")
-    blocks = [r[0] for r in prints.select("id_block").distinct().collect()]  # no more than the table has partitions
-    seen = _stored(spark, store).where(F.col("id_block").isin(blocks)).select(F.col("tick_id").alias("_seen"))
-    fresh = prints.join(seen, F.col("tick_id").eqNullSafe(F.col("_seen")), "left_anti")
-    fresh = fresh.withColumn("load", F.lit(load)).withColumn("day", clock.trading_date("ts"))
-    sinks.append(fresh.hint("rebalance", "day", "id_block"), f"{store}/ticks", ["load", "day", "id_block"])
+    block = F.coalesce(F.shiftright("tick_id", ID_BITS).cast("long"), F.lit(-1)).alias("id_block")
+    blocks = ticks.groupBy(block).agg(F.max("recv_ts")).collect()  # no more than the table has partitions
+    known = _stored(spark, store).where(F.col("id_block").isin([b[0] for b in blocks]))
+    fresh = ticks_of.new_prints(ticks, known).withColumn("load", F.lit(load)).withColumn("day", clock.trading_date("ts"))
+    sinks.append(fresh.select("*", block), f"{store}/ticks", ["load", "day", "id_block"])
 
     valid = _stored(spark, store, load).where(F.col("reason").isNull() & F.col("day").isNotNull())
     days = [r[0] for r in valid.where(F.col("load") == load).select("day").distinct().collect()]  # a row per trading day
     if days:
-        touched = valid.where(F.col("day").isin(days)).select(*ticks_of.TICK_COLUMNS)
-        minutes = sinks.write_and_read(B.labelled_minutes(touched), f"{store}/minutes")
         day = F.when(F.col("interval_min") == C.DAILY_INTERVAL, F.to_date("ts")).otherwise(clock.trading_date("ts"))
-        bars = B.bars_from_minutes(minutes).withColumn("load", F.lit(load)).withColumn("day", day)
-        sinks.append(bars.hint("rebalance", "day", "interval_min"), f"{store}/bars", ["load", "day", "interval_min"])
-    received = prints.agg(F.max("recv_ts")).first()[0]
+        bars = B.all_bars(valid.where(F.col("day").isin(days))).withColumn("load", F.lit(load)).withColumn("day", day)
+        sinks.append(bars, f"{store}/bars", ["load", "day", "interval_min"])
+    received = max((b[1] for b in blocks if b[1] is not None), default=None)
     sinks.append(spark.createDataFrame([(load, day, received) for day in [None, *days]], BUILDS).coalesce(1), f"{store}/builds")
     return load
 

@@ -89,3 +89,21 @@ def test_a_stopped_load_is_not_read_and_can_be_repeated(spark, scratch, monkeypa
     assert same(bar_store.read_bars(spark, scratch), before)
     bar_store.take_in(late, scratch)
     assert same(bar_store.read_bars(spark, scratch), bars.all_bars(ticks.valid_ticks(raw)))
+
+
+def shuffles(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange ")
+
+
+def test_all_bars_come_from_one_shuffle_of_the_ticks(spark, scratch):
+    valid = sinks.write_and_read(ticks.valid_ticks(spark.createDataFrame(made_up_ticks(), schemas.TICKS)), scratch)
+    assert shuffles(bars.all_bars(valid)) == 1
+
+
+def test_new_prints_are_found_in_one_shuffle_that_keeps_neighbouring_ids_together(spark):
+    at = lambda second: dt.datetime(2026, 1, 6, 9, 0, second)
+    rows = [(1, "AB", at(0), 10.0, 1, at(5)), (2, "AB", at(1), 12.0, 1, at(4)), (2, "AB", at(1), 11.0, 1, at(2)), (None, "AB", at(1), 9.0, 1, at(2))]
+    raw, known = spark.createDataFrame(rows, schemas.TICKS), spark.createDataFrame([(1,), (None,)], "tick_id long")
+    fresh = ticks.new_prints(raw, known)
+    assert [(r["tick_id"], r["price"]) for r in fresh.collect()] == [(2, 11.0)]
+    assert shuffles(fresh) == 1
