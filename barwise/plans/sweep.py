@@ -1,14 +1,14 @@
 """Parameter sweeps: the short strategy for every parameter set on every contract.
 
-Ticks are aggregated once into labelled 1-minute bars; 5-minute bars for each session mode of the grid
-(morning, night, all hours) are rolled up from those. Sets share what they have in common: each average
-is computed once per mode and period, crosses once per pair of periods and daily averages once per day,
-side by side on one row a bar. Only then do bars meet the parameter sets, as a separate series key
-``(param_id, symbol)``. The grid is broadcast only after its size is checked.
+Ticks are aggregated once into the closes of labelled 5-minute bars, from which come the bars of each session
+mode of the grid (morning, night, all hours). Sets share what they have in common: each average is computed
+once per mode and period, and crosses once per pair of periods. A bar meets a parameter set, as a row of the
+separate series ``(param_id, symbol)``, only if the position may change there.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,19 +31,24 @@ KEYS = ["param_id", "symbol"]
 SWEEP_COLUMNS = ["param_id", "symbol", "date_from", "date_to", *perf.METRICS]
 
 
-def bars_by_session_mode(minutes_table: DataFrame, minutes: int = 5) -> DataFrame:
-    """``minutes`` bars for the morning, the night and all hours, tagged with ``_mode``,
-    rolled up from labelled 1-minute bars."""
-    parts = [
-        B.roll_up(minutes_table, minutes, session).select("symbol", "ts", "close").withColumn("_mode", F.lit(mode))
-        for mode, session in ((C.MORNING, C.MORNING), (C.NIGHT, C.NIGHT), (ALL_HOURS, None))
-    ]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+def bars_by_session_mode(closes: DataFrame) -> DataFrame:
+    """Closes for the morning, the night and all hours, tagged with ``_mode``, from those of labelled bars."""
+    single = closes.where(F.col("session").isNotNull()).select("symbol", "ts", "close", F.col("session").alias("_mode"))
+    every = closes.groupBy("symbol", "ts").agg(F.max_by("close", B.labelled_order()).alias("close"))
+    return single.unionByName(every.withColumn("_mode", F.lit(ALL_HOURS)))
+
+
+def morning_series(history: DataFrame, closes: DataFrame) -> DataFrame:
+    """The morning daily series: closes of the labelled bars, and the downloaded history where there are none."""
+    morning = closes.where(F.col("session") == C.MORNING)
+    days = morning.groupBy("symbol", F.to_date("ts").alias("_day")).agg(F.max_by("close", "ts").alias("close"))
+    days = days.select("symbol", B.stamp(F.col("_day"), F.lit(C.MORNING)).alias("ts"), "close")
+    return inputs.morning_daily(history).join(days, ["symbol", "ts"], "left_anti").unionByName(days)
 
 
 @dataclass(frozen=True)
 class Grid:
-    """Bars per session mode, the parameter grid, and the features of every (param_id, symbol)."""
+    """Bars per session mode, the parameter grid, and the features of every (param_id, symbol) where its position may change."""
 
     bars: DataFrame
     sets: DataFrame
@@ -52,51 +57,69 @@ class Grid:
 
 def grid_features(spark: SparkSession, base_dir: str, out: str) -> Grid:
     """Aggregate the ticks once and compute every parameter set's features over the bars."""
-    one = sinks.write_and_read(B.labelled_minutes(inputs.valid_ticks(spark, base_dir)), f"{out}/minutes")
-    bars = sinks.write_and_read(bars_by_session_mode(one), f"{out}/bars")
+    closes = B.labelled_minutes(inputs.valid_ticks(spark, base_dir), 5).select("symbol", "session", "ts", "close")
+    closes = sinks.write_and_read(closes, f"{out}/closes")
+    bars = sinks.write_and_read(bars_by_session_mode(closes), f"{out}/bars")
     history = B.load_quote_history(tables.daily_quotes(spark, base_dir))
-    daily = sinks.write_and_read(inputs.morning_daily(B.merge_daily(history, B.daily_from_minutes(one))), f"{out}/daily")
+    daily = sinks.write_and_read(morning_series(history, closes), f"{out}/daily")
     cal = sinks.write_and_read(calendar.calendar_for(spark, tables.holidays(spark, base_dir), bars), f"{out}/calendar")
-    sets = tables.param_sets(spark, base_dir).withColumn("_mode", F.coalesce(F.col("session"), F.lit(ALL_HOURS)))
-    # the few different values of each parameter become columns
-    distinct = lambda *names: sorted(tuple(r) for r in sets.select(*names).distinct().dropna().collect())
-    nets = distinct("fast_period", "slow_period", "lookback")
-    periods = sorted({p for fast, slow, _ in nets for p in (fast, slow)})
-    smas = [n for (n,) in distinct("sma_period")]
-    lines = sinks.write_and_read(shared_lines(bars, periods, nets), f"{out}/lines")
-    rows = calendar.flag_settlement(strategy.with_daily(lines, daily, smas, lines), cal, "trading_date", "is_settlement")
-    place = lambda values, column: (F.array_position(F.array(*map(F.lit, values)), column) - 1).cast("int")
-    net = F.struct("fast_period", "slow_period", "lookback")
-    grid = broadcast_if_small(sets.select(
-        "param_id", "_mode", "sma_period", "short_size", "settle_exit_tod", "close_exit_tod", "exact_exit_time",
-        *(place(periods, F.col(f"{c}_period")).alias(f"_{c}") for c in ("fast", "slow")), place(smas, F.col("sma_period")).alias("_sma"),
-        (F.array_position(F.array(*(F.struct(*(F.lit(v).alias(c) for v, c in zip(n, ("fast_period", "slow_period", "lookback")))) for n in nets)), net)
-         - 1).cast("int").alias("_net")))
-    feats = rows.join(grid, "_mode").select(
-        *KEYS, "ts", "close", "trading_date", "tod", "same_day", "is_settlement", "sma_period", "short_size", "settle_exit_tod", "close_exit_tod",
-        "exact_exit_time", *(F.nanvl(F.col("lines")[F.col(f"_{c}")], F.lit(None).cast("double")).alias(f"ema_{c}") for c in ("fast", "slow")),
-        F.col("nets")[F.col("_net")].alias("net_cross"), F.col("averages")[F.col("_sma")].alias("daily_sma"))
+    sets = tables.param_sets(spark, base_dir).select(
+        "param_id", F.coalesce(F.col("session"), F.lit(ALL_HOURS)).alias("_mode"), "fast_period", "slow_period", "lookback", "sma_period",
+        "short_size", "settle_exit_tod", "close_exit_tod", "exact_exit_time")
+    listed = sets.collect()  # a list made by hand; the functions below need its numbers
+    grid = broadcast_if_small(spark.createDataFrame([(*r, i) for i, r in enumerate(listed)], sets.schema.add("_set", "integer")))
+    smas = sorted({r["sma_period"] for r in listed} - {None})
+    rows = calendar.flag_settlement(strategy.with_daily(bars, daily, smas, bars), cal, "trading_date", "is_settlement")
+    rows = rows.select("_mode", "symbol", "ts", "close", F.unix_date("trading_date").alias("day"), "tod", "same_day", "is_settlement",
+                       *(F.col("averages")[i].alias(f"sma_{n}") for i, n in enumerate(smas)))
+    moves = rows.groupBy("_mode", "symbol").applyInPandas(possible_moves([r.asDict() for r in listed]), MOVES)
+    known = lambda name: F.nanvl(name, F.lit(None).cast("double")).alias(name)
+    feats = moves.join(grid, "_set").select(
+        *KEYS, "ts", "close", clock.trading_date("ts").alias("trading_date"), clock.time_of_day("ts").alias("tod"), "same_day", "is_settlement",
+        "sma_period", "short_size", "settle_exit_tod", "close_exit_tod", "exact_exit_time", known("ema_fast"), known("ema_slow"), "net_cross",
+        known("daily_sma"))
     return Grid(bars, grid, feats)
 
 
-def shared_lines(bars: DataFrame, periods: list[int], nets: list[tuple[int, int, int]]) -> DataFrame:
-    """Per mode and bar: ``lines``, the exponential averages of ``periods``, and ``nets``, the net crosses of each (fast, slow, lookback).
+MOVES = ("_set int, symbol string, ts timestamp_ntz, close double, same_day boolean, is_settlement boolean, ema_fast double, ema_slow double, "
+         "net_cross int, daily_sma double")
+
+
+def possible_moves(sets: list[dict]) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """The function that finds, for a contract's bars of one mode, the bars at which each parameter set may change its position.
 
-    A contract's bars of one mode are one group, bounded by the calendar. Dozens of lines over one series take
-    a fraction of the time on arrays that they take as window functions.
+    Left out are bars on which no rule can hold, and those on which the rules see the same as on the bar before: the
+    same net cross, date and side of the exit times. There a rule that holds has acted already. A bar on which entry
+    and exit can both hold turns the position each time and stays. The bars of one group are bounded by the calendar.
     """
     average, crosses = indicators.array_functions()
 
     def run(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("ts")
-        x = group["close"].to_numpy()
-        lines = {p: average(x, 0, 0.0, np.nan, p)[0] for p in periods}
-        totals = {(a, b): np.cumsum(crosses(lines[a], lines[b])[0]) for a, b, _ in nets}
-        trailing = [totals[a, b] - np.concatenate([np.zeros(n, int), totals[a, b]])[: len(x)] for a, b, n in nets]
-        return group.assign(lines=list(np.stack(list(lines.values()), axis=1)), nets=list(np.stack(trailing, axis=1)))
-
-    schema = "symbol string, ts timestamp_ntz, close double, _mode int, lines array<double>, nets array<int>"
-    return bars.groupBy("_mode", "symbol").applyInPandas(run, schema)
+        x, day, tod = (group[c].to_numpy() for c in ("close", "day", "tod"))
+        same_day, settles = (group[c].to_numpy(bool) for c in ("same_day", "is_settlement"))
+        differs = lambda values: np.concatenate([[True], values[1:] != values[:-1]])
+        new_date = differs(day) | np.concatenate([[True], tod[1:] < tod[:-1]])  # trading or calendar date
+        mine = [(i, s) for i, s in enumerate(sets)
+                if s["_mode"] == group["_mode"].iloc[0] and None not in (s["fast_period"], s["slow_period"], s["lookback"])]
+        lines = {p: average(x, 0, 0.0, np.nan, p)[0] for p in {s[c] for _, s in mine for c in ("fast_period", "slow_period")}}
+        totals = {(a, b): np.cumsum(crosses(lines[a], lines[b])[0]) for a, b in {(s["fast_period"], s["slow_period"]) for _, s in mine}}
+        exits = {(s["settle_exit_tod"], s["close_exit_tod"]) for _, s in mine}
+        sides = {e: differs(sum((tod >= at).astype(int) + (tod > at) for at in e if at is not None) + 0 * tod) for e in exits}
+        found = []
+        for i, s in mine:
+            fast, slow, total = lines[s["fast_period"]], lines[s["slow_period"]], totals[s["fast_period"], s["slow_period"]]
+            net = total - np.concatenate([np.zeros(s["lookback"], int), total])[: len(x)]
+            warm = ~np.isnan(fast) & ~np.isnan(slow)
+            seen_new = new_date | differs(net) | sides[s["settle_exit_tod"], s["close_exit_tod"]] | differs(warm) | (settles & (net == -1))
+            at = np.flatnonzero(warm & same_day & ((np.abs(net) == 1) | settles) & seen_new)
+            sma = group[f"sma_{s['sma_period']}"].to_numpy(float) if s["sma_period"] is not None else np.full(len(x), np.nan)
+            found.append((np.full(len(at), i), at, fast[at], slow[at], net[at], sma[at]))
+        number, at, fast, slow, net, sma = (np.concatenate(c) for c in zip(*found)) if found else (np.zeros(0, int),) * 6
+        rows = group[["symbol", "ts", "close", "same_day", "is_settlement"]].iloc[at]
+        return rows.assign(_set=number, ema_fast=fast, ema_slow=slow, net_cross=net, daily_sma=sma)
+
+    return run
 
 
 def sweep_results(spark: SparkSession, base_dir: str, date_from=None, date_to=None, out_dir: str | None = None) -> DataFrame:
