@@ -52,8 +52,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, clean_path: str, quarantine_pa
         sinks.read(spark, p, StructType([*s.fields, StructField("id_block", LongType())])).where(F.col("id_block").isin(blocks))
         for p, s in ((clean_path, schemas.CLEAN_TICKS), (quarantine_path, schemas.QUARANTINE))
     ]
-    fresh = T.first_prints(batch).join(seen[0].select("tick_id").union(seen[1].select("tick_id")), "tick_id", "left_anti")
-    fresh = fresh.withColumn("id_block", id_block()).hint("rebalance", "id_block")
+    fresh = T.new_prints(batch, seen[0].select("tick_id").union(seen[1].select("tick_id")))
     staged = sinks.write_and_read(fresh, f"{staging_root}/batch={batch_id}")
     for part, path in zip(T.split_valid(staged), (clean_path, quarantine_path)):
         sinks.append(part.withColumn("id_block", id_block()), path, ["id_block"])
