@@ -6,16 +6,18 @@ written tables are partitioned by blocks of tick ids, and only the blocks that t
 batch holds are read, so a late repeat costs one block and not the time since.
 A replayed batch finds its ids written and appends nothing.
 
-Bars use event time: the watermark is on each print's bucket end with a delay of
-``delay + m`` minutes, so a print is dropped only when its bucket ended at or
-before (largest earlier ts − delay). A bucket is emitted once, when the
-watermark passes its end. A bounded replay closes its last buckets with two
-end-of-input marker prints (invalid, far-future ``ts``) in separate batches: the
-first advances the watermark, the batch of the second emits under it.
+Bars use event time: a bucket closes once a print was seen whose own bucket ends ``delay + m``
+minutes later, so a print is dropped only when its bucket ended at or before (largest earlier
+ts − delay). Each micro-batch is one batch plan over its prints and the few that earlier ones left in
+open buckets. It appends the bars of the buckets that close, each once, and leaves the prints that the
+next one needs. A bounded input closes its last buckets with an end-of-input marker print (invalid,
+far-future ``ts``).
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,12 +26,12 @@ from pyspark.sql.types import LongType, StructField, StructType
 from barwise import constants as C
 from barwise import schemas
 from barwise.functions import clock
-from barwise.functions.codes import clean_symbol
 from barwise.operators import bars as B
 from barwise.operators import ticks as T
 from barwise.sources import sinks
 
 ID_BITS = 26  # a partition of the written ticks holds 2 ** 26 ids, about 1.5 GB
+EVER = dt.datetime(2, 1, 1)  # before all prints
 
 
 def read_tick_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -69,51 +71,45 @@ def start_tick_ingest(spark: SparkSession, source: str, clean_path: str, quarant
     return writer.start()
 
 
-def minute_bar_stream(ticks: DataFrame, minutes: int = 5, session: int | None = C.MORNING, delay_minutes: int = 10) -> DataFrame:
-    """Streaming ``minutes`` bars of valid prints, each as it first arrived, emitted once per bucket.
+def close_bars(batch: DataFrame, open_path: str, bars_path: str, minutes: int = 5, session: int | None = C.MORNING,
+               delay_minutes: int = 10) -> None:
+    """One micro-batch of minute bars; safe to run again for the same batch.
 
-    Every print reaches the watermark; validity and the session only decide which
-    prints the aggregates count, and buckets without a counted print are dropped
-    after the aggregation. A filter before it would be pushed below the watermark
-    and hide prints from it.
+    The table at ``open_path`` holds the latest prints: those of open buckets, and those of closed ones as long as
+    copies of them may count elsewhere. Of the copies of a print the first to arrive counts. Every print moves the
+    time on, also those that are not valid or outside the session. Bars are appended before the prints are replaced.
     """
-    B.check_interval(minutes)
-    start = B.bucket_start("ts", minutes, session)
-    marked = ticks.withColumn(
-        "_end", clock.event_time(F.timestamp_add("MINUTE", F.lit(minutes), start))
-    ).withWatermark("_end", f"{delay_minutes + minutes} minutes")
-    counted = T.invalid_reason().isNull()
-    if session is not None:
-        counted = counted & (clock.session_of("ts") == session)
-    # of the copies of a print the first to arrive counts; others may still come while its bucket is open
-    copy = F.struct("recv_ts", "ts", "price", "volume", clean_symbol("symbol").alias("symbol"), counted.alias("_counted"))
-    prints = marked.groupBy("tick_id", "_end").agg(F.min(copy).alias("_first")).select("tick_id", "_end", "_first.*")
-    unique = prints.dropDuplicatesWithinWatermark(["tick_id"])
-    price = F.when(F.col("_counted"), F.col("price"))
-    order = F.when(F.col("_counted"), clock.order_key())
-    bars = unique.groupBy("symbol", "_end").agg(
-        F.min_by(price, order).alias("open"),
-        F.max(price).alias("high"),
-        F.min(price).alias("low"),
-        F.max_by(price, order).alias("close"),
-        F.sum(F.when(F.col("_counted"), F.col("volume"))).cast("long").alias("volume"),
-        F.count_if("_counted").alias("_n"),
-    )
-    return bars.where(F.col("_n") > 0).select(
-        "symbol",
-        F.lit(session).cast("int").alias("session"),
-        F.lit(minutes).cast("int").alias("interval_min"),
-        F.timestamp_add("MINUTE", F.lit(-minutes), clock.wall_clock("_end")).alias("ts"),
-        "open", "high", "low", "close", "volume",
-        F.lit(-1).cast("long").alias("open_interest"),
-    )
+    spark = batch.sparkSession
+    length, wait = dt.timedelta(minutes=minutes), dt.timedelta(minutes=delay_minutes + minutes)
+    end = F.timestamp_add("MINUTE", F.lit(minutes), B.bucket_start("ts", minutes, session))
+    held = sinks.read(spark, open_path, schemas.TICKS)
+    ends = [rows.agg(F.max("ts").alias("ts")).select(end).first()[0] for rows in (held, batch)]
+    if ends == [None, None]:
+        return
+    closed = ends[0] - wait if ends[0] else EVER  # buckets up to this end were closed before
+    closing = max(e for e in ends if e) - wait
+
+    def ends_after(moment: dt.datetime):
+        """Whether a print's bucket does; the bucket is only worked out for prints near ``moment``."""
+        return (F.col("ts") > clock.ntz(moment - length)) & ((F.col("ts") >= clock.ntz(moment)) | (end > clock.ntz(moment)))
+
+    prints = held.unionByName(batch.select(*T.TICK_COLUMNS).where(ends_after(closed)))
+    new = F.col("ts") > clock.ntz(closed - length)
+    bars = B.minute_bars(T.valid_ticks(prints), minutes, session).where(new & (F.col("ts") <= clock.ntz(closing - length)))
+    known = spark.read.schema(schemas.BARS).parquet(bars_path).where(new)
+    bars.join(known, ["symbol", "ts"], "left_anti").select(*schemas.BAR_COLUMNS).write.mode("append").parquet(bars_path)
+    sinks.replace(prints.where(ends_after(closing - wait)), open_path)
 
 
 def start_minute_bars(spark: SparkSession, source: str, bars_path: str, checkpoint: str, minutes: int = 5,
                       session: int | None = C.MORNING, delay_minutes: int = 10, max_files_per_trigger: int | None = None,
                       available_now: bool = True) -> StreamingQuery:
     """Append each closed bar once to the parquet bar table at ``bars_path``."""
-    stream = minute_bar_stream(read_tick_stream(spark, source, max_files_per_trigger), minutes, session, delay_minutes)
-    writer = stream.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+    B.check_interval(minutes)
+    spark.createDataFrame([], schemas.BARS).write.mode("ignore").parquet(bars_path)
+    open_path = f"{checkpoint.rstrip('/')}-open"
+    writer = read_tick_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(
+        lambda batch, number: close_bars(batch, open_path, bars_path, minutes, session, delay_minutes)
+    ).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start(bars_path)
+    return writer.start()

@@ -99,6 +99,26 @@ def test_stream_bars_count_every_print_not_late(spark, scratch):
     assert got == want
 
 
+def test_a_repeated_batch_of_bars_adds_none_and_loses_none(spark, scratch):
+    """A batch that stopped after its bars were written, or after all was, runs again."""
+    held, sink = f"{scratch}/open", f"{scratch}/bars"
+    rows = [(k, "AB", at(9 + k // 60, k % 60), 10.0 + k, 1, at(9 + k // 60, k % 60, 1)) for k in range(90)]  # made-up prints for the test
+    batches = [rows[:40], rows[30:70], rows[70:], [(-1, "END", dt.datetime(2100, 1, 1), None, None, dt.datetime(2100, 1, 1))]]
+    spark.createDataFrame([], schemas.BARS).write.parquet(sink)
+    for k, batch in enumerate(spark.createDataFrame(b, schemas.TICKS) for b in batches):
+        before = sinks.read(spark, held, schemas.TICKS).collect()
+        ST.close_bars(batch, held, sink)
+        if k % 2:
+            ST.close_bars(batch, held, sink)
+        else:
+            sinks.replace(spark.createDataFrame(before, schemas.TICKS), held)
+            ST.close_bars(batch, held, sink)
+        assert sinks.read(spark, held, schemas.TICKS).count() < 80  # no more than the latest half hour, twice
+    got = spark.read.schema(schemas.BARS).parquet(sink)
+    want = bars.minute_bars(ticks.valid_ticks(spark.createDataFrame(rows, schemas.TICKS)), 5, C.MORNING)
+    assert sorted(got.collect()) == sorted(want.collect())
+
+
 def made_up_run(spark):
     """Random bars of two contracts over five days, and rules both ways on fast averages."""
     pick, rows = random.Random(6), []
